@@ -118,18 +118,27 @@ class DailyMetricsTable:
         """The stored row for one date (none if absent)."""
         return lookup_by_key(self.read(), "metric_date", F.lit(str(metric_date)).cast("date"))
 
-    def upsert(self, batch: DataFrame, clock: dt.datetime | str) -> DataFrame:
-        """Insert or update the batch's dates and publish the new table; returns it as stored."""
-        assert_unique_batch(batch, "metric_date")
+    def upsert(self, batch: DataFrame, clock: dt.datetime | str, batch_is_unique: bool = False) -> DataFrame:
+        """Insert or update the batch's dates and publish the new table; returns it as stored.
+
+        A batch that repeats a date is rejected, unless the caller knows its
+        dates are unique (a grouped aggregation's output, for instance).
+        """
+        if not batch_is_unique:
+            assert_unique_batch(batch, "metric_date")
         updated = upsert_by_key(self.read(), batch, "metric_date", MEASURES, clock)
         self._publish(updated)
         return self.read()
 
     def _publish(self, df: DataFrame) -> None:
-        failed = [r for r in constraint_checks(df).collect() if not r["passed"]]
-        if failed:
-            raise ConstraintError(f"metrics table constraints fail: {[(r['check_name'], r['failures']) for r in failed]}")
-        publish(df, self.location)
+        publish(df, self.location, validate=assert_constraints)
+
+
+def assert_constraints(table: DataFrame) -> None:
+    """Raise when the table breaks a declared constraint."""
+    failed = [r for r in constraint_checks(table).collect() if not r["passed"]]
+    if failed:
+        raise ConstraintError(f"metrics table constraints fail: {[(r['check_name'], r['failures']) for r in failed]}")
 
 
 # Fixed clock of the registered runs, so that reruns give identical tables.

@@ -51,15 +51,18 @@ def skip_if_empty(df: DataFrame) -> bool:
 
 
 def publish(df: DataFrame, location: str, fmt: str = "parquet", options: dict | None = None,
-            partition_by: list[str] | None = None, bom: bool = False) -> str | None:
+            partition_by: list[str] | None = None, bom: bool = False, validate=None) -> str | None:
     """Replace the dataset at ``location`` without risking its loss.
 
     The new contents are written completely to a sibling folder first; only
     then is the current folder moved aside and the new one moved in.  If the
     write fails, the old contents are still in place and readable, and a
     job may safely read ``location`` while producing its replacement.
-    Returns the folder holding the previous contents (kept for rollback), or
-    None when there were none.  The swap assumes a single writer.
+    ``validate``, if given, is called with the written new contents (read
+    back from the sibling folder, so the plan is not computed twice) and may
+    raise to stop the swap.  Returns the folder holding the previous contents
+    (kept for rollback), or None when there were none.  The swap assumes a
+    single writer.
     """
     spark = df.sparkSession
     base = location.rstrip("/")
@@ -74,6 +77,12 @@ def publish(df: DataFrame, location: str, fmt: str = "parquet", options: dict |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(incoming)
+    if validate is not None:
+        try:
+            validate(spark.read.format(fmt).options(**(CSV_WRITE_OPTIONS if fmt == "csv" else {})).load(incoming))
+        except Exception:
+            fs.delete_own(spark, incoming)
+            raise
     previous = None
     if fs.exists(spark, base):
         previous = f"{base}.previous-{token}"

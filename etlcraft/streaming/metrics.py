@@ -40,7 +40,7 @@ def upsert_totals(table: DailyMetricsTable, totals: DataFrame, clock: dt.datetim
     batch.persist()
     try:
         if not batch.isEmpty():
-            table.upsert(batch, clock)
+            table.upsert(batch, clock, batch_is_unique=True)
     finally:
         batch.unpersist()
 
