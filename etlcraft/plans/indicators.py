@@ -305,6 +305,23 @@ def parse_indicator_responses(responses: DataFrame, allowed_codes: DataFrame | N
     return long
 
 
+def parse_hdi_response(responses: DataFrame, order_column: str = "response_id", body_column: str = "body") -> DataFrame:
+    """HDI API bodies (a bare JSON array of records) to the long raw HDI table, as text.
+
+    ``line_no`` numbers the records 1, 2, ... by response order and position
+    in the body - without gathering them in one task - so the first value of
+    a repeated cell can still be told apart.  Any other body shape gives no
+    records.
+    """
+    record = T.StructType([T.StructField(c, T.StringType()) for c in ("countryIsoCode", "country", "year", "indicatorCode", "value")])
+    body = F.col(body_column)
+    records = F.when(F.ltrim(body).startswith("["), F.from_json(body, T.ArrayType(record), {"primitivesAsString": "true"}))
+    exploded = responses.select(F.col(order_column).alias("__response"), F.posexplode(records).alias("__pos", "r"))
+    flat = exploded.select("__response", "__pos", "r.*")
+    numbered = dense_rank_within(flat, [], [("__response", True), ("__pos", True)], "line_no")
+    return numbered.select(F.col("line_no").cast("bigint").alias("line_no"), *HDI_RAW_SCHEMA.fieldNames()[1:])
+
+
 WDI_LONG_COLUMNS = ["Country_Code", "Country_Name", "Year", "Indicator_Code", "Indicator_Name", "Value"]
 
 
