@@ -215,8 +215,10 @@ def panel_key_profile(hdi_raw: DataFrame, wdi_raw: DataFrame) -> DataFrame:
 
 def pearson(x: Column, y: Column) -> Column:
     """Sample Pearson coefficient; null with fewer than two pairs or a constant side."""
-    r = F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), finite_or_null(r)))
+    r = finite_or_null(F.try_divide(F.covar_samp(x, y), F.stddev_samp(x) * F.stddev_samp(y)))
+    # Rounding can push a perfect correlation just past 1; clamp it, but keep
+    # null as null (least and greatest skip nulls).
+    return F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation(curated: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -226,5 +226,8 @@ FROM place_snapshots GROUP BY source_file
 """
 
 REVIEWS_STAGING_SQL = REVIEWS_SQL
-REVIEWS_STREAM_SQL = REVIEWS_SQL
+REVIEWS_STREAM_SQL = f"""
+SELECT * FROM ({REVIEWS_SQL})
+WHERE source_file IN (SELECT name FROM file_events WHERE starts_with(name, 'raw/') AND ends_with(name, '.json'))
+"""
 LOAD_STAGED_REVIEWS_SQL = "SELECT author_name, rating FROM (" + REVIEWS_SQL + ")"

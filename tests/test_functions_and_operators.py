@@ -203,3 +203,12 @@ def test_upsert_keeps_id_and_creation_time(spark):
     assert rows["2026-01-02"].id == 2 and rows["2026-01-03"].id == 3
     twice = upsert_by_key(once, batch, "d", ["avg", "n", "r"], "2026-04-01 06:00:00")
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_correlation_is_null_without_two_varying_pairs(spark):
+    from etlcraft.plans.indicators import correlation
+    rows = [(1, 0.5, 10.0), (2, 0.5, 20.0), (2, 0.5, 30.0), (3, 0.1, 1.0), (3, 0.2, 2.0), (3, 0.3, 3.0), (3, None, 9.0)]
+    df = spark.createDataFrame(rows, "Year bigint, HDI_Value double, FDI_Net_Inflows double")
+    got = {r.Year: (r.pairs, r.pearson) for r in correlation(df, ["Year"]).collect()}
+    assert got[1] == (1, None) and got[2] == (2, None)
+    assert got[3][0] == 3 and got[3][1] == pytest.approx(1.0)
