@@ -159,3 +159,13 @@ def test_fs_rename_refuses_to_lose_a_target(spark, workdir):
     _write(f"{workdir}/a/x.txt", "1")
     fs.rename(spark, f"{workdir}/a", f"{workdir}/b/a")
     assert fs.exists(spark, f"{workdir}/b/a/x.txt") and not fs.exists(spark, f"{workdir}/a")
+
+
+def test_seed_tables_load_typed_and_named(spark, workdir):
+    from etlcraft.plans.sales import SEED_SCHEMAS, customer_dimension
+    from etlcraft.sources.files import load_seed_tables
+    # Seed rows are made up for the test.
+    _write(f"{workdir}/seeds/customers.csv", 'customer_id,customer_name,city\n1," Ann, B ",Hà Nội\n2,,\n')
+    tables = load_seed_tables(spark, {"raw_customers": (f"{workdir}/seeds/customers.csv", SEED_SCHEMAS["raw_customers"])})
+    assert [tuple(r) for r in spark.table("raw_customers").orderBy("customer_id").collect()] == [(1, " Ann, B ", "Hà Nội"), (2, None, None)]
+    assert customer_dimension(tables["raw_customers"]).where("customer_id = 1").first().customer_sk == "c4ca4238a0b923820dcc509a6f75849b"

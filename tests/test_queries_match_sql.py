@@ -1,9 +1,13 @@
 """Each job over the stored tables equals its reference SQL run in DuckDB."""
 
+import os
+
+import duckdb
 import pytest
 
 from etlcraft.plans import indicators, metrics, places, reviews, sales
-from etlcraft.testing import differences
+from etlcraft.testing import differences, duckdb_views
+from tests.conftest import TABLES
 
 CASES = [
     (places.places_clean, places.PLACES_CLEAN_SQL),
@@ -65,3 +69,23 @@ CASES = [
 @pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_equals_reference_sql(spark, tables, duck, job, sql):
     assert differences(job(spark, tables), duck.sql(sql).fetchall()) == []
+
+
+@pytest.fixture(scope="module")
+def odd_tables(data_dir):
+    folder = os.path.join(data_dir, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no table copy with nulls and repeated keys next to the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="module")
+def odd_duck(odd_tables):
+    con = duckdb.connect()
+    duckdb_views(con, odd_tables, TABLES)
+    return con
+
+
+@pytest.mark.parametrize("job, sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_equals_reference_sql_on_odd_rows(spark, odd_tables, odd_duck, job, sql):
+    assert differences(job(spark, odd_tables), odd_duck.sql(sql).fetchall()) == []
