@@ -26,7 +26,7 @@ from etlcraft.operators.profiling import null_profile, row_counts, value_counts
 from etlcraft.operators.projection import drop_incomplete, quoted
 from etlcraft.operators.reshape import pivot_first
 from etlcraft.operators.windows import dense_rank_within, interpolate_linear
-from etlcraft.session import new_work_location
+from etlcraft.session import new_work_location, shared_dir
 from etlcraft.sinks.files import publish, skip_if_empty, write_csv
 from etlcraft.sources.files import read_csv
 from etlcraft.sources.tables import read_table
@@ -146,14 +146,20 @@ def join_keys_ready(panel: DataFrame) -> DataFrame:
 
 
 def curate(hdi: DataFrame, wdi: DataFrame, formulas: Iterable[Mapping] = DEFAULT_FORMULAS,
-           bands=DEFAULT_HDI_BANDS) -> DataFrame:
+           bands=DEFAULT_HDI_BANDS, materialize: bool = True) -> DataFrame:
     """Join the cleaned panels one-to-one by (code, year), derive features and band HDI.
 
     Both sides are first proven unique on the key in one separate job (a
     repeat fails the run, even without a partner); the join matches null
-    to null.  The HDI side's name is kept.
+    to null.  The HDI side's name is kept.  With ``materialize`` the two
+    cleaned panels (country-year tables, small next to their raw inputs)
+    are checkpointed once, so the check and the join do not both re-run
+    the pivots; pass False when the inputs are already stored tables.
     """
     left, right = join_keys_ready(hdi), join_keys_ready(wdi)
+    if materialize:
+        shared_dir(left.sparkSession)
+        left, right = left.checkpoint(eager=True), right.checkpoint(eager=True)
     assert_unique_keys({"hdi": left, "wdi": right}, JOIN_KEYS)
     wdi_measures = [c for c in right.columns if c not in PANEL_KEYS]
     joined = join_null_safe(left, right.select(*JOIN_KEYS, *[quoted(c) for c in wdi_measures]), JOIN_KEYS, "inner")
@@ -508,7 +514,7 @@ def indicators_refresh(spark: SparkSession, tables_dir: str, lake: str | None =
         if not skip_if_empty(df):
             publish(df, zones[name])
 
-    curated = curate(spark.read.parquet(zones["cleaned/hdi"]), spark.read.parquet(zones["cleaned/wdi"]))
+    curated = curate(spark.read.parquet(zones["cleaned/hdi"]), spark.read.parquet(zones["cleaned/wdi"]), materialize=False)
     if not skip_if_empty(curated):
         publish(curated, zones["curated"])
     return spark.read.parquet(zones["curated"])

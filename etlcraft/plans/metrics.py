@@ -21,7 +21,7 @@ from etlcraft.operators.projection import lookup_by_key
 from etlcraft.operators.quality import check_suite, check_unique, count_failures, row_checks
 from etlcraft.operators.upsert import assert_unique_batch, upsert_by_key
 from etlcraft.plans.places import has_rating_value
-from etlcraft.session import new_work_location
+from etlcraft.session import new_work_location, shared_dir
 from etlcraft.sinks import fs
 from etlcraft.sinks.files import publish
 from etlcraft.sources.files import read_json_lenient
@@ -141,6 +141,13 @@ def assert_constraints(table: DataFrame) -> None:
         raise ConstraintError(f"metrics table constraints fail: {[(r['check_name'], r['failures']) for r in failed]}")
 
 
+def materialized(batch: DataFrame) -> DataFrame:
+    """Checkpoint a batch of per-date metrics (one row per date) so the checks,
+    the upsert and the write read it instead of re-aggregating the records."""
+    shared_dir(batch.sparkSession)
+    return batch.checkpoint(eager=True)
+
+
 # Fixed clock of the registered runs, so that reruns give identical tables.
 DEFAULT_CLOCK = dt.datetime(2026, 4, 1, 6, 0, 0)
 
@@ -154,7 +161,7 @@ def _store(spark: SparkSession, tables_dir: str, location: str | None) -> DailyM
 def run_daily_metrics(spark: SparkSession, records: DataFrame, table: DailyMetricsTable, run_date: dt.date | str,
                       clock: dt.datetime | str = DEFAULT_CLOCK) -> DataFrame:
     """Compute one run date's metrics and upsert them; without a numeric rating nothing is written."""
-    batch = metrics_by_date(records.where(F.col("run_date") == F.lit(str(run_date)).cast("date")))
+    batch = materialized(metrics_by_date(records.where(F.col("run_date") == F.lit(str(run_date)).cast("date"))))
     if batch.isEmpty():
         return table.read()
     table.upsert(batch, clock)
@@ -176,7 +183,7 @@ def daily_metrics_backfill(spark: SparkSession, tables_dir: str, clock: dt.datet
     """The metrics table after upserting every scraped run date at once."""
     records = read_table(spark, tables_dir, "place_snapshots")
     table = _store(spark, tables_dir, location)
-    table.upsert(metrics_by_date(records), clock)
+    table.upsert(materialized(metrics_by_date(records)), clock)
     return table.read()
 
 
