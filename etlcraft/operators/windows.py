@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from etlcraft.operators.joins import join_null_safe
 from etlcraft.operators.projection import quoted
-from etlcraft.session import shared_dir
+from etlcraft.session import materialize
 
 
 def _sort(name: str, ascending: bool) -> Column:
@@ -32,7 +32,7 @@ def dense_rank_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     of every group locally, a small table of per-slice key counts gives each
     part its offset, and the ranked keys are joined back to the rows.
     Adaptive execution splits that join if one key value is itself hot.  The
-    sliced keys are checkpointed once, so calling this runs one job.
+    sliced keys are written once, so calling this runs one job.
     """
     spark = df.sparkSession
     groups = list(partition_by)
@@ -44,11 +44,9 @@ def dense_rank_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     local_window = Window.partitionBy("__slice", *[quoted(g) for g in groups]).orderBy(*[_sort(c, a) for c, a in order_by])
     # Slices come from sampled range bounds, and the slice id is not
     # deterministic, so two evaluations could cut the keys differently.  The
-    # locally ranked keys are therefore materialised once (a reliable
-    # checkpoint in the shared checkpoint folder) and both the offsets and
-    # the ranks are derived from that single copy.
-    shared_dir(spark)
-    local = sliced.withColumn("__local", F.row_number().over(local_window)).checkpoint(eager=True)
+    # locally ranked keys are therefore written once to the shared folder
+    # and both the offsets and the ranks are derived from that single copy.
+    local = materialize(sliced.withColumn("__local", F.row_number().over(local_window)), "ranked-keys")
     sizes = local.groupBy("__slice", *[quoted(g) for g in groups]).agg(F.max("__local").alias("__n"))
     before = Window.partitionBy(*[quoted(g) for g in groups]).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")

@@ -26,7 +26,8 @@ from etlcraft.operators.profiling import null_profile, row_counts, value_counts
 from etlcraft.operators.projection import drop_incomplete, quoted
 from etlcraft.operators.reshape import pivot_first
 from etlcraft.operators.windows import dense_rank_within, interpolate_linear
-from etlcraft.session import new_work_location, shared_dir
+from etlcraft.session import materialize as materialize_df
+from etlcraft.session import new_work_location
 from etlcraft.sinks.files import publish, skip_if_empty, write_csv
 from etlcraft.sources.files import read_csv
 from etlcraft.sources.tables import read_table
@@ -153,13 +154,12 @@ def curate(hdi: DataFrame, wdi: DataFrame, formulas: Iterable[Mapping] = DEFAULT
     repeat fails the run, even without a partner); the join matches null
     to null.  The HDI side's name is kept.  With ``materialize`` the two
     cleaned panels (country-year tables, small next to their raw inputs)
-    are checkpointed once, so the check and the join do not both re-run
+    are written once to the shared folder, so the check and the join do not both re-run
     the pivots; pass False when the inputs are already stored tables.
     """
     left, right = join_keys_ready(hdi), join_keys_ready(wdi)
     if materialize:
-        shared_dir(left.sparkSession)
-        left, right = left.checkpoint(eager=True), right.checkpoint(eager=True)
+        left, right = materialize_df(left, "hdi-clean"), materialize_df(right, "wdi-clean")
     assert_unique_keys({"hdi": left, "wdi": right}, JOIN_KEYS)
     wdi_measures = [c for c in right.columns if c not in PANEL_KEYS]
     joined = join_null_safe(left, right.select(*JOIN_KEYS, *[quoted(c) for c in wdi_measures]), JOIN_KEYS, "inner")

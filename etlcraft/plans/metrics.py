@@ -21,7 +21,7 @@ from etlcraft.operators.projection import lookup_by_key
 from etlcraft.operators.quality import check_suite, check_unique, count_failures, row_checks
 from etlcraft.operators.upsert import assert_unique_batch, upsert_by_key
 from etlcraft.plans.places import has_rating_value
-from etlcraft.session import new_work_location, shared_dir
+from etlcraft.session import materialize, new_work_location
 from etlcraft.sinks import fs
 from etlcraft.sinks.files import publish
 from etlcraft.sources.files import read_json_lenient
@@ -142,10 +142,9 @@ def assert_constraints(table: DataFrame) -> None:
 
 
 def materialized(batch: DataFrame) -> DataFrame:
-    """Checkpoint a batch of per-date metrics (one row per date) so the checks,
+    """Store a batch of per-date metrics (one row per date) once, so the checks,
     the upsert and the write read it instead of re-aggregating the records."""
-    shared_dir(batch.sparkSession)
-    return batch.checkpoint(eager=True)
+    return materialize(batch, "metric-batch")
 
 
 # Fixed clock of the registered runs, so that reruns give identical tables.

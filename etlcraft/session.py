@@ -49,3 +49,15 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_location(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/etlcraft/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet below the shared folder and return it read back.
+
+    This cuts the lineage of a small intermediate result that later steps
+    read several times: it is computed by one job instead of once per use,
+    survives the loss of executors, and gives the optimizer its real size.
+    """
+    location = new_work_location(df.sparkSession, label)
+    df.write.parquet(location)
+    return df.sparkSession.read.parquet(location)
