@@ -112,23 +112,30 @@ def stage_review_rows(spark: SparkSession, root: str, rows: DataFrame, run_id: s
     """
     attempt = f"{root}/staging/_attempt-{run_id}-{uuid.uuid4().hex[:8]}"
     write_csv(rows.select("author_name", "rating", "source_file"), attempt, bom=True, partition_by=["source_file"])
-    staged = []
+    moves = []
     for entry in fs.list_dir(spark, attempt):
-        if not entry.is_dir or "=" not in entry.name:
-            continue
-        source_file = unquote(entry.name.split("=", 1)[1])
-        name = _staged_name(source_file, run_id)
+        if entry.is_dir and "=" in entry.name:
+            source_file = unquote(entry.name.split("=", 1)[1])
+            moves.append((source_file, _staged_name(source_file, run_id), entry.path))
+
+    def commit(move):
+        _, name, path = move
         target = f"{root}/staging/{name}"
         if not fs.exists(spark, target):
-            fs.rename(spark, entry.path, target)
-        staged.append((source_file, name))
+            fs.rename(spark, path, target)
+
+    fs.run_concurrently([lambda m=m: commit(m) for m in moves])
     fs.delete_own(spark, attempt)
-    return staged
+    return [(source_file, name) for source_file, name, _ in moves]
 
 
 def archive_sources(spark: SparkSession, root: str, source_files: list[str]) -> None:
-    """Move each staged source from ``raw/`` to ``processed/``; call only after its output is committed."""
-    for source_file in source_files:
+    """Move each staged source from ``raw/`` to ``processed/``; call only after its output is committed.
+
+    A source already archived (a retry) is skipped; an earlier archived copy
+    of a re-uploaded file is moved aside rather than overwritten.
+    """
+    def move(source_file: str) -> None:
         src = f"{root}/{source_file}"
         if fs.exists(spark, src):
             dst = f"{root}/{_archive_name(source_file)}"
@@ -136,6 +143,8 @@ def archive_sources(spark: SparkSession, root: str, source_files: list[str]) ->
                 fs.rename(spark, dst, f"{dst}.replaced-{uuid.uuid4().hex[:8]}")
             fs.rename(spark, src, dst)
 
+    fs.run_concurrently([lambda s=s: move(s) for s in source_files])
+
 
 def read_staged(spark: SparkSession, root: str, staged: list[tuple[str, str]]) -> DataFrame:
     """Staged review rows with the source file they came from."""

@@ -85,3 +85,19 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+
+
+def run_concurrently(calls, threads: int = 16) -> list:
+    """Run independent filesystem calls (renames, existence checks) from a thread pool.
+
+    Metadata calls on object stores and HDFS are latency-bound; issuing them
+    concurrently from the driver keeps moving many files from taking one
+    round trip per file in sequence.  Results keep the order of ``calls``.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    calls = list(calls)
+    if len(calls) <= 1:
+        return [c() for c in calls]
+    with ThreadPoolExecutor(max_workers=min(threads, len(calls))) as pool:
+        return list(pool.map(lambda c: c(), calls))
