@@ -28,6 +28,7 @@ from etlcraft.operators.reshape import pivot_first
 from etlcraft.operators.windows import dense_rank_within, interpolate_linear
 from etlcraft.session import materialize as materialize_df
 from etlcraft.session import new_work_location
+from etlcraft.sinks import fs
 from etlcraft.sinks.files import publish, skip_if_empty, write_csv
 from etlcraft.sources.files import read_csv
 from etlcraft.sources.tables import read_table
@@ -339,9 +340,23 @@ def _raw(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, tables_dir, "hdi_raw"), read_table(spark, tables_dir, "wdi_raw")
 
 
-def hdi_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed, complete HDI panel (incomplete rows removed)."""
-    return clean_hdi(_raw(spark, tables_dir)[0], "remove")
+def _zone(spark: SparkSession, lake: str | None, name: str) -> str:
+    return f"{lake or new_work_location(spark, 'lake')}/{name}"
+
+
+def publish_zone(df: DataFrame, location: str, schema: T.StructType | None = None) -> DataFrame:
+    """Replace a zone's dataset with ``df`` (unless empty) and return what the zone holds."""
+    spark = df.sparkSession
+    if not skip_if_empty(df):
+        publish(df, location)
+    elif not fs.exists(spark, location):
+        return spark.createDataFrame([], schema or df.schema)
+    return spark.read.parquet(location)
+
+
+def hdi_clean(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """The typed, complete HDI panel (incomplete rows removed), published to the cleaned zone."""
+    return publish_zone(clean_hdi(_raw(spark, tables_dir)[0], "remove"), _zone(spark, lake, "cleaned/hdi"))
 
 
 def hdi_clean_interpolated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -349,9 +364,9 @@ def hdi_clean_interpolated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_hdi(_raw(spark, tables_dir)[0], "interpolate")
 
 
-def wdi_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The typed, complete economic panel, one column per indicator."""
-    return clean_wdi(_raw(spark, tables_dir)[1], "remove")
+def wdi_clean(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """The typed, complete economic panel, one column per indicator, published to the cleaned zone."""
+    return publish_zone(clean_wdi(_raw(spark, tables_dir)[1], "remove"), _zone(spark, lake, "cleaned/wdi"))
 
 
 def wdi_clean_interpolated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,15 +374,20 @@ def wdi_clean_interpolated(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean_wdi(_raw(spark, tables_dir)[1], "interpolate")
 
 
-def indicators_curated(spark: SparkSession, tables_dir: str, strategy: str = "remove") -> DataFrame:
-    """Cleaned HDI joined one-to-one to the economic panel, with ratio and band."""
+def curated_panel(spark: SparkSession, tables_dir: str, strategy: str = "remove") -> DataFrame:
+    """Cleaned HDI joined one-to-one to the economic panel, with ratio and band (not stored)."""
     hdi_raw, wdi_raw = _raw(spark, tables_dir)
     return curate(clean_hdi(hdi_raw, strategy), clean_wdi(wdi_raw, strategy))
 
 
+def indicators_curated(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """The curated panel, published to the curated zone (replacing its previous contents)."""
+    return publish_zone(curated_panel(spark, tables_dir), _zone(spark, lake, "curated"))
+
+
 def indicators_curated_interpolated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The curated panel built from the interpolated cleaned panels."""
-    return indicators_curated(spark, tables_dir, "interpolate")
+    return curated_panel(spark, tables_dir, "interpolate")
 
 
 def panel_key_uniqueness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,30 +432,30 @@ def indicators_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataF
 
 def hdi_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated country-years per HDI band, most frequent first."""
-    return value_counts(indicators_curated(spark, tables_dir), "HDI_Level", "rows")
+    return value_counts(curated_panel(spark, tables_dir), "HDI_Level", "rows")
 
 
 def hdi_level_counts_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated countries per HDI band and year."""
-    return indicators_curated(spark, tables_dir).groupBy("Year", "HDI_Level").agg(F.count(F.lit(1)).alias("rows"))
+    return curated_panel(spark, tables_dir).groupBy("Year", "HDI_Level").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def report_trend(spark: SparkSession, tables_dir: str, country: str | None = None) -> DataFrame:
-    return trend(indicators_curated(spark, tables_dir), country)
+    return trend(curated_panel(spark, tables_dir), country)
 
 
 def report_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return correlation(indicators_curated(spark, tables_dir))
+    return correlation(curated_panel(spark, tables_dir))
 
 
 def report_correlation_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return correlation(indicators_curated(spark, tables_dir), ["Year"])
+    return correlation(curated_panel(spark, tables_dir), ["Year"])
 
 
 def report_detail(spark: SparkSession, tables_dir: str, first_year: int = 2000, last_year: int = 2010,
                   export_to: str | None = None) -> DataFrame:
     """Curated rows within the year range, also exported as a BOM-marked CSV."""
-    rows = detail(indicators_curated(spark, tables_dir), first_year, last_year)
+    rows = detail(curated_panel(spark, tables_dir), first_year, last_year)
     target = export_to or f"{new_work_location(spark, 'exports')}/report_detail"
     write_csv(rows, target, bom=True)
     return rows
@@ -454,7 +474,7 @@ FEATURE_FORMULAS = [
 
 def indicator_formula_features(spark: SparkSession, tables_dir: str, formulas: Sequence[Mapping] = FEATURE_FORMULAS) -> DataFrame:
     """Derived feature columns on the curated panel from formulas given as data."""
-    featured = derive_formulas(indicators_curated(spark, tables_dir), formulas)
+    featured = derive_formulas(curated_panel(spark, tables_dir), formulas)
     targets = [f["target_col"] for f in formulas if f.get("target_col") and f.get("formula")]
     return featured.select("Country_Code", "Year", *targets)
 
@@ -480,7 +500,7 @@ def indicators_ingest_wdi(spark: SparkSession, tables_dir: str, lake: str | None
 
 def cleaned_panel_csv_roundtrip(spark: SparkSession, tables_dir: str, zone: str | None = None) -> DataFrame:
     """Publish the cleaned HDI panel as header CSV to a zone and read it back typed."""
-    panel = hdi_clean(spark, tables_dir)
+    panel = clean_hdi(_raw(spark, tables_dir)[0], "remove")
     target = f"{zone or new_work_location(spark, 'lake')}/cleaned/hdi_csv"
     if skip_if_empty(panel):
         return spark.createDataFrame([], HDI_CLEAN_SCHEMA)

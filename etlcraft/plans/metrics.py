@@ -164,6 +164,8 @@ def run_daily_metrics(spark: SparkSession, records: DataFrame, table: DailyMetri
     if batch.isEmpty():
         return table.read()
     table.upsert(batch, clock)
+    if table.lookup(run_date).isEmpty():
+        raise ConstraintError(f"the metrics row for {run_date} is missing after the write")
     return table.read()
 
 
