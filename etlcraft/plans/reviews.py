@@ -92,13 +92,15 @@ def read_raw_place_files(spark: SparkSession, root: str, paths: list[str] | None
     return df.withColumn("source_file", name).where(is_raw_json_object("source_file"))
 
 
-def _staged_name(source_file: str, run_id: str) -> str:
+def staged_name(source_file: str, run_id: str) -> str:
+    """``transformed_<base>_<run>.csv``: the staged output of a source file for one run."""
     base = source_file.rsplit("/", 1)[-1]
     base = base[:-5] if base.endswith(".json") else base
     return f"transformed_{base}_{run_id}.csv"
 
 
-def _archive_name(source_file: str) -> str:
+def archive_name(source_file: str) -> str:
+    """``processed/`` plus the object name without its leading ``raw/``."""
     return "processed/" + (source_file[4:] if source_file.startswith("raw/") else source_file)
 
 
@@ -116,7 +118,7 @@ def stage_review_rows(spark: SparkSession, root: str, rows: DataFrame, run_id: s
     for entry in fs.list_dir(spark, attempt):
         if entry.is_dir and "=" in entry.name:
             source_file = unquote(entry.name.split("=", 1)[1])
-            moves.append((source_file, _staged_name(source_file, run_id), entry.path))
+            moves.append((source_file, staged_name(source_file, run_id), entry.path))
 
     def commit(move):
         _, name, path = move
@@ -138,7 +140,7 @@ def archive_sources(spark: SparkSession, root: str, source_files: list[str]) ->
     def move(source_file: str) -> None:
         src = f"{root}/{source_file}"
         if fs.exists(spark, src):
-            dst = f"{root}/{_archive_name(source_file)}"
+            dst = f"{root}/{archive_name(source_file)}"
             if fs.exists(spark, dst):
                 fs.rename(spark, dst, f"{dst}.replaced-{uuid.uuid4().hex[:8]}")
             fs.rename(spark, src, dst)

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from etlcraft.plans.reviews import (
     REVIEW_COLUMNS,
     STAGED_SCHEMA,
-    _staged_name,
+    staged_name,
     archive_sources,
     flatten_reviews,
     raw_file_events,
@@ -53,7 +53,7 @@ def notifications(spark: SparkSession, folder: str, max_files_per_trigger: int |
 def _retire_earlier_outputs(spark: SparkSession, root: str, source_file: str, keep: str) -> None:
     # A re-upload replaces the file's staged output: earlier outputs of the
     # same source move out of the staged pattern (they are kept, not removed).
-    stem = _staged_name(source_file, "X")[: -len("X.csv")]
+    stem = staged_name(source_file, "X")[: -len("X.csv")]
     for entry in fs.glob(spark, f"{root}/staging/{stem}b*.csv"):
         if entry.name != keep:
             fs.rename(spark, entry.path, f"{root}/staging/_replaced/{entry.name}-{uuid.uuid4().hex[:8]}")
@@ -62,7 +62,8 @@ def _retire_earlier_outputs(spark: SparkSession, root: str, source_file: str, ke
 def handle_notifications(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> list[tuple[str, str]]:
     """Stage and archive the raw files named by one batch of notifications."""
     names = [r["name"] for r in raw_file_events(events).select("name").distinct().collect()]
-    present = [n for n in names if fs.exists(spark, f"{root}/{n}")]
+    found = fs.run_concurrently([lambda n=n: fs.exists(spark, f"{root}/{n}") for n in names])
+    present = [n for n, ok in zip(names, found) if ok]
     if not present:
         return []
     run_id = f"b{batch_id}"
