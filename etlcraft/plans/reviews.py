@@ -74,14 +74,17 @@ def reviews_per_file(records: DataFrame) -> DataFrame:
 
 # --- staging raw files ------------------------------------------------------
 
-def read_raw_place_files(spark: SparkSession, root: str, paths: list[str] | None = None) -> DataFrame:
-    """Place records of raw JSON array files, with their object name as ``source_file``.
+def read_raw_place_files(spark: SparkSession, root: str, paths: list[str] | None = None, array_files: bool = True) -> DataFrame:
+    """Place records of raw JSON files, with their object name as ``source_file``.
 
     Reads every ``.json`` object below ``raw/`` unless explicit paths are
-    given.  Each file is one task (a JSON array cannot be split).
+    given.  A file holding one JSON array is one task (it cannot be split);
+    with ``array_files=False`` the files are JSON Lines and split freely.
     """
     base = fs.qualify(spark, root).rstrip("/") + "/"
-    reader = spark.read.schema(PLACE_RECORD_SCHEMA).option("multiLine", "true").option("mode", "PERMISSIVE")
+    reader = spark.read.schema(PLACE_RECORD_SCHEMA).option("mode", "PERMISSIVE")
+    if array_files:
+        reader = reader.option("multiLine", "true")
     if paths is None:
         if not fs.exists(spark, f"{root}/raw"):
             return spark.createDataFrame([], PLACE_RECORD_SCHEMA).withColumn("source_file", F.lit(None).cast("string"))

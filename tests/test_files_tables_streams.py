@@ -169,3 +169,39 @@ def test_seed_tables_load_typed_and_named(spark, workdir):
     tables = load_seed_tables(spark, {"raw_customers": (f"{workdir}/seeds/customers.csv", SEED_SCHEMAS["raw_customers"])})
     assert [tuple(r) for r in spark.table("raw_customers").orderBy("customer_id").collect()] == [(1, " Ann, B ", "Hà Nội"), (2, None, None)]
     assert customer_dimension(tables["raw_customers"]).where("customer_id = 1").first().customer_sk == "c4ca4238a0b923820dcc509a6f75849b"
+
+
+def test_metrics_stream_restart_after_a_failed_batch(spark, workdir, monkeypatch):
+    import etlcraft.streaming.metrics as streaming_metrics
+
+    schema = spark.createDataFrame([], "run_date date, totalScore double, score_raw string").schema
+    land = f"{workdir}/landing"
+    for i, (day, score) in enumerate([("2026-01-01", 4.0), ("2026-01-01", 2.0), ("2026-01-02", 3.0)]):
+        spark.createDataFrame([(day, score, str(score))], "run_date string, totalScore double, score_raw string") \
+            .withColumn("run_date", F.col("run_date").cast("date")).coalesce(1).write.parquet(f"{land}/f{i}")
+    table = DailyMetricsTable(spark, f"{workdir}/metrics")
+    table.create_if_absent()
+    real = streaming_metrics.upsert_totals
+    calls = {"n": 0}
+
+    def fail_second(t, df, clock):
+        calls["n"] += 1
+        if calls["n"] == 2:
+            raise RuntimeError("simulated crash in the second micro-batch")
+        real(t, df, clock)
+
+    monkeypatch.setattr(streaming_metrics, "upsert_totals", fail_second)
+    with pytest.raises(Exception):
+        run_metrics_stream(spark, f"{land}/*", schema, table, f"{workdir}/ckpt", "2026-04-01 06:00:00", max_files_per_trigger=1)
+    monkeypatch.setattr(streaming_metrics, "upsert_totals", real)
+    run_metrics_stream(spark, f"{land}/*", schema, table, f"{workdir}/ckpt", "2026-04-01 06:00:00", max_files_per_trigger=1)
+    got = {str(r.metric_date): (r.average_rating, r.total_places) for r in table.read().collect()}
+    assert got == {"2026-01-01": (3.0, 2), "2026-01-02": (3.0, 1)}
+
+
+def test_raw_place_files_as_json_lines(spark, workdir):
+    root = f"{workdir}/bucket"
+    # Place records are made up for the test.
+    _write(f"{root}/raw/a.json", '{"placeId": "p1", "reviews": [{"name": "n1", "stars": 4}]}\n{"placeId": "p2"}\n')
+    records = reviews.read_raw_place_files(spark, root, array_files=False)
+    assert sorted((r.placeId, r.source_file) for r in records.collect()) == [("p1", "raw/a.json"), ("p2", "raw/a.json")]
