@@ -2,7 +2,7 @@
 
 Each module has DataFrame-level functions (inputs in, result out) and job
 functions of ``(spark, tables_dir)`` that read the stored source tables from
-a folder and run the job end to end.  Reference SQL for DuckDB, where a
+a folder and run the job end to end.  SQL for DuckDB stating the expected result, where a
 query's result can be stated in plain SQL, sits beside the job as a
 ``*_SQL`` constant.
 """

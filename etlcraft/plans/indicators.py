@@ -555,7 +555,7 @@ def reband_in_place(spark: SparkSession, location: str, rules, value_column: str
     return spark.read.parquet(location)
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results as SQL (DuckDB) -------------------------------------------------
 
 # Whitespace of any kind, for the DuckDB (RE2) form of the key normaliser.
 _SQL_SPACE = r"[\s\pZ\x{0b}\x{1c}-\x{1f}\x{85}]"

@@ -203,7 +203,7 @@ def metric_table_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return constraint_checks(read_table(spark, tables_dir, "metric_history"))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results as SQL (DuckDB) -------------------------------------------------
 
 _DAY_SQL = """
 day AS (

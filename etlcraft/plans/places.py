@@ -223,7 +223,7 @@ def rating_coverage_by_date_job(spark: SparkSession, tables_dir: str) -> DataFra
     return rating_coverage_by_date(_records(spark, tables_dir))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results as SQL (DuckDB) -------------------------------------------------
 
 PLACES_CLEAN_SQL = """
 SELECT placeId AS place_id, title AS name, totalScore AS rating,

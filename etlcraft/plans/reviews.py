@@ -207,7 +207,7 @@ def reviews_per_file_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reviews_per_file(_records(spark, tables_dir))
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results as SQL (DuckDB) -------------------------------------------------
 
 REVIEWS_SQL = """
 SELECT source_file, r.name AS author_name, r.stars AS rating

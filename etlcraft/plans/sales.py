@@ -248,7 +248,7 @@ def incomplete_sales_rows_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return incomplete_sales_rows(_models(spark, tables_dir)[3])
 
 
-# --- reference SQL (DuckDB) -------------------------------------------------
+# --- expected results as SQL (DuckDB) -------------------------------------------------
 
 _MODELS_SQL = """
 WITH stg AS (

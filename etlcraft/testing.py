@@ -45,12 +45,12 @@ def duckdb_views(con, folder: str, names: Iterable[str]) -> None:
 
 
 def differences(spark_df: DataFrame, sql_rows: Sequence[Sequence], digits: int = 9, limit: int = 5) -> list[str]:
-    """Human-readable differences between a Spark result and reference rows (empty when equal)."""
+    """Human-readable differences between a Spark result and expected rows (empty when equal)."""
     got = normalise_rows(spark_df.collect(), digits)
     want = normalise_rows(sql_rows, digits)
     if got == want:
         return []
     extra = list((got - want).elements())[:limit]
     missing = list((want - got).elements())[:limit]
-    return [f"rows: spark {sum(got.values())}, reference {sum(want.values())}",
-            f"only in spark: {extra}", f"only in reference: {missing}"]
+    return [f"rows: spark {sum(got.values())}, expected {sum(want.values())}",
+            f"only in spark: {extra}", f"only expected: {missing}"]

@@ -1,4 +1,4 @@
-"""Each job over the stored tables equals its reference SQL run in DuckDB."""
+"""Each job over the stored tables equals the SQL statement of its result, run in DuckDB."""
 
 import os
 
