@@ -205,3 +205,13 @@ def test_raw_place_files_as_json_lines(spark, workdir):
     _write(f"{root}/raw/a.json", '{"placeId": "p1", "reviews": [{"name": "n1", "stars": 4}]}\n{"placeId": "p2"}\n')
     records = reviews.read_raw_place_files(spark, root, array_files=False)
     assert sorted((r.placeId, r.source_file) for r in records.collect()) == [("p1", "raw/a.json"), ("p2", "raw/a.json")]
+
+
+def test_reband_in_place_replaces_the_dataset_it_reads(spark, workdir):
+    from etlcraft.plans.indicators import reband_in_place
+    location = f"{workdir}/curated"
+    spark.createDataFrame([("A", 0.49, "x"), ("B", 0.7, "x"), (None, None, "x")], "Country_Code string, HDI_Value double, HDI_Level string") \
+        .write.parquet(location)
+    out = reband_in_place(spark, location, [("High", 0.85), ("Low", 0.5), ("Medium", None)])
+    assert sorted((r.Country_Code or "", r.HDI_Level) for r in out.collect()) == [("", "Unknown"), ("A", "Low"), ("B", "High")]
+    assert out.columns == ["Country_Code", "HDI_Value", "HDI_Level"]
