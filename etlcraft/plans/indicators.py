@@ -29,7 +29,7 @@ from etlcraft.operators.windows import dense_rank_within, interpolate_linear
 from etlcraft.session import materialize as materialize_df
 from etlcraft.session import new_work_location
 from etlcraft.sinks import fs
-from etlcraft.sinks.files import publish, skip_if_empty, write_csv
+from etlcraft.sinks.files import publish, write_csv
 from etlcraft.sources.files import read_csv
 from etlcraft.sources.tables import read_table
 
@@ -347,9 +347,8 @@ def _zone(spark: SparkSession, lake: str | None, name: str) -> str:
 def publish_zone(df: DataFrame, location: str, schema: T.StructType | None = None) -> DataFrame:
     """Replace a zone's dataset with ``df`` (unless empty) and return what the zone holds."""
     spark = df.sparkSession
-    if not skip_if_empty(df):
-        publish(df, location)
-    elif not fs.exists(spark, location):
+    publish(df, location, skip_empty=True)
+    if not fs.exists(spark, location):
         return spark.createDataFrame([], schema or df.schema)
     return spark.read.parquet(location)
 
@@ -492,19 +491,16 @@ def indicators_ingest_wdi(spark: SparkSession, tables_dir: str, lake: str | None
     hdi_raw = read_table(spark, tables_dir, "hdi_raw")
     long = parse_indicator_responses(read_table(spark, tables_dir, "wdi_responses"), allowlist(hdi_raw))
     target = f"{lake or new_work_location(spark, 'lake')}/raw/wdi"
-    if skip_if_empty(long):
-        return long.select(*WDI_LONG_COLUMNS)
-    publish(long, target)
-    return spark.read.parquet(target).select(*WDI_LONG_COLUMNS)
+    return publish_zone(long, target).select(*WDI_LONG_COLUMNS)
 
 
 def cleaned_panel_csv_roundtrip(spark: SparkSession, tables_dir: str, zone: str | None = None) -> DataFrame:
     """Publish the cleaned HDI panel as header CSV to a zone and read it back typed."""
     panel = clean_hdi(_raw(spark, tables_dir)[0], "remove")
     target = f"{zone or new_work_location(spark, 'lake')}/cleaned/hdi_csv"
-    if skip_if_empty(panel):
+    publish(panel, target, fmt="csv", skip_empty=True)
+    if not fs.exists(spark, target):
         return spark.createDataFrame([], HDI_CLEAN_SCHEMA)
-    publish(panel, target, fmt="csv")
     return read_csv(spark, target, schema=HDI_CLEAN_SCHEMA)
 
 
@@ -522,21 +518,16 @@ def indicators_refresh(spark: SparkSession, tables_dir: str, lake: str | None =
     download = read_table(spark, tables_dir, "hdi_raw")
     responses = read_table(spark, tables_dir, "wdi_responses")
 
-    wdi_long = parse_indicator_responses(responses, allowlist(download))
-    if not skip_if_empty(wdi_long):
-        publish(wdi_long, zones["raw/wdi"])
-    if not skip_if_empty(download):
-        publish(download.select(*HDI_RAW_SCHEMA.fieldNames()), zones["raw/hdi"], fmt="csv")
+    publish(parse_indicator_responses(responses, allowlist(download)), zones["raw/wdi"], skip_empty=True)
+    publish(download.select(*HDI_RAW_SCHEMA.fieldNames()), zones["raw/hdi"], fmt="csv", skip_empty=True)
 
     hdi_c = clean_hdi(read_csv(spark, zones["raw/hdi"], schema=HDI_RAW_SCHEMA))
     wdi_c = clean_wdi(spark.read.parquet(zones["raw/wdi"]), order=F.struct("response_id", "record_no"))
-    for name, df in (("cleaned/hdi", hdi_c), ("cleaned/wdi", wdi_c)):
-        if not skip_if_empty(df):
-            publish(df, zones[name])
+    publish(hdi_c, zones["cleaned/hdi"], skip_empty=True)
+    publish(wdi_c, zones["cleaned/wdi"], skip_empty=True)
 
     curated = curate(spark.read.parquet(zones["cleaned/hdi"]), spark.read.parquet(zones["cleaned/wdi"]), materialize=False)
-    if not skip_if_empty(curated):
-        publish(curated, zones["curated"])
+    publish(curated, zones["curated"], skip_empty=True)
     return spark.read.parquet(zones["curated"])
 
 

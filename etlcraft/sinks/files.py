@@ -51,7 +51,8 @@ def skip_if_empty(df: DataFrame) -> bool:
 
 
 def publish(df: DataFrame, location: str, fmt: str = "parquet", options: dict | None = None,
-            partition_by: list[str] | None = None, bom: bool = False, validate=None) -> str | None:
+            partition_by: list[str] | None = None, bom: bool = False, validate=None,
+            skip_empty: bool = False) -> str | None:
     """Replace the dataset at ``location`` without risking its loss.
 
     The new contents are written completely to a sibling folder first; only
@@ -60,7 +61,9 @@ def publish(df: DataFrame, location: str, fmt: str = "parquet", options: dict |
     job may safely read ``location`` while producing its replacement.
     ``validate``, if given, is called with the written new contents (read
     back from the sibling folder, so the plan is not computed twice) and may
-    raise to stop the swap.  Returns the folder holding the previous contents
+    raise to stop the swap.  With ``skip_empty`` an empty result leaves the
+    target untouched; emptiness is read from the written files, so the plan
+    is not run a second time just to test it.  Returns the folder holding the previous contents
     (kept for rollback), or None when there were none.  The swap assumes a
     single writer.
     """
@@ -77,6 +80,9 @@ def publish(df: DataFrame, location: str, fmt: str = "parquet", options: dict |
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(incoming)
+    if skip_empty and spark.read.format(fmt).options(**(CSV_WRITE_OPTIONS if fmt == "csv" else {})).load(incoming).isEmpty():
+        fs.delete_own(spark, incoming)
+        return None
     if validate is not None:
         try:
             validate(spark.read.format(fmt).options(**(CSV_WRITE_OPTIONS if fmt == "csv" else {})).load(incoming))
