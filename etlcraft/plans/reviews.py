@@ -21,7 +21,7 @@ from etlcraft.operators.reshape import explode_struct_list
 from etlcraft.plans.places import PLACE_RECORD_SCHEMA
 from etlcraft.sinks import fs
 from etlcraft.sinks.files import write_csv
-from etlcraft.sources.files import read_csv
+from etlcraft.sources.files import read_csv, source_file_path
 from etlcraft.sources.tables import read_table
 
 REVIEW_COLUMNS = ["source_file", "author_name", "rating"]
@@ -91,7 +91,7 @@ def read_raw_place_files(spark: SparkSession, root: str, paths: list[str] | None
         df = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").json(f"{root}/raw")
     else:
         df = reader.json(paths)
-    name = F.substring(F.col("_metadata.file_path"), len(base) + 1, 1 << 30)
+    name = F.substring(source_file_path(), len(base) + 1, 1 << 30)
     return df.withColumn("source_file", name).where(is_raw_json_object("source_file"))
 
 
@@ -157,7 +157,7 @@ def read_staged(spark: SparkSession, root: str, staged: list[tuple[str, str]]) -
         return spark.createDataFrame([], "source_file string, author_name string, rating bigint")
     names = spark.createDataFrame(staged, "source_file string, staged_name string")
     rows = read_csv(spark, [f"{root}/staging/{n}" for _, n in staged], schema=STAGED_SCHEMA)
-    rows = rows.withColumn("staged_name", F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1))
+    rows = rows.withColumn("staged_name", F.regexp_extract(source_file_path(), r"/([^/]+)/[^/]+$", 1))
     return rows.join(names, "staged_name", "inner").select(*REVIEW_COLUMNS)
 
 

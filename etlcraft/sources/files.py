@@ -24,6 +24,15 @@ CSV_READ_OPTIONS = {
 }
 
 
+def source_file_path() -> "F.Column":
+    """The path of the file a row was read from, decoded from its URI form.
+
+    Spark reports file paths percent-encoded; a literal ``+`` is protected
+    before decoding because URI paths do not escape it.
+    """
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+
+
 def read_json_documents(spark: SparkSession, path: str, schema: T.StructType, array_files: bool = True,
                         with_file_path: str | None = None) -> DataFrame:
     """Read JSON files with a declared schema; one row per element or line.
@@ -39,7 +48,7 @@ def read_json_documents(spark: SparkSession, path: str, schema: T.StructType, ar
         reader = reader.option("multiLine", "true")
     df = reader.json(path)
     if with_file_path:
-        df = df.withColumn(with_file_path, F.col("_metadata.file_path"))
+        df = df.withColumn(with_file_path, source_file_path())
     return df
 
 

@@ -28,7 +28,7 @@ from etlcraft.plans.reviews import (
     stage_review_rows,
 )
 from etlcraft.sinks import fs
-from etlcraft.sources.files import read_csv
+from etlcraft.sources.files import read_csv, source_file_path
 
 NOTIFICATION_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -96,5 +96,5 @@ def staged_reviews(spark: SparkSession, root: str) -> DataFrame:
         return spark.createDataFrame([], "source_file string, author_name string, rating bigint")
     manifest = spark.read.parquet(f"{root}/{MANIFEST}").select("source_file", "staged_name").distinct()
     rows = read_csv(spark, f"{root}/staging/transformed_*.csv", schema=STAGED_SCHEMA)
-    rows = rows.withColumn("staged_name", F.regexp_extract(F.col("_metadata.file_path"), r"/([^/]+)/[^/]+$", 1))
+    rows = rows.withColumn("staged_name", F.regexp_extract(source_file_path(), r"/([^/]+)/[^/]+$", 1))
     return rows.join(manifest, "staged_name", "inner").select(*REVIEW_COLUMNS)

@@ -215,3 +215,12 @@ def test_reband_in_place_replaces_the_dataset_it_reads(spark, workdir):
     out = reband_in_place(spark, location, [("High", 0.85), ("Low", 0.5), ("Medium", None)])
     assert sorted((r.Country_Code or "", r.HDI_Level) for r in out.collect()) == [("", "Unknown"), ("A", "Low"), ("B", "High")]
     assert out.columns == ["Country_Code", "HDI_Value", "HDI_Level"]
+
+
+def test_drain_keeps_object_names_with_spaces_and_plus(spark, workdir):
+    root = f"{workdir}/bucket"
+    # A place record and reviewer name made up for the test.
+    _write(f"{root}/raw/2026/01/01/places a+b é.json", json.dumps([{"placeId": "p1", "reviews": [{"name": "reviewer-z", "stars": 3}]}]))
+    rows = reviews.drain_raw(spark, root, "run1")
+    assert [tuple(r) for r in rows.collect()] == [("raw/2026/01/01/places a+b é.json", "reviewer-z", 3)]
+    assert os.path.exists(f"{root}/processed/2026/01/01/places a+b é.json")
