@@ -10,6 +10,7 @@ from formulas given as data, and bands HDI.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +34,8 @@ from etlcraft.sinks.files import publish, write_csv
 from etlcraft.sources.files import read_csv
 from etlcraft.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # HDI indicator codes and the panel columns they become.
 HDI_MEASURES = {"hdi": "HDI_Value", "le": "Life_Expectancy", "mys": "Education_Years"}
 # Economic indicator codes and the names the panel uses for them.
@@ -347,7 +350,8 @@ def _zone(spark: SparkSession, lake: str | None, name: str) -> str:
 def publish_zone(df: DataFrame, location: str, schema: T.StructType | None = None) -> DataFrame:
     """Replace a zone's dataset with ``df`` (unless empty) and return what the zone holds."""
     spark = df.sparkSession
-    publish(df, location, skip_empty=True)
+    if not publish(df, location, skip_empty=True).written:
+        log.warning("nothing to publish to %s; the zone is left as it was", location)
     if not fs.exists(spark, location):
         return spark.createDataFrame([], schema or df.schema)
     return spark.read.parquet(location)

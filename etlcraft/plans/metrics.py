@@ -169,6 +169,20 @@ def run_daily_metrics(spark: SparkSession, records: DataFrame, table: DailyMetri
     return table.read()
 
 
+def daily_metrics_from_file(spark: SparkSession, day_file: str, table_location: str, run_date: dt.date | str,
+                            clock: dt.datetime | str = DEFAULT_CLOCK) -> DataFrame:
+    """One run of the daily job from that day's place file to the stored metrics row.
+
+    The table is created if absent.  A missing or malformed file, or one
+    without any numeric rating, leaves the table unchanged.  Returns the
+    stored row for the date (none if nothing was ever written for it).
+    """
+    table = DailyMetricsTable(spark, table_location)
+    table.create_if_absent()
+    run_daily_metrics(spark, read_day_file(spark, day_file, run_date), table, run_date, clock)
+    return table.lookup(run_date)
+
+
 def daily_metrics(spark: SparkSession, tables_dir: str, run_date: dt.date | str | None = None,
                   clock: dt.datetime | str = DEFAULT_CLOCK, location: str | None = None) -> DataFrame:
     """The metrics table after upserting one run date (by default the earliest scraped date)."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -50,9 +51,17 @@ def skip_if_empty(df: DataFrame) -> bool:
     return df.isEmpty()
 
 
+@dataclass(frozen=True)
+class Published:
+    """Outcome of :func:`publish`: whether new contents went in, and where the old ones are kept."""
+
+    written: bool
+    previous: str | None = None
+
+
 def publish(df: DataFrame, location: str, fmt: str = "parquet", options: dict | None = None,
             partition_by: list[str] | None = None, bom: bool = False, validate=None,
-            skip_empty: bool = False) -> str | None:
+            skip_empty: bool = False) -> Published:
     """Replace the dataset at ``location`` without risking its loss.
 
     The new contents are written completely to a sibling folder first; only
@@ -63,9 +72,9 @@ def publish(df: DataFrame, location: str, fmt: str = "parquet", options: dict |
     back from the sibling folder, so the plan is not computed twice) and may
     raise to stop the swap.  With ``skip_empty`` an empty result leaves the
     target untouched; emptiness is read from the written files, so the plan
-    is not run a second time just to test it.  Returns the folder holding the previous contents
-    (kept for rollback), or None when there were none.  The swap assumes a
-    single writer.
+    is not run a second time just to test it.  The result says whether new
+    contents went in and which folder keeps the previous ones (for
+    rollback).  The swap assumes a single writer.
     """
     spark = df.sparkSession
     base = location.rstrip("/")
@@ -82,7 +91,7 @@ def publish(df: DataFrame, location: str, fmt: str = "parquet", options: dict |
     writer.save(incoming)
     if skip_empty and spark.read.format(fmt).options(**(CSV_WRITE_OPTIONS if fmt == "csv" else {})).load(incoming).isEmpty():
         fs.delete_own(spark, incoming)
-        return None
+        return Published(written=False)
     if validate is not None:
         try:
             validate(spark.read.format(fmt).options(**(CSV_WRITE_OPTIONS if fmt == "csv" else {})).load(incoming))
@@ -99,7 +108,7 @@ def publish(df: DataFrame, location: str, fmt: str = "parquet", options: dict |
         if previous:
             fs.rename(spark, previous, base)
         raise
-    return previous
+    return Published(written=True, previous=previous)
 
 
 def replace_table(df: DataFrame, name: str, location: str) -> None:

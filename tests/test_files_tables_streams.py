@@ -224,3 +224,23 @@ def test_drain_keeps_object_names_with_spaces_and_plus(spark, workdir):
     rows = reviews.drain_raw(spark, root, "run1")
     assert [tuple(r) for r in rows.collect()] == [("raw/2026/01/01/places a+b é.json", "reviewer-z", 3)]
     assert os.path.exists(f"{root}/processed/2026/01/01/places a+b é.json")
+
+
+def test_daily_job_from_a_day_file(spark, workdir):
+    from etlcraft.plans.metrics import daily_metrics_from_file
+    table = f"{workdir}/metrics"
+    _write(f"{workdir}/day.json", json.dumps([{"placeId": "p1", "totalScore": 4.5}, {"placeId": "p2", "totalScore": 4.7},
+                                              {"placeId": "p3", "totalScore": 4.2}, {"placeId": "p4"}]))
+    row = daily_metrics_from_file(spark, f"{workdir}/day.json", table, "2026-01-03", "2026-04-01 06:00:00").first()
+    assert (row.id, row.average_rating, row.total_places, row.places_with_rating) == (1, 4.47, 4, 3)
+    _write(f"{workdir}/truncated.json", '[{"placeId": "p1", "totalScore": 4.5}')
+    assert daily_metrics_from_file(spark, f"{workdir}/truncated.json", table, "2026-01-04").count() == 0
+    assert daily_metrics_from_file(spark, f"{workdir}/absent.json", table, "2026-01-05").count() == 0
+    assert DailyMetricsTable(spark, table).read().count() == 1
+
+
+def test_publish_skips_an_empty_result(spark, workdir):
+    target = f"{workdir}/zone"
+    assert publish(spark.range(2), target).written
+    assert not publish(spark.range(0), target, skip_empty=True).written
+    assert spark.read.parquet(target).count() == 2
