@@ -64,16 +64,19 @@ def flatten_places(records: DataFrame) -> DataFrame:
     )
 
 
-def rank_places(places: DataFrame) -> DataFrame:
+def rank_places(places: DataFrame, max_rank: int | None = None) -> DataFrame:
     """Dense rank of rated places within (run date, category string).
 
     Unrated places are dropped first.  Ties on (rating, review count) share
     a rank; a multi-category string is a group of its own and a null
     category string is one group.  The rank is computed without sending a
-    whole category to one task (see ``dense_rank_within``).
+    whole category to one task (see ``dense_rank_within``).  ``max_rank``
+    keeps only the top ranks of each group (a top-k report).
     """
     rated = places.where(F.col("rating").isNotNull()).select("name", "rating", "user_ratings_total", "types", "run_date")
     ranked = dense_rank_within(rated, ["run_date", "types"], [("rating", False), ("user_ratings_total", False)], "rank_in_type")
+    if max_rank is not None:
+        ranked = ranked.where(F.col("rank_in_type") <= max_rank)
     return ranked.select(*RANKING_COLUMNS)
 
 

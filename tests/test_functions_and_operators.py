@@ -212,3 +212,10 @@ def test_correlation_is_null_without_two_varying_pairs(spark):
     got = {r.Year: (r.pairs, r.pearson) for r in correlation(df, ["Year"]).collect()}
     assert got[1] == (1, None) and got[2] == (2, None)
     assert got[3][0] == 3 and got[3][1] == pytest.approx(1.0)
+
+
+def test_rank_limit_keeps_top_ranks_only(spark):
+    rows = [("a", 5.0, 9), ("b", 5.0, 1), ("c", 4.0, 1), ("d", 3.0, 50)]
+    df = spark.createDataFrame([(n, r, c, "Cafe", "2026-01-01") for n, r, c in rows],
+                               "name string, rating double, user_ratings_total bigint, types string, run_date string")
+    assert sorted(r.name for r in rank_places(df, max_rank=2).collect()) == ["a", "b"]
