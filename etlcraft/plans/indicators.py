@@ -755,10 +755,10 @@ FROM (SELECT *, {_sql_ratio('GDP_Per_Capita', 'HDI_Value')} AS GDP_to_HDI,
 """
 
 _WDI_PARSED_SQL = f"""
-kept AS (SELECT min(response_id) AS response_id FROM wdi_responses GROUP BY request_url),
 pages AS (SELECT r.response_id, r.indicator_code, CAST(json_extract(r.body, '$[1]') AS JSON[]) AS recs
-          FROM wdi_responses r JOIN kept USING (response_id)
-          WHERE json_valid(r.body) AND json_type(r.body) = 'ARRAY' AND json_type(json_extract(r.body, '$[1]')) = 'ARRAY'),
+          FROM wdi_responses r
+          WHERE json_valid(r.body) AND json_type(r.body) = 'ARRAY' AND json_type(json_extract(r.body, '$[1]')) = 'ARRAY'
+          QUALIFY row_number() OVER (PARTITION BY r.request_url ORDER BY r.response_id) = 1),
 recs AS (SELECT response_id, indicator_code, unnest(recs) AS rec, unnest(range(len(recs))) AS record_no FROM pages),
 wdi_parsed AS (
   SELECT rec->>'countryiso3code' AS Country_Code, rec->'country'->>'value' AS Country_Name, rec->>'date' AS Year,
