@@ -244,3 +244,16 @@ def test_publish_skips_an_empty_result(spark, workdir):
     assert publish(spark.range(2), target).written
     assert not publish(spark.range(0), target, skip_empty=True).written
     assert spark.read.parquet(target).count() == 2
+
+
+def test_reruns_change_nothing(spark, data_dir, workdir):
+    from etlcraft.plans import indicators, metrics
+    tables = f"{data_dir}/sf0.001"
+    first = sorted(map(tuple, indicators.indicators_refresh(spark, tables, lake=f"{workdir}/lake").collect()), key=repr)
+    again = sorted(map(tuple, indicators.indicators_refresh(spark, tables, lake=f"{workdir}/lake").collect()), key=repr)
+    assert first == again and len(first) > 0
+    once = sorted(map(tuple, metrics.daily_metrics(spark, tables, location=f"{workdir}/metrics").collect()), key=repr)
+    twice = sorted(map(tuple, metrics.daily_metrics(spark, tables, location=f"{workdir}/metrics").collect()), key=repr)
+    assert once == twice
+    assert sorted(map(tuple, metrics.daily_metrics_backfill(spark, tables, location=f"{workdir}/metrics").collect()), key=repr) == \
+        sorted(map(tuple, metrics.daily_metrics_backfill(spark, tables, location=f"{workdir}/metrics").collect()), key=repr)
