@@ -69,7 +69,7 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, min_cosine: float = MIN_COSINE) -
     return alive
 
 
-def _forest(pairs: np.ndarray, n: int) -> np.ndarray:
+def spanning_roots(pairs: np.ndarray, n: int) -> np.ndarray:
     """For each of ``n`` nodes, the smallest node it is connected to."""
     root = np.arange(n)
     while len(pairs):
@@ -120,7 +120,7 @@ def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, block_rows:
         if key[1] != key[2]:
             counts[high] += links.sum(axis=0)
         at = np.argwhere(links)
-        root = _forest(np.column_stack([low[at[:, 0]], high[at[:, 1]]]), len(ids))
+        root = spanning_roots(np.column_stack([low[at[:, 0]], high[at[:, 1]]]), len(ids))
         hit = np.flatnonzero(counts)
         return pd.DataFrame({"vec_id": ids[hit], "n_links": counts[hit], "root": ids[root[hit]]})
 
