@@ -13,8 +13,11 @@ from tokenizers import Tokenizer
 _WS = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+").findall
 
+#: Marks that end many words; an apostrophe is not one, because it also begins endings such as 's.
+_MARKS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"
+
 #: Pieces that a Python worker remembers before it starts afresh; bounds its memory.
-CACHED_PIECES = 800_000
+CACHED_PIECES = 1_200_000
 _encoders: dict[str, PieceEncoder] = {}
 
 
@@ -39,17 +42,20 @@ class PieceEncoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
 
     def _learn(self, pieces: set[str]) -> None:
-        if len(self.known) + len(pieces) > self.cached_pieces:
-            self.known.clear()
-        words = []
+        plain, marked = set(), []
         for piece in pieces:
+            word = piece.rstrip(_MARKS)
             if piece.isspace():
                 self.known[piece] = self._ids(piece).tobytes()
+            elif len(word) < len(piece) and word[-1:].isalpha():  # letters and marks never merge
+                marked.append((piece, word, piece[len(word):]))
+                plain.update(marked[-1][1:])
             else:
-                words.append(piece)
+                plain.add(piece)
+        words = [w for w in plain if w not in self.known]
         for at in range(0, len(words), 1000):  # one call for many words, which newlines keep apart
             some = words[at:at + 1000]
             ids = self._ids("\n".join(some))
@@ -58,6 +64,8 @@ class PieceEncoder:
             for word, end in zip(some, ends.tolist(), strict=True):
                 self.known[word] = raw[start:end]
                 start = end + 4
+        for piece, word, marks in marked:
+            self.known[piece] = self.known[word] + self.known[marks]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -65,10 +73,11 @@ class PieceEncoder:
             some = texts[at:at + 256]
             split = [_PIECES(t) for t in some]
             pieces = set().union(*split)
-            if not pieces <= self.known.keys():
-                self._learn({p for p in pieces if p not in self.known})
-                if not pieces <= self.known.keys():  # the memory was emptied
-                    self._learn({p for p in pieces if p not in self.known})
+            fresh = {p for p in pieces if p not in self.known}
+            if len(self.known) + len(fresh) > self.cached_pieces:
+                self.known.clear()
+                fresh = pieces
+            self._learn(fresh)
             for text, own in zip(some, split, strict=True):
                 if any(s in text for s in self.special):  # such a token also splits white space
                     yield self._ids(text).tobytes()
