@@ -12,16 +12,6 @@ from __future__ import annotations
 import numpy as np
 
 
-def _insert(old: np.ndarray, at: np.ndarray, new: np.ndarray) -> np.ndarray:
-    """``old`` with ``new`` placed so that its items come to lie at ``at`` (ascending)."""
-    out = np.empty(len(old) + len(at), dtype=old.dtype)
-    fresh = np.zeros(len(out), dtype=bool)
-    fresh[at] = True
-    out[~fresh] = old
-    out[at] = new
-    return out
-
-
 def transform(columns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The transform and the common prefix of each suffix with the one before it.
 
@@ -29,35 +19,37 @@ def transform(columns: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.
     0 ends a string.  Strings have 1 to 250 symbols.
     """
     n = len(lengths)
-    bwt, common = columns[0].copy(), np.zeros(n, dtype=np.uint8)
-    newest, who = np.arange(n), np.arange(n)  # places of the suffixes inserted last, and whose they are
+    # the transform's symbol in the high byte, the common prefix in the low one
+    both = columns[0].astype(np.uint16) << 8
+    newest, who = np.arange(n), np.arange(n, dtype=np.int32)  # places of the suffixes inserted last, and whose they are
     for k in range(1, int(lengths.max()) + 1):
         going = lengths[who] >= k
         newest, who = newest[going], who[going]
-        order = np.argsort(bwt, kind="stable")
-        order = order[np.searchsorted(bwt[order], 1):]  # where a string began, nothing comes before
-        owner = np.full(len(bwt), -1, dtype=np.int32)
-        owner[newest] = who
-        owned = owner[order]
-        fresh = np.flatnonzero(owned >= 0)
-        who = owned[fresh]
+        bwt = (both >> 8).astype(np.uint8)
+        order = np.argsort(bwt, kind="stable")[len(bwt) - np.count_nonzero(bwt):]  # where a string began, nothing comes before
+        is_new = np.zeros(len(bwt), dtype=bool)
+        is_new[newest] = True
+        fresh = np.flatnonzero(is_new[order])
+        who = who[np.searchsorted(newest, order[fresh])]
 
         # the new suffixes and those right after them have a new neighbour before them
-        touched = np.zeros(len(order) + 1, dtype=bool)
-        touched[fresh] = touched[fresh + 1] = True
-        touched = np.flatnonzero(touched[:-1])[::-1]
-        before = order[np.maximum(touched - 1, 0)]
-        alike = (touched > 0) & (bwt[before] == bwt[order[touched]])
-        ranges = np.column_stack([np.where(alike, before + 1, 0), np.where(alike, order[touched] + 1, 1)]).ravel()
-        least = np.minimum.reduceat(np.append(common, 0), ranges)[::2]
-        values = np.where(alike, least + 1, 0).astype(np.uint8)
+        touched = np.union1d(fresh, fresh[fresh + 1 < len(order)] + 1)[::-1]
+        place, before = order[touched], order[np.maximum(touched - 1, 0)]
+        alike = (touched > 0) & (bwt[before] == bwt[place])
+        ranges = np.column_stack([np.where(alike, before + 1, 0), np.where(alike, place + 1, 1)]).ravel()
+        least = np.minimum.reduceat(np.append(both.astype(np.uint8), 0), ranges)[::2]
 
-        symbols = columns[k][who] if k < len(columns) else np.zeros(len(who), np.uint8)
+        symbols = np.where(lengths[who] > k, columns[min(k, len(columns) - 1)][who], 0)
         newest = fresh + n
-        bwt = _insert(bwt, newest, np.where(lengths[who] > k, symbols, 0).astype(np.uint8))
-        common = _insert(common, newest, np.zeros(len(newest), np.uint8))
-        common[touched + n] = values
-    return bwt, common
+        old = np.ones(len(both) + len(newest), dtype=bool)
+        old[newest] = False
+        merged = np.empty(len(old), dtype=np.uint16)
+        merged[old] = both
+        merged[newest] = symbols.astype(np.uint16) << 8
+        touched += n
+        merged[touched] = (merged[touched] & 0xFF00) | np.where(alike, least + 1, 0).astype(np.uint16)
+        both = merged
+    return (both >> 8).astype(np.uint8), both.astype(np.uint8)
 
 
 def least_owner_of_windows(strings: list[bytes], owners: np.ndarray, width: int) -> list[np.ndarray]:

@@ -26,6 +26,14 @@ def _tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def substring_hashes(raw: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of ``raw[start:end]`` for each pair, alike wherever the bytes lie."""
+    powers, inverse = _tables(len(raw))
+    sums = np.zeros(len(raw) + 1, np.uint64)
+    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * powers[:len(raw)], dtype=np.uint64, out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * inverse[starts])
+
+
 def shingle_hashes(texts: list[str], width: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all shingles of ``texts`` in turn, and how many each text has.
 
@@ -37,12 +45,9 @@ def shingle_hashes(texts: list[str], width: int = SHINGLE_WORDS) -> tuple[np.nda
     raw = np.frombuffer(" ".join([" ".join(w) for w in split if w] + [""]).encode("utf-8", "replace"), np.uint8)
     if not len(raw):
         return np.zeros(0, np.uint64), n_words
-    powers, inverse = _tables(len(raw))
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum((raw.astype(np.uint64) + np.uint64(1)) * powers[:len(raw)], dtype=np.uint64, out=sums[1:])
     ends = np.flatnonzero(raw == 32)
     starts = np.concatenate([[0], ends[:-1] + 1])
-    words = mixed((sums[ends] - sums[starts]) * inverse[starts])
+    words = substring_hashes(raw, starts, ends)
     padded = np.concatenate([words, np.zeros(width, np.uint64)])
     hashes = np.zeros(len(words), np.uint64)
     last = np.repeat(np.cumsum(n_words), n_words)  # where each word's text ends

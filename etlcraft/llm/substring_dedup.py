@@ -16,7 +16,6 @@ meet.  Neighbouring windows mostly name the same piece and travel as one string.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from etlcraft.llm.collection_bwt import least_owner_of_windows
-from etlcraft.llm.shingles import mixed
+from etlcraft.llm.shingles import mixed, substring_hashes
 from etlcraft.sources.tables import read_table
 
 WIDTH = 50
@@ -88,9 +87,9 @@ def window_runs(texts: list[bytes], width: int = WIDTH) -> Iterator[Runs]:
         at = stop
 
 
-def _strings(runs: Runs, some: np.ndarray, width: int) -> list[bytes]:
-    raw = runs.raw.tobytes()
-    return [raw[a:b] for a, b in zip(runs.start[some].tolist(), (runs.start + runs.windows + width - 1)[some].tolist(), strict=True)]
+def _hashes(runs: Runs, width: int) -> np.ndarray:
+    """A hash of each run's string."""
+    return substring_hashes(runs.raw, runs.start, runs.start + runs.windows + width - 1)
 
 
 def _documents(block: pa.Table) -> tuple[np.ndarray, list[bytes]]:
@@ -139,19 +138,27 @@ def _send_strings(block: pa.Table, shared: pa.Table, parts: int, width: int) ->
     """The block's distinct strings under shared names, each with its smallest document."""
     known = [np.frombuffer(b, "<u4").astype(np.uint64) * np.uint64(parts) + np.uint64(p) for p, b in zip(shared["part"].to_pylist(), shared["names"].to_pylist(), strict=True)]
     wanted = np.sort(np.concatenate(known)) if known else np.zeros(0, np.uint64)
-    least: dict[tuple[int, bytes], int] = {}
+    strings: list[bytes] = []
+    found = [np.zeros((0, 3), np.uint64)]
     if len(block) and len(wanted):
         ids, texts = _documents(block)
-        # names are compared as they were sent: the part and 32 bits
         for runs in window_runs(texts, width):
-            some = np.flatnonzero(_is_in(_sent_form(runs.name, parts), wanted))
-            for key, owner in zip(zip(_sent_form(runs.name[some], parts).tolist(), _strings(runs, some, width), strict=True), ids[runs.doc[some]].tolist(), strict=True):
-                if least.get(key, _LAST) >= owner:
-                    least[key] = owner
-    keys = sorted(least)
+            name = _sent_form(runs.name, parts)
+            some = np.flatnonzero(_is_in(name, wanted))
+            some = some[np.argsort(ids[runs.doc[some]], kind="stable")]
+            hashes, first = np.unique(_hashes(runs, width)[some], return_index=True)
+            some = some[first]
+            raw = runs.raw.tobytes()
+            strings += [raw[a:b] for a, b in zip(runs.start[some].tolist(), (runs.start + runs.windows + width - 1)[some].tolist(), strict=True)]
+            found.append(np.column_stack([hashes, name[some], ids[runs.doc[some]].view(np.uint64)]))
+    hashes, name, owner = np.concatenate(found).T
+    owner = owner.view(np.int64) if len(owner) else owner.astype(np.int64)
+    order = np.lexsort((owner, hashes))
+    order = order[np.append(True, hashes[order][1:] != hashes[order][:-1])[:len(order)]]
+    name = name[order].astype(np.int64)
     number = block["_block"][0].as_py() if len(block) else 0
-    return pa.table({"part": pa.array([k % parts for k, _ in keys], pa.int32()), "block": pa.array([number] * len(keys), pa.int32()), "name": pa.array([k // parts for k, _ in keys], pa.int64()),
-                     "string": pa.array([s for _, s in keys], pa.binary()), "owner": pa.array([least[k] for k in keys], pa.int64())})
+    return pa.table({"part": pa.array((name % parts).astype(np.int32)), "block": pa.array(np.full(len(name), number, np.int32)), "name": pa.array(name // parts),
+                     "string": pa.array([strings[k] for k in order.tolist()], pa.binary()), "owner": pa.array(owner[order])})
 
 
 def _sent_form(name: np.ndarray, parts: int) -> np.ndarray:
@@ -163,16 +170,15 @@ def _is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def _digest(string: bytes) -> bytes:
-    return hashlib.blake2b(string, digest_size=12).digest()
-
-
 def _answer(part: pa.Table, width: int) -> pa.Table:
-    """For each string and block, the smallest document of each window, where that is not the block's own."""
+    """The smallest document of each window, for the blocks whose own documents with the string all come later.
+
+    One number stands for a string whose windows all have the same.
+    """
     part = part.sort_by("name")
     names, blocks = part["name"].to_numpy(), part["block"].to_numpy()
     strings, owners = part["string"].to_pylist(), part["owner"].to_numpy()
-    out: list[tuple[int, bytes, bytes]] = []
+    smallest: list[np.ndarray] = []
     at = 0
     while at < len(names):
         stop = at + PART_STRINGS
@@ -181,30 +187,47 @@ def _answer(part: pa.Table, width: int) -> pa.Table:
         for s, owner in zip(strings[at:stop], owners[at:stop].tolist(), strict=True):
             one[s] = min(owner, one.get(s, _LAST))
         least = dict(zip(one, least_owner_of_windows(list(one), np.fromiter(one.values(), np.int64, len(one)), width), strict=True))
-        out += [(b, _digest(s), least[s].astype("<i8").tobytes()) for s, b in zip(strings[at:stop], blocks[at:stop].tolist(), strict=True)]
+        smallest += [least[s] for s in strings[at:stop]]
         at = stop
-    block, digest, smallest = zip(*out, strict=True) if out else ((), (), ())
-    return pa.table({"block": pa.array(block, pa.int32()), "digest": pa.array(digest, pa.binary()), "least": pa.array(smallest, pa.binary())})
+    ends = np.cumsum([len(s) for s in strings], dtype=np.int64)
+    hashes = substring_hashes(np.frombuffer(b"".join(strings), np.uint8), np.append(0, ends[:-1]), ends).view(np.int64)
+    low, high = (np.array([f(x) for x in smallest]) for f in (np.min, np.max))
+    some = np.flatnonzero(low < owners)
+    sent = [(smallest[k] if low[k] < high[k] else low[k:k + 1]).astype("<i8").tobytes() for k in some.tolist()]
+    return pa.table({"block": pa.array(blocks[some]), "hash": pa.array(hashes[some]), "least": pa.array(sent, pa.binary())})
 
 
 def _cut(block: pa.Table, answers: pa.Table, width: int) -> pa.Table:
     """The block's documents without the bytes that earlier documents hold."""
     ids, texts = _documents(block)
-    ids = np.where(ids == _LAST, np.iinfo(np.int64).min, ids)  # without an id, none is earlier
-    least = dict(zip(answers["digest"].to_pylist(), answers["least"].to_pylist(), strict=True))
+    late = np.where(ids == _LAST, np.iinfo(np.int64).min, ids)  # without an id, no document is earlier
+    every = list(window_runs(texts, width))
+    # the smallest document for each string: the block's own, unless an answer names another
+    strings = [_hashes(r, width).view(np.int64) for r in every]
+    known, row = np.unique(np.concatenate([np.zeros(0, np.int64), *strings]), return_inverse=True)
+    own = np.full(len(known), _LAST)
+    np.minimum.at(own, row, np.concatenate([np.zeros(0, np.int64), *[ids[r.doc] for r in every]]))
+    sent = answers["least"].to_pylist()
+    place = np.searchsorted(known, answers["hash"].to_numpy())
+    single = np.array([len(x) == 8 for x in sent], dtype=bool)
+    own[place[single]] = np.frombuffer(b"".join(x for x in sent if len(x) == 8), "<i8")
+    several = np.full(len(known), -1)
+    several[place[~single]] = np.flatnonzero(~single)
     removed, spans, kept = [], [], []
-    for runs in window_runs(texts, width):
+    for runs, hashes in zip(every, strings, strict=True):
         change = np.zeros(len(runs.raw) + 1, dtype=np.int32)
-        if least:
-            found = [least.get(_digest(s)) for s in _strings(runs, np.arange(len(runs.start)), width)]
-            some = np.array([k for k, f in enumerate(found) if f is not None], dtype=np.int64)
-            if len(some):
-                n = runs.windows[some]
-                smallest = np.frombuffer(b"".join(found[k] for k in some.tolist()), "<i8")
-                at = np.repeat(runs.start[some], n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-                at = at[smallest < np.repeat(ids[runs.doc[some]], n)]
-                np.add.at(change, at, 1)
-                np.add.at(change, at + width, -1)
+        key = np.searchsorted(known, hashes)
+        some = np.flatnonzero((own[key] < late[runs.doc]) | (several[key] >= 0))
+        if len(some):
+            n = runs.windows[some]
+            begin = np.cumsum(n) - n
+            smallest = np.repeat(own[key[some]], n)
+            for k in np.flatnonzero(several[key[some]] >= 0).tolist():
+                smallest[begin[k]:begin[k] + n[k]] = np.frombuffer(sent[several[key[some[k]]]], "<i8")
+            at = np.repeat(runs.start[some] - begin, n) + np.arange(n.sum())
+            at = at[smallest < np.repeat(late[runs.doc[some]], n)]
+            change[at] += 1  # a window is in one run only
+            change[at + width] -= 1
         gone = np.cumsum(change[:-1]) > 0
         heads = gone & ~np.append(False, gone[:-1])
         stay, start = ~gone, 0
@@ -236,7 +259,7 @@ def remove_repeats(docs: DataFrame, width: int = WIDTH, block_bytes: int = BLOCK
     names = grouped.applyInArrow(lambda b: _names(b, parts, width), lists)
     shared = names.groupBy("part").applyInArrow(_shared_names, lists)
     strings = grouped.cogroup(shared.groupBy("block")).applyInArrow(lambda b, s: _send_strings(b, s, parts, width), "part int, block int, name long, string binary, owner long")
-    answers = strings.groupBy("part").applyInArrow(lambda p: _answer(p, width), "block int, digest binary, least binary")
+    answers = strings.groupBy("part").applyInArrow(lambda p: _answer(p, width), "block int, hash long, least binary")
     result = dealt.drop("_block").withColumns({"n_bytes": F.lit(0).cast("long"), "n_removed": F.lit(0).cast("long"), "n_spans": F.lit(0).cast("long"), "kept": F.lit(b"")}).schema
     return grouped.cogroup(answers.groupBy("block")).applyInArrow(lambda b, a: _cut(b, a, width), result)
 
