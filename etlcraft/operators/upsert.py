@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from etlcraft.operators.joins import DuplicateKeyError
@@ -26,21 +26,8 @@ def assert_unique_batch(batch: DataFrame, key: str) -> None:
         raise DuplicateKeyError(f"batch repeats {key}: {[r[0] for r in dup]}")
 
 
-# Up to this many new keys are numbered in one task; more are numbered with
-# the distributed range-partitioned rank.
-LOCAL_NUMBERING_LIMIT = 1_000_000
-
-
-def number_in_order(keys: DataFrame, key: str, column: str, count: int | None = None) -> DataFrame:
-    """Number distinct key values 1, 2, ... in ascending order.
-
-    The number of keys is checked first (pass ``count`` if it is known): a
-    bounded set is numbered by one window task; a larger one by
-    :func:`dense_rank_within`, which never gathers all keys in one task.
-    """
-    n = keys.count() if count is None else count
-    if n <= LOCAL_NUMBERING_LIMIT:
-        return keys.withColumn(column, F.row_number().over(Window.orderBy(quoted(key).asc_nulls_first())))
+def number_in_order(keys: DataFrame, key: str, column: str) -> DataFrame:
+    """Number distinct key values 1, 2, ... in ascending order, without gathering them in one task."""
     return dense_rank_within(keys, [], [(key, True)], column)
 
 
@@ -57,12 +44,8 @@ def upsert_by_key(current: DataFrame, batch: DataFrame, key: str, measures: Sequ
     incoming = batch.select(quoted(key), *[quoted(m).alias(f"__new_{m}") for m in measures]).withColumn("__in_batch", F.lit(True))
     existing = current.select(quoted(key)).withColumn("__exists", F.lit(True))
     fresh = incoming.join(existing, key, "left_anti").select(quoted(key))
-    # The current maximum id and the number of new keys, in one small job.
-    sizes = (current.select(quoted(id_column).alias("__id"), F.lit(0).alias("__fresh"))
-             .unionByName(fresh.select(F.lit(None).cast("bigint").alias("__id"), F.lit(1).alias("__fresh")))
-             .agg(F.max("__id"), F.sum("__fresh")).first())
-    max_id, fresh_count = sizes[0] or 0, sizes[1] or 0
-    numbered = number_in_order(fresh, key, "__seq", fresh_count)
+    max_id = current.agg(F.max(quoted(id_column))).first()[0] or 0
+    numbered = number_in_order(fresh, key, "__seq")
     joined = (current.join(incoming, key, "full_outer")
               .join(numbered, key, "left"))
     in_batch = F.coalesce(F.col("__in_batch"), F.lit(False))

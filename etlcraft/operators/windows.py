@@ -51,7 +51,7 @@ def dense_rank_within(df: DataFrame, partition_by: Sequence[str], order_by: Sequ
     before = Window.partitionBy(*[quoted(g) for g in groups]).orderBy("__slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0))).drop("__n")
     ranked = (join_null_safe(local, offsets, ["__slice", *groups])
-              .select(*[quoted(c) for c in groups + orders], (F.col("__local") + F.col("__offset")).cast("int").alias(rank_column)))
+              .select(*[quoted(c) for c in groups + orders], (F.col("__local") + F.col("__offset")).cast("bigint").alias(rank_column)))
     return join_null_safe(df, ranked, groups + orders)
 
 

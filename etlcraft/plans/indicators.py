@@ -522,17 +522,14 @@ def indicators_refresh(spark: SparkSession, tables_dir: str, lake: str | None =
     download = read_table(spark, tables_dir, "hdi_raw")
     responses = read_table(spark, tables_dir, "wdi_responses")
 
-    publish(parse_indicator_responses(responses, allowlist(download)), zones["raw/wdi"], skip_empty=True)
+    wdi = publish_zone(parse_indicator_responses(responses, allowlist(download)), zones["raw/wdi"])
     publish(download.select(*HDI_RAW_SCHEMA.fieldNames()), zones["raw/hdi"], fmt="csv", skip_empty=True)
+    landed = fs.exists(spark, zones["raw/hdi"])
+    hdi = read_csv(spark, zones["raw/hdi"], schema=HDI_RAW_SCHEMA) if landed else spark.createDataFrame([], HDI_RAW_SCHEMA)
 
-    hdi_c = clean_hdi(read_csv(spark, zones["raw/hdi"], schema=HDI_RAW_SCHEMA))
-    wdi_c = clean_wdi(spark.read.parquet(zones["raw/wdi"]), order=F.struct("response_id", "record_no"))
-    publish(hdi_c, zones["cleaned/hdi"], skip_empty=True)
-    publish(wdi_c, zones["cleaned/wdi"], skip_empty=True)
-
-    curated = curate(spark.read.parquet(zones["cleaned/hdi"]), spark.read.parquet(zones["cleaned/wdi"]), materialize=False)
-    publish(curated, zones["curated"], skip_empty=True)
-    return spark.read.parquet(zones["curated"])
+    hdi_c = publish_zone(clean_hdi(hdi), zones["cleaned/hdi"])
+    wdi_c = publish_zone(clean_wdi(wdi, order=F.struct("response_id", "record_no")), zones["cleaned/wdi"])
+    return publish_zone(curate(hdi_c, wdi_c, materialize=False), zones["curated"])
 
 
 def reband_in_place(spark: SparkSession, location: str, rules, value_column: str = "HDI_Value",

@@ -23,7 +23,7 @@ from etlcraft.operators.upsert import assert_unique_batch, upsert_by_key
 from etlcraft.plans.places import has_rating_value
 from etlcraft.session import materialize, new_work_location
 from etlcraft.sinks import fs
-from etlcraft.sinks.files import publish
+from etlcraft.sinks.files import publish, recover_interrupted_swap
 from etlcraft.sources.files import read_json_lenient
 from etlcraft.sources.tables import read_table
 
@@ -105,7 +105,11 @@ class DailyMetricsTable:
         return fs.exists(self.spark, self.location)
 
     def create_if_absent(self, initial: DataFrame | None = None) -> None:
-        """Create the table when it does not exist, empty or from an existing history."""
+        """Create the table when it does not exist, empty or from an existing history.
+
+        A version that an interrupted replacement moved aside is restored first.
+        """
+        recover_interrupted_swap(self.spark, self.location)
         if self.exists():
             return
         start = initial if initial is not None else self.spark.createDataFrame([], METRICS_SCHEMA)

@@ -77,7 +77,7 @@ def rank_places(places: DataFrame, max_rank: int | None = None) -> DataFrame:
     ranked = dense_rank_within(rated, ["run_date", "types"], [("rating", False), ("user_ratings_total", False)], "rank_in_type")
     if max_rank is not None:
         ranked = ranked.where(F.col("rank_in_type") <= max_rank)
-    return ranked.select(*RANKING_COLUMNS)
+    return ranked.withColumn("rank_in_type", F.col("rank_in_type").cast("int")).select(*RANKING_COLUMNS)
 
 
 def presentation_order() -> list:

@@ -9,6 +9,7 @@ job's own outputs do not feed back into it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from urllib.parse import unquote
 
@@ -95,11 +96,16 @@ def read_raw_place_files(spark: SparkSession, root: str, paths: list[str] | None
     return df.withColumn("source_file", name).where(is_raw_json_object("source_file"))
 
 
+def source_digest(source_file: str) -> str:
+    """A short hash of the full object name, which tells equal base names apart."""
+    return hashlib.md5(source_file.encode("utf-8")).hexdigest()[:16]
+
+
 def staged_name(source_file: str, run_id: str) -> str:
-    """``transformed_<base>_<run>.csv``: the staged output of a source file for one run."""
+    """``transformed_<base>_<hash of the object name>_<run>.csv``: the staged output of a source file for one run."""
     base = source_file.rsplit("/", 1)[-1]
     base = base[:-5] if base.endswith(".json") else base
-    return f"transformed_{base}_{run_id}.csv"
+    return f"transformed_{base}_{source_digest(source_file)}_{run_id}.csv"
 
 
 def archive_name(source_file: str) -> str:
@@ -107,13 +113,18 @@ def archive_name(source_file: str) -> str:
     return "processed/" + (source_file[4:] if source_file.startswith("raw/") else source_file)
 
 
+def set_aside(spark: SparkSession, root: str, output: str) -> None:
+    """Move a staged output that newer rows replace out of the staged files' pattern."""
+    fs.rename(spark, output, f"{root}/staging/_replaced/{output.rsplit('/', 1)[-1]}-{uuid.uuid4().hex[:8]}")
+
+
 def stage_review_rows(spark: SparkSession, root: str, rows: DataFrame, run_id: str) -> list[tuple[str, str]]:
     """Write one staged CSV per source file for this run and return (source_file, staged name) pairs.
 
     Rows are written in one distributed job, partitioned by source file,
     into a folder private to this attempt; each file's folder is then moved
-    to ``staging/transformed_<base>_<run>.csv``.  An output that already
-    exists (a retry of the same run) is kept, so a retry never duplicates it.
+    to its staged name.  A retry of the same run replaces an output that
+    already exists: the older one is moved aside to ``staging/_replaced/``.
     """
     attempt = f"{root}/staging/_attempt-{run_id}-{uuid.uuid4().hex[:8]}"
     write_csv(rows.select("author_name", "rating", "source_file"), attempt, bom=True, partition_by=["source_file"])
@@ -126,8 +137,9 @@ def stage_review_rows(spark: SparkSession, root: str, rows: DataFrame, run_id: s
     def commit(move):
         _, name, path = move
         target = f"{root}/staging/{name}"
-        if not fs.exists(spark, target):
-            fs.rename(spark, path, target)
+        if fs.exists(spark, target):
+            set_aside(spark, root, target)
+        fs.rename(spark, path, target)
 
     fs.run_concurrently([lambda m=m: commit(m) for m in moves])
     fs.delete_own(spark, attempt)
@@ -174,13 +186,14 @@ def drain_raw(spark: SparkSession, root: str, run_id: str) -> DataFrame:
 
 
 def load_staged_reviews(spark: SparkSession, pattern: str, table_location: str, table_name: str = "staged_reviews") -> DataFrame:
-    """Load all staged CSVs matching a wildcard into one table, detecting the types.
+    """Load all staged CSVs matching a wildcard into one table.
+
+    Names are text even where all of them look like numbers.
 
     The byte-order mark before the first header is removed; the rows are
     appended once to the table, whose contents are returned.
     """
-    df = read_csv(spark, pattern, infer=True)
-    typed = df.select(F.col("author_name").cast("string").alias("author_name"), F.col("rating").cast("bigint").alias("rating"))
+    typed = read_csv(spark, pattern, schema=STAGED_SCHEMA)
     typed.write.mode("append").format("parquet").option("path", table_location).saveAsTable(table_name)
     return spark.table(table_name)
 

@@ -98,6 +98,7 @@ def publish(df: DataFrame, location: str, fmt: str = "parquet", options: dict |
         except Exception:
             fs.delete_own(spark, incoming)
             raise
+    recover_interrupted_swap(spark, base)
     previous = None
     if fs.exists(spark, base):
         previous = f"{base}.previous-{token}"
@@ -111,6 +112,25 @@ def publish(df: DataFrame, location: str, fmt: str = "parquet", options: dict |
     return Published(written=True, previous=previous)
 
 
+def recover_interrupted_swap(spark: SparkSession, location: str) -> None:
+    """Put the last version back if a swap stopped after moving it aside.
+
+    The dataset is then missing while its newest ``.previous-*`` folder is complete.
+    """
+    base = location.rstrip("/")
+    if not fs.exists(spark, base):
+        kept = fs.glob(spark, f"{base}.previous-*")
+        if kept:
+            fs.rename(spark, max(kept, key=lambda e: (e.modified, e.name)).path, base)
+
+
 def replace_table(df: DataFrame, name: str, location: str) -> None:
-    """Replace a named table's schema and rows; its files live at ``location``."""
-    df.write.mode("overwrite").format("parquet").option("path", location).saveAsTable(name)
+    """Replace a named table's schema and rows; its files live at ``location``.
+
+    The rows are written completely before the old ones make way, so a failed
+    write leaves the table as it was.
+    """
+    spark = df.sparkSession
+    publish(df, location)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.catalog.createTable(name, path=location, source="parquet")

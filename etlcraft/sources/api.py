@@ -75,23 +75,23 @@ def fetch_pages(requests: DataFrame, url_column: str = "request_url", transport:
 
     ``transport`` is a function ``(url, timeout) -> body`` (default: HTTP GET
     through the standard library), so tests and replays can supply recorded
-    bodies.  Requests are spread over ``tasks`` partitions.
+    bodies.  Requests are spread over ``tasks`` partitions (by default, as many
+    as the cluster has cores).  ``request_url`` is each page's own address.
     """
     get = transport or http_get
 
+    def page(request: str, number: int) -> tuple:
+        url = with_page(request, number)
+        return url, url, number, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), get(url, timeout)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = []
-            for url in batch[url_column]:
-                first_url = with_page(url, 1)
-                first = get(first_url, timeout)
-                rows.append((url, first_url, 1, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), first))
-                for page in range(2, page_count(first) + 1):
-                    page_url = with_page(url, page)
-                    rows.append((url, page_url, page, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), get(page_url, timeout)))
-            yield pd.DataFrame(rows, columns=PAGE_SCHEMA.fieldNames())
+            for request in batch[url_column]:
+                first = page(request, 1)
+                yield pd.DataFrame([first], columns=PAGE_SCHEMA.fieldNames())
+                for number in range(2, page_count(first[-1]) + 1):
+                    yield pd.DataFrame([page(request, number)], columns=PAGE_SCHEMA.fieldNames())
 
+    # a stated number of partitions, which adaptive execution does not merge into one
     spread = requests.select(url_column).distinct()
-    if tasks:
-        spread = spread.repartition(tasks, url_column)
-    return spread.mapInPandas(run, PAGE_SCHEMA)
+    return spread.repartition(tasks or spread.sparkSession.sparkContext.defaultParallelism, url_column).mapInPandas(run, PAGE_SCHEMA)

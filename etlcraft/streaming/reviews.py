@@ -6,7 +6,7 @@ CSV per file keyed on the batch id, replaces any earlier staged output of a
 re-uploaded file, and moves the sources to ``processed/`` once the batch's
 outputs are in place.  The streaming checkpoint records which notifications
 were handled, so a restart neither loses nor repeats a file; a replayed
-batch finds its outputs already present and leaves them as they are.
+batch stages again what was not archived and replaces its own outputs.
 """
 
 from __future__ import annotations
@@ -20,11 +20,12 @@ from pyspark.sql import types as T
 from etlcraft.plans.reviews import (
     REVIEW_COLUMNS,
     STAGED_SCHEMA,
-    staged_name,
     archive_sources,
     flatten_reviews,
     raw_file_events,
     read_raw_place_files,
+    set_aside,
+    source_digest,
     stage_review_rows,
 )
 from etlcraft.sinks import fs
@@ -40,6 +41,7 @@ NOTIFICATION_SCHEMA = T.StructType([
 ])
 
 MANIFEST = "staging/_manifest"
+MANIFEST_SCHEMA = "source_file string, staged_name string"
 
 
 def notifications(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,32 +52,34 @@ def notifications(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.json(folder)
 
 
-def _retire_earlier_outputs(spark: SparkSession, root: str, source_file: str, keep: str) -> None:
-    # A re-upload replaces the file's staged output: earlier outputs of the
-    # same source move out of the staged pattern (they are kept, not removed).
-    stem = staged_name(source_file, "X")[: -len("X.csv")]
-    for entry in fs.glob(spark, f"{root}/staging/{stem}b*.csv"):
+def _retire_earlier_outputs(spark: SparkSession, root: str, source_file: str, keep: str | None) -> None:
+    """Set aside what earlier batches staged for exactly this source."""
+    for entry in fs.glob(spark, f"{root}/staging/transformed_*_{source_digest(source_file)}_b*.csv"):
         if entry.name != keep:
-            fs.rename(spark, entry.path, f"{root}/staging/_replaced/{entry.name}-{uuid.uuid4().hex[:8]}")
+            set_aside(spark, root, entry.path)
 
 
 def handle_notifications(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> list[tuple[str, str]]:
-    """Stage and archive the raw files named by one batch of notifications."""
+    """Stage and archive the raw files named by one batch of notifications.
+
+    A re-upload replaces what was staged for its name, even if it holds no
+    reviews.  Each attempt at a batch adds a manifest of its own, which
+    readers see only once it is complete; sources are archived after that.
+    """
     names = [r["name"] for r in raw_file_events(events).select("name").distinct().collect()]
     found = fs.run_concurrently([lambda n=n: fs.exists(spark, f"{root}/{n}") for n in names])
     present = [n for n, ok in zip(names, found) if ok]
     if not present:
         return []
-    run_id = f"b{batch_id}"
     rows = flatten_reviews(read_raw_place_files(spark, root, [f"{root}/{n}" for n in present]))
-    staged = stage_review_rows(spark, root, rows, run_id)
+    staged = stage_review_rows(spark, root, rows, f"b{batch_id}")
     if staged:
-        manifest = f"{root}/{MANIFEST}/batch={batch_id}"
-        if not fs.exists(spark, manifest):
-            spark.createDataFrame(staged, "source_file string, staged_name string").write.parquet(manifest)
-        for source_file, name in staged:
-            _retire_earlier_outputs(spark, root, source_file, name)
-        archive_sources(spark, root, [s for s, _ in staged])
+        manifest = f"{root}/{MANIFEST}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}"
+        spark.createDataFrame(staged, MANIFEST_SCHEMA).write.parquet(manifest)
+    outputs = dict(staged)
+    for source_file in present:
+        _retire_earlier_outputs(spark, root, source_file, outputs.get(source_file))
+    archive_sources(spark, root, list(outputs))
     return staged
 
 
@@ -94,7 +98,7 @@ def staged_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Current staged review rows with their source file (replaced outputs excluded)."""
     if not fs.exists(spark, f"{root}/{MANIFEST}") or not fs.glob(spark, f"{root}/staging/transformed_*.csv"):
         return spark.createDataFrame([], "source_file string, author_name string, rating bigint")
-    manifest = spark.read.parquet(f"{root}/{MANIFEST}").select("source_file", "staged_name").distinct()
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFEST}").select("source_file", "staged_name").distinct()
     rows = read_csv(spark, f"{root}/staging/transformed_*.csv", schema=STAGED_SCHEMA)
     rows = rows.withColumn("staged_name", F.regexp_extract(source_file_path(), r"/([^/]+)/[^/]+$", 1))
     return rows.join(manifest, "staged_name", "inner").select(*REVIEW_COLUMNS)

@@ -15,7 +15,7 @@ PAGES = {
           "indicator": {"id": "NY.GDP.PCAP.CD", "value": "x"}, "value": 10.5}]],
     2: [{"page": 2, "pages": 2, "per_page": 1, "total": 2},
         [{"countryiso3code": "WXYZ", "country": {"id": "WX", "value": "Area W"}, "date": "2021",
-          "indicator": {"id": "NY.GDP.PCAP.CD", "value": "x"}, "value": None}]],
+          "indicator": {"id": "NY.GDP.PCAP.CD", "value": "x"}, "value": 7.25}]],
 }
 
 
@@ -42,9 +42,8 @@ def test_fetch_follows_the_page_count(spark):
     pages = fetch_pages(requests, transport=recorded_transport(), tasks=2)
     got = sorted((r.page, r.page_url.endswith(f"page={r.page}")) for r in pages.collect())
     assert got == [(1, True), (2, True)]
-    parsed = parse_indicator_responses(pages.withColumn("response_id", F.col("page")).withColumn("indicator_code", F.lit("NY.GDP.PCAP.CD"))
-                                       .withColumnRenamed("page_url", "__u"))
-    assert [(r.Country_Code, r.Indicator_Name, r.Value) for r in parsed.collect()] == [("ABCD", "GDP_Per_Capita", 10.5)]
+    parsed = parse_indicator_responses(pages.withColumn("response_id", F.col("page")).withColumn("indicator_code", F.lit("NY.GDP.PCAP.CD")))
+    assert sorted((r.Country_Code, r.Indicator_Name, r.Value) for r in parsed.collect()) == [("ABCD", "GDP_Per_Capita", 10.5), ("WXYZ", "GDP_Per_Capita", 7.25)]
 
 
 def test_fetch_fails_the_job_on_an_http_error(spark):

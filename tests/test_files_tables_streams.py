@@ -112,7 +112,7 @@ def test_drain_stages_archives_and_never_duplicates(spark, workdir):
     rows = reviews.drain_raw(spark, root, "run1")
     assert sorted(map(tuple, rows.collect()), key=repr) == sorted(
         [("raw/2026/01/01/places_1.json", "reviewer-a", 5)] * 2 + [("raw/2026/01/01/places_1.json", None, None)], key=repr)
-    assert os.path.isdir(f"{root}/staging/transformed_places_1_run1.csv")
+    assert os.path.isdir(f"{root}/staging/{reviews.staged_name('raw/2026/01/01/places_1.json', 'run1')}")
     assert os.path.exists(f"{root}/processed/2026/01/01/places_1.json")
     assert not os.path.exists(f"{root}/raw/2026/01/01/places_1.json")
     assert os.path.exists(f"{root}/raw/2026/01/02/places_2.json")
