@@ -67,13 +67,12 @@ def fit_model(texts: list[str], labels: np.ndarray, toxic_share: float = 0.5, mi
     n = np.bincount(labels, minlength=2).astype(float)
     if not n.all():
         return ToxicityModel(np.zeros(size, np.float32), float(np.log(share / (1 - share))))
-    held = [np.unique(ngram_slots(t)) for t in texts]
     counts = np.zeros((2, size))
-    for slots, label in zip(held, labels, strict=True):
-        counts[label, slots] += 1
+    for text, label in zip(texts, labels, strict=True):
+        counts[label, np.unique(ngram_slots(text))] += 1
     ratio = np.log((counts[1] + 1) / (n[1] + 2)) - np.log((counts[0] + 1) / (n[0] + 2))
     ratio[(counts.sum(axis=0) < min_docs) | (np.abs(ratio) < min_ratio)] = 0
-    held = [s[ratio[s] != 0] for s in held]
+    held = [np.unique(s[ratio[s] != 0]) for s in map(ngram_slots, texts)]  # hashed again rather than all held in memory
     lengths = np.array([len(s) for s in held])
     flat, row = np.concatenate(held), np.repeat(np.arange(len(held)), lengths)
     value = ratio[flat]
