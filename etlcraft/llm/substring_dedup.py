@@ -191,7 +191,9 @@ def _answer(part: pa.Table, width: int) -> pa.Table:
         at = stop
     ends = np.cumsum([len(s) for s in strings], dtype=np.int64)
     hashes = substring_hashes(np.frombuffer(b"".join(strings), np.uint8), np.append(0, ends[:-1]), ends).view(np.int64)
-    low, high = (np.array([f(x) for x in smallest]) for f in (np.min, np.max))
+    windows = np.array([len(x) for x in smallest])
+    flat, begin = np.concatenate(smallest), np.cumsum(windows) - windows
+    low, high = np.minimum.reduceat(flat, begin), np.maximum.reduceat(flat, begin)
     some = np.flatnonzero(low < owners)
     sent = [(smallest[k] if low[k] < high[k] else low[k:k + 1]).astype("<i8").tobytes() for k in some.tolist()]
     return pa.table({"block": pa.array(blocks[some]), "hash": pa.array(hashes[some]), "least": pa.array(sent, pa.binary())})
