@@ -73,22 +73,18 @@ def interpolate_linear(df: DataFrame, partition_by: Sequence[str], order_by: Seq
     out = df.withColumn("__pos", F.row_number().over(position))
     forward = Window.partitionBy(*parts).orderBy(F.col("__pos").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     backward = Window.partitionBy(*parts).orderBy(F.col("__pos").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    for m in measures:
-        v = quoted(m)
-        at = F.when(v.isNotNull(), F.col("__pos"))
-        out = out.withColumns({
-            "__pv": F.last(v, ignorenulls=True).over(forward),
-            "__pp": F.last(at, ignorenulls=True).over(forward),
-            "__nv": F.last(v, ignorenulls=True).over(backward),
-            "__np": F.last(at, ignorenulls=True).over(backward),
-        })
-        slope = (F.col("__nv") - F.col("__pv")) / (F.col("__np") - F.col("__pp"))
-        between = F.col("__pv") + slope * (F.col("__pos") - F.col("__pp"))
-        filled = F.coalesce(
-            v.cast("double"),
-            F.when(F.col("__pv").isNotNull() & F.col("__nv").isNotNull(), between),
-            F.col("__pv"),
-            F.col("__nv"),
-        )
-        out = out.withColumn(m, filled).drop("__pv", "__pp", "__nv", "__np")
-    return out.drop("__pos")
+    # The neighbours of all measures share one sort for each direction.
+    for side, frame in (("p", forward), ("n", backward)):
+        near = {}
+        for i, m in enumerate(measures):
+            at = F.when(quoted(m).isNotNull(), F.col("__pos"))
+            near[f"__{side}v{i}"] = F.last(quoted(m), ignorenulls=True).over(frame)
+            near[f"__{side}p{i}"] = F.last(at, ignorenulls=True).over(frame)
+        out = out.withColumns(near)
+    filled = {}
+    for i, m in enumerate(measures):
+        before, after = F.col(f"__pv{i}"), F.col(f"__nv{i}")
+        slope = (after - before) / (F.col(f"__np{i}") - F.col(f"__pp{i}"))
+        between = before + slope * (F.col("__pos") - F.col(f"__pp{i}"))
+        filled[m] = F.coalesce(quoted(m).cast("double"), F.when(before.isNotNull() & after.isNotNull(), between), before, after)
+    return out.select(*[filled[c].alias(c) if c in filled else quoted(c) for c in df.columns])

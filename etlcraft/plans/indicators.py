@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from etlcraft.functions.bands import DEFAULT_HDI_BANDS
-from etlcraft.functions.envelope import unwrap_api_envelope
+from etlcraft.functions.envelope import page_metadata, unwrap_api_envelope
 from etlcraft.functions.keys import normalize_key, trim_upper_key
 from etlcraft.functions.numeric import finite_or_null, lenient_double, lenient_whole
 from etlcraft.operators.derive import add_band, derive_formulas
@@ -31,6 +31,7 @@ from etlcraft.session import materialize as materialize_df
 from etlcraft.session import new_work_location
 from etlcraft.sinks import fs
 from etlcraft.sinks.files import publish, write_csv
+from etlcraft.sources.api import fetch_pages
 from etlcraft.sources.files import read_csv
 from etlcraft.sources.tables import read_table
 
@@ -286,6 +287,24 @@ def request_plan(codes: DataFrame, indicator_codes: Sequence[str], base_url: str
     return chunks.select(indicators, "chunk_no", "codes", "__codes").select("indicator_code", "chunk_no", "codes", url.alias("request_url"))
 
 
+class MissingPageError(ValueError):
+    """A request's recorded pages are fewer than its metadata announces."""
+
+
+def assert_every_page(responses: DataFrame) -> None:
+    """Raise when a request lacks one of the pages that its metadata counts.
+
+    Pages of a request share its address apart from the page number.  Bodies
+    without metadata, such as error objects, announce nothing.
+    """
+    request = F.regexp_replace("request_url", r"([?&])page=\d+", "$1").alias("request")
+    pages = responses.where(F.col("request_url").isNotNull()).select(request, page_metadata("body").alias("m"))
+    counted = pages.where(F.col("m.pages") > 0).groupBy("request").agg(F.count_distinct("m.page").alias("found"), F.max("m.pages").alias("announced"))
+    short = counted.where(F.col("found") < F.col("announced")).limit(5).collect()
+    if short:
+        raise MissingPageError("; ".join(f"{r['found']} of {r['announced']} pages of {r['request']}" for r in short))
+
+
 def parse_indicator_responses(responses: DataFrame, allowed_codes: DataFrame | None = None,
                               names: Mapping[str, str] = WDI_INDICATOR_NAMES) -> DataFrame:
     """Recorded API pages to the long raw economic table.
@@ -334,6 +353,28 @@ def parse_hdi_response(responses: DataFrame, order_column: str = "response_id",
     return numbered.select(F.col("line_no").cast("bigint").alias("line_no"), *HDI_RAW_SCHEMA.fieldNames()[1:])
 
 
+def fetch_responses(requests: DataFrame, location: str, transport=None) -> DataFrame:
+    """Fetch every page of ``requests`` (request_url) and store the bodies at ``location`` before anything parses them.
+
+    Returns the stored responses: response_id, request_url (the page's own),
+    indicator_code, fetched_at and body.
+    """
+    indicator = F.regexp_extract("request_url", "/indicator/([^/?]+)", 1).alias("indicator_code")
+    pages = fetch_pages(requests, transport=transport)
+    pages.select(F.xxhash64("request_url").alias("response_id"), "request_url", indicator, "fetched_at", "body").write.parquet(location)
+    return requests.sparkSession.read.parquet(location)
+
+
+def ingest_responses(responses: DataFrame, hdi_raw: DataFrame, location: str) -> DataFrame:
+    """Parse stored responses and publish the long raw economic table at ``location``; returns what it holds.
+
+    A request with a missing page fails the job.  Nothing is written when no
+    record parses.
+    """
+    assert_every_page(responses)
+    return publish_zone(parse_indicator_responses(responses, allowlist(hdi_raw)), location)
+
+
 WDI_LONG_COLUMNS = ["Country_Code", "Country_Name", "Year", "Indicator_Code", "Indicator_Name", "Value"]
 
 
@@ -357,9 +398,20 @@ def publish_zone(df: DataFrame, location: str, schema: T.StructType | None = Non
     return spark.read.parquet(location)
 
 
+def land_hdi(download: DataFrame, location: str) -> DataFrame:
+    """Publish the HDI download as CSV to the raw zone (unless empty) and read what the zone holds."""
+    spark = download.sparkSession
+    publish(download.select(*HDI_RAW_SCHEMA.fieldNames()), location, fmt="csv", skip_empty=True)
+    if not fs.exists(spark, location):
+        return spark.createDataFrame([], HDI_RAW_SCHEMA)
+    return read_csv(spark, location, schema=HDI_RAW_SCHEMA)
+
+
 def hdi_clean(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
-    """The typed, complete HDI panel (incomplete rows removed), published to the cleaned zone."""
-    return publish_zone(clean_hdi(_raw(spark, tables_dir)[0], "remove"), _zone(spark, lake, "cleaned/hdi"))
+    """The download as CSV in the raw zone, and from there the typed, complete panel in the cleaned zone."""
+    root = lake or new_work_location(spark, "lake")
+    hdi = land_hdi(_raw(spark, tables_dir)[0], f"{root}/raw/hdi")
+    return publish_zone(clean_hdi(hdi, "remove"), f"{root}/cleaned/hdi")
 
 
 def hdi_clean_interpolated(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -423,9 +475,9 @@ def wdi_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def indicators_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts into and out of every stage of the indicator chain."""
     hdi_raw, wdi_raw = _raw(spark, tables_dir)
-    hdi_p, wdi_p = hdi_panel(hdi_raw), wdi_panel(wdi_raw)
+    hdi_p, wdi_p = materialize_df(hdi_panel(hdi_raw), "hdi-panel"), materialize_df(wdi_panel(wdi_raw), "wdi-panel")
     hdi_c, wdi_c = fill_gaps(hdi_p), fill_gaps(wdi_p)
-    curated = curate(hdi_c, wdi_c)
+    curated = materialize_df(curate(hdi_c, wdi_c, materialize=False), "curated")
     return row_counts([
         ("hdi_raw", hdi_raw), ("hdi_pivoted", hdi_p), ("hdi_clean", hdi_c),
         ("wdi_raw", wdi_raw), ("wdi_pivoted", wdi_p), ("wdi_clean", wdi_c),
@@ -488,14 +540,9 @@ def wdi_request_plan(spark: SparkSession, tables_dir: str, base_url: str = "http
 
 
 def indicators_ingest_wdi(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
-    """Recorded indicator responses to the long raw economic table in the raw zone.
-
-    Nothing is written when no record parses.  Returns the stored table.
-    """
-    hdi_raw = read_table(spark, tables_dir, "hdi_raw")
-    long = parse_indicator_responses(read_table(spark, tables_dir, "wdi_responses"), allowlist(hdi_raw))
-    target = f"{lake or new_work_location(spark, 'lake')}/raw/wdi"
-    return publish_zone(long, target).select(*WDI_LONG_COLUMNS)
+    """Recorded indicator responses to the long raw economic table in the raw zone."""
+    responses, hdi_raw = read_table(spark, tables_dir, "wdi_responses"), read_table(spark, tables_dir, "hdi_raw")
+    return ingest_responses(responses, hdi_raw, _zone(spark, lake, "raw/wdi")).select(*WDI_LONG_COLUMNS)
 
 
 def cleaned_panel_csv_roundtrip(spark: SparkSession, tables_dir: str, zone: str | None = None) -> DataFrame:
@@ -522,10 +569,8 @@ def indicators_refresh(spark: SparkSession, tables_dir: str, lake: str | None =
     download = read_table(spark, tables_dir, "hdi_raw")
     responses = read_table(spark, tables_dir, "wdi_responses")
 
-    wdi = publish_zone(parse_indicator_responses(responses, allowlist(download)), zones["raw/wdi"])
-    publish(download.select(*HDI_RAW_SCHEMA.fieldNames()), zones["raw/hdi"], fmt="csv", skip_empty=True)
-    landed = fs.exists(spark, zones["raw/hdi"])
-    hdi = read_csv(spark, zones["raw/hdi"], schema=HDI_RAW_SCHEMA) if landed else spark.createDataFrame([], HDI_RAW_SCHEMA)
+    wdi = ingest_responses(responses, download, zones["raw/wdi"])
+    hdi = land_hdi(download, zones["raw/hdi"])
 
     hdi_c = publish_zone(clean_hdi(hdi), zones["cleaned/hdi"])
     wdi_c = publish_zone(clean_wdi(wdi, order=F.struct("response_id", "record_no")), zones["cleaned/wdi"])

@@ -54,14 +54,15 @@ class ConstraintError(ValueError):
     """The metrics table would break one of its declared constraints."""
 
 
-def read_day_file(spark: SparkSession, path: str, run_date: dt.date | str) -> DataFrame:
+def read_day_file(spark: SparkSession, path: str, run_date: dt.date | str, array_files: bool = True) -> DataFrame:
     """Records of one day's place file, shaped like the scraped-records table.
 
     A missing or malformed file gives no rows.  ``totalScore`` is the rating
     only when the scraped value was a JSON number; ``score_raw`` is the
-    scraped JSON token (null when the key was absent).
+    scraped JSON token (null when the key was absent).  The file is one JSON
+    array, or JSON Lines with ``array_files=False``.
     """
-    raw = read_json_lenient(spark, path, DAY_FILE_SCHEMA)
+    raw = read_json_lenient(spark, path, DAY_FILE_SCHEMA, array_files)
     v = F.col("totalScore")
     numeric = F.schema_of_variant(v).rlike(_NUMERIC_VARIANT)
     return raw.select(
@@ -100,6 +101,7 @@ class DailyMetricsTable:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self._written = False  # whether the current version is this object's own
 
     def exists(self) -> bool:
         return fs.exists(self.spark, self.location)
@@ -135,7 +137,10 @@ class DailyMetricsTable:
         return self.read()
 
     def _publish(self, df: DataFrame) -> None:
-        publish(df, self.location, validate=assert_constraints)
+        previous = publish(df, self.location, validate=assert_constraints).previous
+        if self._written and previous:  # keeps the version found at the start, not each one in between
+            fs.delete_own(self.spark, previous)
+        self._written = True
 
 
 def assert_constraints(table: DataFrame) -> None:

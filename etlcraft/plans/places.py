@@ -8,11 +8,12 @@ category string for each run date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from etlcraft.functions.text import contains_ignore_case, join_string_array
+from etlcraft.operators.joins import join_null_safe
 from etlcraft.operators.ordering import top_n
 from etlcraft.operators.projection import fill_missing_int
 from etlcraft.operators.windows import dense_rank_within
@@ -37,9 +38,13 @@ PLACES_COLUMNS = ["place_id", "name", "rating", "user_ratings_total", "latitude"
 RANKING_COLUMNS = ["name", "rating", "user_ratings_total", "types", "run_date", "rank_in_type"]
 
 
-def read_place_files(spark: SparkSession, path: str) -> DataFrame:
-    """Place records from raw JSON array files, with the declared record schema."""
-    return read_json_documents(spark, path, PLACE_RECORD_SCHEMA, array_files=True, with_file_path="source_path")
+def read_place_files(spark: SparkSession, path: str, array_files: bool = True) -> DataFrame:
+    """Place records from raw JSON files, with the declared record schema.
+
+    A file is one JSON array, or with ``array_files=False`` JSON Lines, which
+    Spark reads in splits.  ``run_date=...`` folders give the run date.
+    """
+    return read_json_documents(spark, path, PLACE_RECORD_SCHEMA, array_files=array_files, with_file_path="source_path")
 
 
 def flatten_places(records: DataFrame) -> DataFrame:
@@ -50,7 +55,7 @@ def flatten_places(records: DataFrame) -> DataFrame:
     when it or the field is absent); categories are joined with ", " in list
     order.  Text is kept exactly as scraped.
     """
-    run_date = F.col("run_date") if "run_date" in records.columns else F.lit(None).cast("date")
+    run_date = F.col("run_date").cast("date") if "run_date" in records.columns else F.lit(None).cast("date")
     return records.select(
         F.col("placeId").alias("place_id"),
         F.col("title").alias("name"),
@@ -174,21 +179,29 @@ def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "place_snapshots")
 
 
-def places_clean(spark: SparkSession, tables_dir: str, output: str | None = None, table_name: str = "places") -> DataFrame:
-    """Flatten every place record, write a BOM-marked CSV and replace the places table.
+def store_places(records: DataFrame, output: str | None = None, table_name: str = "places", csv: bool = True) -> DataFrame:
+    """Flatten place records, write them as a BOM-marked CSV and replace the places table.
 
     Returns the stored table as read back.
     """
+    spark = records.sparkSession
     out = output or new_work_location(spark, "places")
-    flat = flatten_places(_records(spark, tables_dir))
-    write_csv(flat, f"{out}/csv", bom=True)
+    flat = flatten_places(records)
+    if csv:
+        write_csv(flat, f"{out}/csv", bom=True)
     replace_table(flat, table_name, f"{out}/table")
     return spark.table(table_name)
 
 
+def places_clean(spark: SparkSession, tables_dir: str, output: str | None = None, table_name: str = "places") -> DataFrame:
+    """The places table and its CSV, from the stored place records."""
+    return store_places(_records(spark, tables_dir), output, table_name)
+
+
 def places_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Dense ranking of rated places within category string and run date."""
-    return rank_places(flatten_places(_records(spark, tables_dir)))
+    """Replace the places table, then rank its rated places within category string and run date."""
+    store_places(_records(spark, tables_dir), csv=False)
+    return rank_stored_places(spark)
 
 
 def rank_stored_places(spark: SparkSession, table_name: str = "places") -> DataFrame:
@@ -197,8 +210,17 @@ def rank_stored_places(spark: SparkSession, table_name: str = "places") -> DataF
 
 
 def places_ranking_preview(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """The first ten ranking rows in presentation order."""
-    return ranking_preview(places_ranking(spark, tables_dir), n)
+    """The first ten ranking rows in presentation order.
+
+    Every group has at least one row, so the first ``n`` groups hold the first
+    ``n`` rows, and only the groups needed to reach that many are ranked.
+    """
+    places = flatten_places(_records(spark, tables_dir)).where(F.col("rating").isNotNull())
+    order = [F.col("run_date").asc(), F.col("types").asc_nulls_first()]
+    groups = places.groupBy("run_date", "types").agg(F.count(F.lit(1)).alias("__rows")).orderBy(*order).limit(n)
+    before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    first = groups.withColumn("__before", F.coalesce(F.sum("__rows").over(before), F.lit(0))).where(F.col("__before") < n)
+    return ranking_preview(rank_places(join_null_safe(places, first, ["run_date", "types"], "left_semi")), n)
 
 
 def category_ranking_filtered(spark: SparkSession, tables_dir: str, needle: str = "cafe") -> DataFrame:

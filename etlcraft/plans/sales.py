@@ -22,6 +22,7 @@ from etlcraft.operators.quality import (
     count_failures,
     row_checks,
 )
+from etlcraft.session import materialize
 from etlcraft.sources.tables import read_table
 
 # Declared types of the seed files, for loading them from CSV.
@@ -181,13 +182,17 @@ def _models(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame,
     return orders, products, dim, fact
 
 
-def stg_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+def expose_orders(raw_orders: DataFrame) -> DataFrame:
     """Typed staging copy of the order seed, exposed as the view ``stg_orders``."""
-    df = stage_orders(read_table(spark, tables_dir, "raw_orders"))
+    df = stage_orders(raw_orders)
     df.createOrReplaceTempView("stg_orders")
     return df
 
 
+def stg_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return expose_orders(read_table(spark, tables_dir, "raw_orders"))
+
+
 def dim_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Customer dimension, exposed as the view ``dim_customers``."""
     df = customer_dimension(read_table(spark, tables_dir, "raw_customers"))
@@ -203,8 +208,10 @@ def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sales_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The data tests, over models that are built once and stored."""
     _, _, dim, fact = _models(spark, tables_dir)
-    return sales_tests(dim, fact)
+    keys = materialize(dim.select("customer_sk"), "dim-keys")
+    return sales_tests(keys, materialize(fact.select("order_id", "customer_sk", "total_amount"), "fact-sales"))
 
 
 def orders_without_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:

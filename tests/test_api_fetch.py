@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from etlcraft.plans.indicators import parse_hdi_response, parse_indicator_responses
+from etlcraft.plans.indicators import MissingPageError, fetch_responses, ingest_responses, parse_hdi_response, parse_indicator_responses
 from etlcraft.sources.api import fetch_pages, page_count, with_page
 
 # Recorded page bodies, made up for the test: two pages for one request.
@@ -46,6 +46,17 @@ def test_fetch_follows_the_page_count(spark):
     assert sorted((r.Country_Code, r.Indicator_Name, r.Value) for r in parsed.collect()) == [("ABCD", "GDP_Per_Capita", 10.5), ("WXYZ", "GDP_Per_Capita", 7.25)]
 
 
+def test_fetched_bodies_are_stored_then_parsed_and_a_missing_page_fails(spark, workdir):
+    requests = spark.createDataFrame([("https://h/v2/country/ABCD;WXYZ/indicator/NY.GDP.PCAP.CD?format=json&page=1",)], "request_url string")
+    areas = spark.createDataFrame([("ABCD",), ("wx yz",)], "countryIsoCode string")
+    stored = fetch_responses(requests, f"{workdir}/responses", recorded_transport())
+    long = ingest_responses(stored, areas, f"{workdir}/raw")
+    assert sorted((r.Country_Code, r.Value) for r in long.collect()) == [("ABCD", 10.5), ("WXYZ", 7.25)]
+    with pytest.raises(MissingPageError, match="1 of 2 pages"):
+        ingest_responses(stored.where("request_url like '%page=1'"), areas, f"{workdir}/raw")
+    assert spark.read.parquet(f"{workdir}/raw").count() == 2
+
+
 def test_fetch_fails_the_job_on_an_http_error(spark):
     requests = spark.createDataFrame([("https://h/fail?page=1",)], "request_url string")
     with pytest.raises(Exception):
