@@ -13,7 +13,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,6 +182,33 @@ def panel_duplicates(hdi: DataFrame, wdi: DataFrame) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def unmatched_keys(hdi: DataFrame, wdi: DataFrame) -> DataFrame:
+    """Country-years that only one cleaned panel has, and whether the other has the area in another year."""
+    keys = [join_keys_ready(df).select(F.lit(source).alias("source"), *JOIN_KEYS) for source, df in (("hdi", hdi), ("wdi", wdi))]
+    counted = keys[0].unionByName(keys[1]).groupBy(*JOIN_KEYS).agg(
+        F.count_if(F.col("source") == "hdi").alias("h"), F.count_if(F.col("source") == "wdi").alias("w"))
+    area = Window.partitionBy("Country_Code")  # at most one row per year
+    known = counted.select("*", (F.max("h").over(area) > 0).alias("in_hdi"), (F.max("w").over(area) > 0).alias("in_wdi"))
+    only_hdi = F.col("w") == 0
+    return known.where((F.col("h") == 0) | only_hdi).select(
+        F.when(only_hdi, "hdi").otherwise("wdi").alias("source"), *JOIN_KEYS, F.greatest("h", "w").alias("rows"),
+        F.when(only_hdi, F.col("in_wdi")).otherwise(F.col("in_hdi")).alias("area_known"))
+
+
+def release_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Cells (area, year, indicator) whose number differs between two long HDI tables."""
+    def cells(raw: DataFrame, name: str) -> DataFrame:
+        keyed = raw.select(normalize_key("countryIsoCode").alias("Country_Code"), lenient_whole("year").alias("Year"),
+                           F.col("indicatorCode").alias("Indicator_Code"), "line_no", "value")
+        return (keyed.dropna(subset=["Country_Code", "Year", "Indicator_Code", "value"]).groupBy(*cell)
+                .agg(F.min_by("value", "line_no").alias("value")).select(*cell, lenient_double("value").alias(name)))
+
+    cell = ["Country_Code", "Year", "Indicator_Code"]
+    both = cells(old, "Old_Value").join(cells(new, "New_Value"), cell, "full")
+    change = F.when(F.col("Old_Value").isNull(), "added").when(F.col("New_Value").isNull(), "removed").otherwise("revised")
+    return both.where(~F.col("Old_Value").eqNullSafe(F.col("New_Value"))).withColumn("Change", change)
+
+
 # --- profiles ---------------------------------------------------------------
 
 def area_code_spellings(hdi_raw: DataFrame, wdi_raw: DataFrame) -> DataFrame:
@@ -407,6 +434,41 @@ def land_hdi(download: DataFrame, location: str) -> DataFrame:
     return read_csv(spark, location, schema=HDI_RAW_SCHEMA)
 
 
+class ResponseShapeError(ValueError):
+    """A recorded HDI body is not a JSON array."""
+
+
+def ingest_hdi_responses(responses: DataFrame, location: str) -> DataFrame:
+    """Recorded HDI bodies to the long raw table, published as CSV at ``location``.
+
+    Of repeated recordings of an address the first counts.  A body that is not
+    a JSON array fails the job and leaves the previous table in place.
+    """
+    first = responses.groupBy("request_url").agg(F.min("response_id").alias("response_id")).select("response_id")
+    kept = responses.join(first, "response_id", "left_semi")
+    is_array = F.ltrim("body").startswith("[") & F.try_parse_json("body").isNotNull()
+    odd = kept.where(~F.coalesce(is_array, F.lit(False))).select("request_url").limit(1).collect()
+    if odd:
+        raise ResponseShapeError(f"the response of {odd[0][0]} is not a JSON array")
+    return land_hdi(parse_hdi_response(kept), location)
+
+
+def hdi_ingest(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
+    """The long raw HDI table from recorded responses, as the raw zone holds it."""
+    return ingest_hdi_responses(read_table(spark, tables_dir, "hdi_responses"), _zone(spark, lake, "raw/hdi"))
+
+
+def hdi_release_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the recorded responses change against the stored raw HDI table."""
+    return release_changes(_raw(spark, tables_dir)[0], hdi_ingest(spark, tables_dir))
+
+
+def panel_unmatched_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country-years that the curated panel loses because one cleaned panel lacks them."""
+    hdi_raw, wdi_raw = _raw(spark, tables_dir)
+    return unmatched_keys(clean_hdi(hdi_raw), clean_wdi(wdi_raw))
+
+
 def hdi_clean(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """The download as CSV in the raw zone, and from there the typed, complete panel in the cleaned zone."""
     root = lake or new_work_location(spark, "lake")
@@ -828,3 +890,12 @@ SELECT i.indicator_code, chunk_no, codes,
          AS request_url
 FROM chunks, (VALUES ('NY.GDP.PCAP.CD'), ('BX.KLT.DINV.CD.WD')) AS i(indicator_code)
 """
+
+PANEL_UNMATCHED_KEYS_SQL = f"""
+WITH h AS (SELECT upper(trim(Country_Code)) AS Country_Code, Year, count(*) AS n FROM ({HDI_CLEAN_SQL}) GROUP BY ALL),
+w AS (SELECT upper(trim(Country_Code)) AS Country_Code, Year, count(*) AS n FROM ({WDI_CLEAN_SQL}) GROUP BY ALL)
+SELECT 'hdi' AS source, Country_Code, Year, n AS rows, Country_Code IN (SELECT Country_Code FROM w) AS area_known
+FROM h ANTI JOIN w USING (Country_Code, Year)
+UNION ALL
+SELECT 'wdi', Country_Code, Year, n, Country_Code IN (SELECT Country_Code FROM h) FROM w ANTI JOIN h USING (Country_Code, Year)
+"""

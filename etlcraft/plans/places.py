@@ -47,26 +47,27 @@ def read_place_files(spark: SparkSession, path: str, array_files: bool = True) -
     return read_json_documents(spark, path, PLACE_RECORD_SCHEMA, array_files=array_files, with_file_path="source_path")
 
 
-def flatten_places(records: DataFrame) -> DataFrame:
+def flatten_places(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One flat row per place record.
 
     The rating is the scraped score when it was a JSON number; a missing
     review count becomes 0; coordinates come from the location struct (null
     when it or the field is absent); categories are joined with ", " in list
-    order.  Text is kept exactly as scraped.
+    order.  Text is kept exactly as scraped.  A field that the export lacks
+    altogether gives no column; ``keep`` names source columns to pass on.
     """
     run_date = F.col("run_date").cast("date") if "run_date" in records.columns else F.lit(None).cast("date")
-    return records.select(
-        F.col("placeId").alias("place_id"),
-        F.col("title").alias("name"),
-        F.col("totalScore").cast("double").alias("rating"),
-        fill_missing_int("reviewsCount").alias("user_ratings_total"),
-        F.col("location.lat").alias("latitude"),
-        F.col("location.lng").alias("longitude"),
-        F.col("address"),
-        join_string_array("categories").alias("types"),
-        run_date.alias("run_date"),
-    )
+    flat = {
+        "placeId": [F.col("placeId").alias("place_id")],
+        "title": [F.col("title").alias("name")],
+        "totalScore": [F.col("totalScore").cast("double").alias("rating")],
+        "reviewsCount": [fill_missing_int("reviewsCount").alias("user_ratings_total")],
+        "location": [F.col("location.lat").alias("latitude"), F.col("location.lng").alias("longitude")],
+        "address": [F.col("address")],
+        "categories": [join_string_array("categories").alias("types")],
+    }
+    present = [c for source, columns in flat.items() if source in records.columns for c in columns]
+    return records.select(*present, run_date.alias("run_date"), *[c for c in keep if c in records.columns])
 
 
 def rank_places(places: DataFrame, max_rank: int | None = None) -> DataFrame:
@@ -150,6 +151,31 @@ def daily_rating_spread(records: DataFrame) -> DataFrame:
     )
 
 
+def current_places(records: DataFrame) -> DataFrame:
+    """One flat row per place: its record with the latest run date, then the latest fetch.
+
+    Records that still tie are told apart by their own values, so the result
+    does not depend on row order.  The newest record is an aggregate, combined
+    within each task before the shuffle, however often a place was scraped.
+    """
+    newest = ["run_date", "fetched_at", "rating", "user_ratings_total", "name", "address", "types", "latitude", "longitude"]
+    latest = flatten_places(records, keep=("fetched_at",)).groupBy("place_id").agg(F.max(F.struct(*newest)).alias("r"))
+    return latest.select("place_id", *[F.col(f"r.{c}").alias(c) for c in PLACES_COLUMNS[1:]])
+
+
+def rating_history(records: DataFrame) -> DataFrame:
+    """Periods in which a place's rating stayed the same; ``valid_to`` is null for the last one.
+
+    A date's rating is that of its latest fetch.  Rows are first reduced to one
+    per place and date, so a place's window is bounded by the number of dates.
+    """
+    daily = (records.where(F.col("totalScore").isNotNull()).groupBy(F.col("placeId").alias("place_id"), "run_date")
+             .agg(F.max(F.struct("fetched_at", "totalScore"))["totalScore"].alias("rating")))
+    by_date = Window.partitionBy("place_id").orderBy("run_date")
+    starts = daily.withColumn("__before", F.lag("rating").over(by_date)).where(~F.col("rating").eqNullSafe(F.col("__before")))
+    return starts.select("place_id", F.col("run_date").alias("valid_from"), F.lead("run_date").over(by_date).alias("valid_to"), "rating")
+
+
 def has_rating_value(raw: str = "score_raw"):
     """The scraped rating key held a value: present and not JSON null."""
     return F.col(raw).isNotNull() & (F.col(raw) != F.lit("null"))
@@ -232,6 +258,14 @@ def category_ranking_filtered(spark: SparkSession, tables_dir: str, needle: str
     return rank_places(filter_category(flatten_places(_records(spark, tables_dir)), needle))
 
 
+def places_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return current_places(_records(spark, tables_dir))
+
+
+def place_rating_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return rating_history(_records(spark, tables_dir))
+
+
 def category_rating_summary_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return category_rating_summary(_records(spark, tables_dir))
 
@@ -258,6 +292,25 @@ SELECT placeId AS place_id, title AS name, totalScore AS rating,
 FROM place_snapshots
 """
 
+PLACES_CURRENT_SQL = """
+SELECT placeId AS place_id, title AS name, totalScore AS rating, coalesce(reviewsCount, 0) AS user_ratings_total,
+       location.lat AS latitude, location.lng AS longitude, address, array_to_string(categories, ', ') AS types, run_date
+FROM place_snapshots
+QUALIFY row_number() OVER (PARTITION BY placeId ORDER BY run_date DESC, fetched_at DESC, totalScore DESC NULLS LAST,
+  coalesce(reviewsCount, 0) DESC, title DESC NULLS LAST, address DESC NULLS LAST,
+  array_to_string(categories, ', ') DESC NULLS LAST, location.lat DESC NULLS LAST, location.lng DESC NULLS LAST) = 1
+"""
+
+PLACE_RATING_HISTORY_SQL = """
+WITH daily AS (
+  SELECT placeId, run_date, totalScore FROM place_snapshots WHERE totalScore IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY placeId, run_date ORDER BY fetched_at DESC, totalScore DESC) = 1),
+compared AS (SELECT *, lag(totalScore) OVER (PARTITION BY placeId ORDER BY run_date) AS before FROM daily)
+SELECT placeId AS place_id, run_date AS valid_from,
+       lead(run_date) OVER (PARTITION BY placeId ORDER BY run_date) AS valid_to, totalScore AS rating
+FROM compared WHERE totalScore IS DISTINCT FROM before
+"""
+
 PLACES_RANKING_SQL = """
 WITH places AS (
   SELECT title AS name, totalScore AS rating, coalesce(reviewsCount, 0) AS user_ratings_total,

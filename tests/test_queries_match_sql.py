@@ -11,6 +11,8 @@ from tests.conftest import TABLES
 
 CASES = [
     (places.places_clean, places.PLACES_CLEAN_SQL),
+    (places.places_current, places.PLACES_CURRENT_SQL),
+    (places.place_rating_history, places.PLACE_RATING_HISTORY_SQL),
     (places.places_ranking, places.PLACES_RANKING_SQL),
     (places.places_ranking_preview, places.PLACES_RANKING_PREVIEW_SQL),
     (places.category_ranking_filtered, places.CATEGORY_RANKING_FILTERED_SQL),
@@ -30,6 +32,7 @@ CASES = [
     (sales.orphan_sales_customers_job, sales.ORPHAN_SALES_CUSTOMERS_SQL),
     (sales.nonpositive_sales_rows_job, sales.NONPOSITIVE_SALES_ROWS_SQL),
     (sales.incomplete_sales_rows_job, sales.INCOMPLETE_SALES_ROWS_SQL),
+    (indicators.panel_unmatched_keys, indicators.PANEL_UNMATCHED_KEYS_SQL),
     (indicators.hdi_clean, indicators.HDI_CLEAN_SQL),
     (indicators.hdi_clean_interpolated, indicators.HDI_CLEAN_INTERPOLATED_SQL),
     (indicators.wdi_clean, indicators.WDI_CLEAN_SQL),
