@@ -3,13 +3,16 @@
 Each n-gram that a text holds counts once and is scaled by the naive Bayes
 log-count ratio of the two classes; logistic regression fits the weights on
 top.  The model is a table of one weight for each hashed n-gram, fitted on a
-bounded sample of labelled documents; every document is scored in full.
+bounded sample of labelled documents; every document is scored in full, a long
+one as the mean over its pieces, since a very long text holds most hashed
+n-grams by chance.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,7 @@ from etlcraft.sources.tables import read_table
 
 ORDERS = (4, 5, 6, 7, 8)  # a code of 8 bytes fits in 64 bits
 SLOT_BITS = 20
+PIECE_CHARS = 4000  # longer texts are scored in equal pieces of this length at most
 #: Labelled documents of each class that the fit uses at most; they are gathered on the driver.
 SAMPLE_PER_CLASS = 2500
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -49,9 +53,14 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str) -> float:
-        slots = ngram_slots(text)
-        telling = np.unique(slots[self.weights[slots] != 0])
-        return float(1 / (1 + np.exp(-np.clip(self.bias + self.weights[telling].sum(dtype=np.float64), -500, 500))))
+        n = max(1, -(-len(text) // PIECE_CHARS))
+        ends = [len(text) * k // n for k in range(n + 1)]
+        margin = self.bias + sum(self._evidence(text[a:b]) for a, b in pairwise(ends)) / n
+        return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
+
+    def _evidence(self, piece: str) -> float:
+        slots = ngram_slots(piece)
+        return self.weights[np.unique(slots[self.weights[slots] != 0])].sum(dtype=np.float64)
 
 
 def fit_model(texts: list[str], labels: np.ndarray, toxic_share: float = 0.5, min_docs: int = 8, min_ratio: float = 2.5, steps: int = 200) -> ToxicityModel:

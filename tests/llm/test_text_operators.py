@@ -170,6 +170,19 @@ def test_toxicity_separates_held_out_texts(spark):
     assert {r["score"] for r in untrained.collect()} == {0.5}
 
 
+def test_long_texts_that_are_toxic_throughout():
+    """Very long texts hold most hashed n-grams by chance, also those that speak for clean texts."""
+    rng = random.Random(4)
+    def words(n):
+        return ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(n)]
+    common, friendly = words(200), words(60)
+    texts = [" ".join(rng.choices(common, k=30) + (["zlockwit"] if k % 2 else rng.choices(friendly, k=12))) for k in range(400)]  # a made-up insult
+    model = toxicity.fit_model(texts, np.arange(400) % 2)
+    for n in (100, 3_000, 60_000):
+        clean, toxic = (" ".join(w for k in range(n // 20) for w in [*words(19), *rng.choices(some, k=3)]) for some in (friendly, ["zlockwit"]))
+        assert model.score(clean) < 0.5 < model.score(toxic)
+
+
 def test_page_text_and_boilerplate(spark):
     article = ("<html><head><title>t</title></head><body><header>top</header><nav>menu</nav><div class='cookie-notice'>c<div>d</div></div>"
                "<article><h1>Big &amp; small</h1><p>one<br>two \n <b>three</b><p>four<script>if (a<b) '</p>'</script><div class=comments>me too</div></article>"
