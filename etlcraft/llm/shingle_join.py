@@ -3,9 +3,12 @@
 Two texts are linked if the Jaccard similarity of their sets of five-word
 shingles is at least a threshold.  Texts with the same shingles are handled as
 one.  Each run of the join samples a token (one of a text's minimum hashes) and
-splits the texts by it; buckets that are still large are split again by the
-next sampled token, small ones are compared in full.  Runs are repeated until
-a pair at the threshold is found with the wanted probability.  Pairs that look
+splits the texts by it; small buckets are compared in full.  In a large bucket
+every text is compared with one of them, the centre.  Texts very near it are done,
+as whatever resembles them is then linked to the centre too; the others are split
+again, by several tokens at once, so that a pair parted by one token can meet
+under another.  There are as many runs as a pair at the threshold needs to be
+found with the wanted probability at any depth.  Pairs that look
 similar by their minimum hashes form families, and within a family every pair is
 checked on whole shingle sets, in tiles of bounded size.
 """
@@ -18,8 +21,9 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from etlcraft.llm.components import connected_components
 from etlcraft.llm.shingles import mixed, shingle_hashes
@@ -31,6 +35,7 @@ MIN_JACCARD = 0.8
 RECALL = 0.99999
 TOKENS = 48  # minimum hashes of a text
 BUCKET_ROWS = 100  # larger buckets are split again
+NEAR_CENTRE = 8  # texts that differ from the centre in so many tokens at most are not split again
 MAX_DEPTH = 6  # texts that share so many sampled tokens are one family without a comparison
 TILE_ROWS = 512
 _SEEDS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -57,44 +62,74 @@ def signatures(texts: list[str]) -> Iterator[tuple[int, bytes]]:
         at = stop
 
 
-def _token(run: int, depth: int) -> int:
-    """Which of a text's tokens a run samples at a depth; no token comes twice in a run."""
-    return int(np.random.default_rng(run).permutation(TOKENS)[depth])
+def search_plan(min_jaccard: float, recall: float) -> tuple[int, int, int]:
+    """Tokens that a similar pair shares at least, runs, and tokens by which a large bucket is split at once.
+
+    Half of the pairs that ``recall`` lets go may share fewer tokens, the
+    other half may be parted in all runs, even if every bucket is split down to
+    the last depth.
+    """
+    lost = (1 - recall) / 2
+    chance = np.array([math.comb(TOKENS, m) * min_jaccard ** m * (1 - min_jaccard) ** (TOKENS - m) for m in range(TOKENS + 1)])
+    least = max(1, int(np.searchsorted(np.cumsum(chance), lost, side="right")))
+    same = np.arange(least, TOKENS + 1) / TOKENS
+    branches = math.ceil(1.6 / min_jaccard)  # more than one of them keeps a pair together on average
+    found = np.ones(len(same))  # by splitting a bucket that holds both, down to the last depth
+    for _ in range(MAX_DEPTH - 1):
+        found = 1 - (1 - same * found) ** branches
+    runs = 1
+    while (chance[least:] * (1 - same * found) ** runs).sum() > lost:
+        runs += 1
+    return least, runs, branches
+
+
+def _part(bucket: str, token: Column, *branch: str) -> Column:
+    """The path of the part of ``bucket`` whose texts share the value of their token number ``token``."""
+    return F.xxhash64(bucket, *branch, F.substring("signature", (4 * token + 1).cast("int"), F.lit(4)))
 
 
-def _sampled(path, depth: int, runs: int):
-    """The path of a bucket after splitting by the token that its run samples at ``depth``."""
-    picks = F.array(*[F.lit(4 * _token(r, depth) + 1) for r in range(runs)])
-    return F.xxhash64(path, "run", F.substring("signature", F.element_at(picks, F.col("run") + 1), F.lit(4)))
+@F.pandas_udf(IntegerType())
+def _differing(signature: pd.Series, other: pd.Series) -> pd.Series:
+    """In how many tokens two signatures differ."""
+    a, b = (np.frombuffer(b"".join(x), "<u4").reshape(-1, TOKENS) for x in (signature, other))
+    return pd.Series((a != b).sum(axis=1), dtype="int32")
 
 
 def candidate_links(classes: DataFrame, min_jaccard: float = MIN_JACCARD, recall: float = RECALL) -> DataFrame:
     """Links (a, b) that join the keys of ``classes`` (key, signature) into families of possibly similar texts."""
-    # a pair at the threshold shares two sampled tokens with probability min_jaccard ** 2
-    runs = min(24, math.ceil(math.log(1 - recall) / math.log(1 - min_jaccard ** 2)))
+    least, runs, branches = search_plan(min_jaccard, recall)
     found: list[DataFrame] = []
     members = classes.select("key", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"), "signature")
-    members = members.select("key", "run", _sampled(F.lit(0), 0, runs).alias("path"))
+    members = members.select("key", _part("run", F.col("run") % TOKENS).alias("path"))
     for depth in range(1, MAX_DEPTH + 1):
-        sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min("key").alias("least")).filter("size > 1")
+        sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min_by("key", F.xxhash64("key", "path")).alias("centre")).filter("size > 1")
         shared = materialize(members.join(sizes, "path"), "buckets")
-        found.append(_compare_buckets(shared.filter(F.col("size") <= BUCKET_ROWS), classes, min_jaccard))
+        found.append(_compare_buckets(shared.filter(F.col("size") <= BUCKET_ROWS), classes, least))
         large = shared.filter(F.col("size") > BUCKET_ROWS)
         if depth == MAX_DEPTH:
-            found.append(large.select(F.col("key").alias("a"), F.col("least").alias("b")))
+            found.append(large.select(F.col("key").alias("a"), F.col("centre").alias("b")))
         elif large.isEmpty():
             break
-        members = large.join(classes, "key").select("key", "run", _sampled(F.col("path"), depth, runs).alias("path"))
+        else:
+            centres = large.select("path", "centre").distinct()
+            centres = centres.join(classes.select(F.col("key").alias("centre"), F.col("signature").alias("other")), "centre").select("path", "other")
+            measured = large.join(classes, "key").join(centres, "path").select("key", "path", "centre", _differing("signature", "other").alias("differing"))
+            measured = materialize(measured, "centre-distances")
+            # two texts that differ in d tokens differ from a third in numbers at most d apart
+            near = measured.filter(F.col("differing") <= TOKENS - least + NEAR_CENTRE)
+            found.append(near.select(F.col("key").alias("a"), F.col("centre").alias("b")))
+            rest = measured.filter(F.col("differing") > NEAR_CENTRE).join(classes, "key")
+            rest = rest.select("key", "path", "signature", F.explode(F.sequence(F.lit(0), F.lit(branches - 1))).alias("branch"))
+            token = F.pmod(F.xxhash64("path") % TOKENS + F.col("branch") * max(1, TOKENS // branches), F.lit(TOKENS))
+            members = rest.select("key", _part("path", token, "branch").alias("path"))
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
     return out
 
 
-def _compare_buckets(members: DataFrame, classes: DataFrame, min_jaccard: float) -> DataFrame:
-    """Compare all texts of each bucket by their minimum hashes; several whole buckets make a group."""
-    # four standard deviations below the threshold, so that chance hardly hides a pair
-    least = (min_jaccard - 4.2 * (min_jaccard * (1 - min_jaccard) / TOKENS) ** 0.5) * TOKENS
+def _compare_buckets(members: DataFrame, classes: DataFrame, least: int) -> DataFrame:
+    """Link the texts of each bucket that share ``least`` tokens; several whole buckets make a group."""
     groups = 1 + members.count() // 20_000
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:

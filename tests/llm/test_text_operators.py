@@ -136,6 +136,15 @@ def test_large_groups_of_near_copies_keep_all_links(spark):
     assert {(r.class_id, r.n_links) for r in got} == {(0, 699)}
 
 
+def test_longer_texts_are_linked_to_a_large_group_of_near_copies(spark):
+    """Similarities of 0.80 to 0.85 to each of 1,000 texts, which differ from one another."""
+    text = " ".join(f"word{k}" for k in range(200))
+    rows = [(k, f"{text} {k}") for k in range(1000)]
+    rows += [(1000 + k, " ".join([text, *(f"own{k}x{j}" for j in range(35 + k % 13))])) for k in range(300)]
+    got = shingle_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).filter("doc_id >= 1000").collect()
+    assert len(got) == 300 and {r.class_id for r in got} == {0} and min(r.n_links for r in got) >= 1000
+
+
 def test_mixing_repeats_sources_to_their_weights(spark):
     docs = frame(spark, [(k, "abc", "big" if k % 10 else "small") for k in range(20_000)] + [(-1, None, None)])
     got = mixing.mix_sources(docs, weights={"big": 1.0, "small": 1.0}).groupBy("source").count().collect()
