@@ -205,6 +205,14 @@ def test_page_text_and_boilerplate(spark):
     assert [got[10 + k][0] for k in range(4)] == [f"story number {k}" for k in range(4)]
 
 
+def test_names_that_only_mention_a_menu_or_sidebar_keep_the_article():
+    inside = "<h1>Big</h1><section id='related-work'><h2 id=social-history>Past</h2><p>one</p></section><div class='x ad'>buy</div>"
+    for start, end in (("<div class='content has-sidebar'>", "</div>"), ("<form id=login>", "</form>"), ("<div class=sidebar><script>'<main>'</script>", "</div>")):
+        assert html_text.page_blocks(f"<body>{start}<p>top</p><article>{inside}</article>more{end}<p>end</p>") == (["Big", "Past", "one"], True)
+    assert html_text.page_blocks("<aside><article>teaser</article></aside><main>text</main>") == (["text"], True)
+    assert html_text.page_blocks("<div class=has-sidebar><p>text</p><div id=site-footer>end</div></div>") == (["text"], False)
+
+
 def test_url_rules_and_names(spark):
     urls = {"https://News.ORG/x": ("org/", "allow"), "http://a.example.org/es/1": ("example.org/es/", "block"), "http://example.org/en/12?q": ("example.org/en/1", "block"),
             "http://x.com/fr/": ("com/fr/", "allow"), "http://x.com/de/1": ("com/de/", "block"), "http://cheappillsonline.net/en/1": (None, "block"),
