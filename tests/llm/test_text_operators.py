@@ -205,6 +205,13 @@ def test_page_text_and_boilerplate(spark):
     assert [got[10 + k][0] for k in range(4)] == [f"story number {k}" for k in range(4)]
 
 
+def test_short_blocks_go_only_with_a_whole_run(spark):
+    menu = "".join(f"<li>{w}</li>" for w in "home news sport money travel food health jobs".split())
+    pages = [(k, f"http://c.com/{k}", f"<body><ul>{menu}</ul><p>story {k}</p><h2>Early life</h2><p>born {k}</p>") for k in range(4)]
+    got = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in got} == {k: f"story {k}\nEarly life\nborn {k}" for k in range(4)}
+
+
 def test_names_that_only_mention_a_menu_or_sidebar_keep_the_article():
     inside = "<h1>Big</h1><section id='related-work'><h2 id=social-history>Past</h2><p>one</p></section><div class='x ad'>buy</div>"
     for start, end in (("<div class='content has-sidebar'>", "</div>"), ("<form id=login>", "</form>"), ("<div class=sidebar><script>'<main>'</script>", "</div>")):
