@@ -5,6 +5,7 @@ from etlcraft.functions.numeric import (
     finite_or_null,
     lenient_double,
     lenient_whole,
+    mean_half_even,
     round_half_even,
     safe_divide,
 )
@@ -21,6 +22,7 @@ __all__ = [
     "finite_or_null",
     "lenient_double",
     "lenient_whole",
+    "mean_half_even",
     "round_half_even",
     "safe_divide",
     "join_string_array",

@@ -47,3 +47,21 @@ def safe_divide(numerator: Column, denominator: Column) -> Column:
 def round_half_even(c: Column | str, scale: int = 2) -> Column:
     """Round half to even at ``scale`` decimals, on the value's decimal text."""
     return F.bround(_col(c), scale)
+
+
+def mean_half_even(c: Column | str, scale: int = 2) -> Column:
+    """Aggregate: the mean of non-null numbers as decimals, rounded half to even at ``scale`` decimals.
+
+    The numbers are added and divided exactly, up to 15 decimals each, so the
+    order of the rows never decides a tie.  A group with a number that has no
+    such form (NaN, infinity, or a billion and more) gets its mean in floating point.
+    """
+    value = _col(c).cast("double")
+    plain = F.abs(value) < 1e9  # false for NaN, which is greater than any number
+    count = F.count(value).cast("decimal(19,0)")
+    total = F.sum(F.when(plain, value).cast("decimal(24,15)")) * F.lit(10 ** scale).cast(f"decimal({scale + 1},0)")
+    rest = F.pmod(total, count)
+    below = F.floor((total - rest) / count + F.lit(0.5)).cast("long")  # a whole number but for the division's last digits
+    up = (2 * rest > count) | ((2 * rest == count) & (F.pmod(below, F.lit(2)) == 1))
+    exact = (below + up.cast("long")) / F.lit(10.0 ** scale)
+    return F.when(F.count(value) == 0, None).when(F.count_if(~plain) > 0, round_half_even(F.avg(value), scale)).otherwise(exact)

@@ -29,8 +29,8 @@ from etlcraft.operators.reshape import pivot_first
 from etlcraft.operators.windows import dense_rank_within, interpolate_linear
 from etlcraft.session import materialize as materialize_df
 from etlcraft.session import new_work_location
-from etlcraft.sinks import fs
-from etlcraft.sinks.files import publish, write_csv
+from etlcraft.sinks.files import write_csv
+from etlcraft.sinks.versions import VersionedDataset
 from etlcraft.sources.api import fetch_pages
 from etlcraft.sources.files import read_csv
 from etlcraft.sources.tables import read_table
@@ -417,21 +417,17 @@ def _zone(spark: SparkSession, lake: str | None, name: str) -> str:
 
 def publish_zone(df: DataFrame, location: str, schema: T.StructType | None = None) -> DataFrame:
     """Replace a zone's dataset with ``df`` (unless empty) and return what the zone holds."""
-    spark = df.sparkSession
-    if not publish(df, location, skip_empty=True).written:
+    zone = VersionedDataset(df.sparkSession, location)
+    if not zone.replace(df, skip_empty=True):
         log.warning("nothing to publish to %s; the zone is left as it was", location)
-    if not fs.exists(spark, location):
-        return spark.createDataFrame([], schema or df.schema)
-    return spark.read.parquet(location)
+    return zone.read(schema or df.schema)
 
 
 def land_hdi(download: DataFrame, location: str) -> DataFrame:
     """Publish the HDI download as CSV to the raw zone (unless empty) and read what the zone holds."""
-    spark = download.sparkSession
-    publish(download.select(*HDI_RAW_SCHEMA.fieldNames()), location, fmt="csv", skip_empty=True)
-    if not fs.exists(spark, location):
-        return spark.createDataFrame([], HDI_RAW_SCHEMA)
-    return read_csv(spark, location, schema=HDI_RAW_SCHEMA)
+    zone = VersionedDataset(download.sparkSession, location, "csv")
+    zone.replace(download.select(*HDI_RAW_SCHEMA.fieldNames()), skip_empty=True)
+    return zone.read(HDI_RAW_SCHEMA)
 
 
 class ResponseShapeError(ValueError):
@@ -610,11 +606,9 @@ def indicators_ingest_wdi(spark: SparkSession, tables_dir: str, lake: str | None
 def cleaned_panel_csv_roundtrip(spark: SparkSession, tables_dir: str, zone: str | None = None) -> DataFrame:
     """Publish the cleaned HDI panel as header CSV to a zone and read it back typed."""
     panel = clean_hdi(_raw(spark, tables_dir)[0], "remove")
-    target = f"{zone or new_work_location(spark, 'lake')}/cleaned/hdi_csv"
-    publish(panel, target, fmt="csv", skip_empty=True)
-    if not fs.exists(spark, target):
-        return spark.createDataFrame([], HDI_CLEAN_SCHEMA)
-    return read_csv(spark, target, schema=HDI_CLEAN_SCHEMA)
+    target = VersionedDataset(spark, f"{zone or new_work_location(spark, 'lake')}/cleaned/hdi_csv", "csv")
+    target.replace(panel, skip_empty=True)
+    return target.read(HDI_CLEAN_SCHEMA)
 
 
 def indicators_refresh(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
@@ -622,9 +616,9 @@ def indicators_refresh(spark: SparkSession, tables_dir: str, lake: str | None =
 
     Raw: parsed economic responses (Parquet) and the HDI download (CSV).
     Cleaned: both panels, read back from the raw zone.  Curated: the joined,
-    derived and banded panel.  Each stage replaces its own output by writing
-    beside it and swapping, so a failing stage leaves the previous data
-    readable; empty results are not written; repeated join keys fail the run.
+    derived and banded panel.  Each stage replaces its own output in one step,
+    so a failing stage leaves the previous data readable; empty results are
+    not written; repeated join keys fail the run.
     """
     root = lake or new_work_location(spark, "lake")
     zones = {k: f"{root}/{k}" for k in ("raw/wdi", "raw/hdi", "cleaned/wdi", "cleaned/hdi", "curated")}
@@ -643,15 +637,14 @@ def reband_in_place(spark: SparkSession, location: str, rules, value_column: str
                     target: str = "HDI_Level") -> DataFrame:
     """Re-band a stored panel with new rules and replace the very dataset it reads.
 
-    The new version is written beside the old one and swapped in, so the
-    old contents stay readable if the write fails.  Returns the dataset read
-    back from ``location``.
+    The new version becomes the stored one in one step, once it is complete.
+    Returns the dataset read back.
     """
-    current = spark.read.parquet(location)
-    columns = current.columns
-    rebanded = add_band(current, value_column, target, rules).select(*[quoted(c) for c in columns])
-    publish(rebanded, location)
-    return spark.read.parquet(location)
+    stored = VersionedDataset(spark, location)
+    version = stored.latest()
+    current = stored.read(version=version)
+    stored.replace(add_band(current, value_column, target, rules).select(*[quoted(c) for c in current.columns]), derived_from=version)
+    return stored.read()
 
 
 # --- expected results as SQL (DuckDB) -------------------------------------------------

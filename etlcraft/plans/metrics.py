@@ -3,8 +3,7 @@
 The metrics table holds one row per date.  A run computes that date's
 numbers from the scraped records and upserts them by date: an existing date
 keeps its id and creation time, a new date gets the next id.  The table is
-replaced by writing its new version beside it and swapping it in, so a
-failed run leaves the previous table readable.
+replaced in one step, so readers always find a complete version.
 """
 
 from __future__ import annotations
@@ -15,15 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from etlcraft.functions.numeric import round_half_even
+from etlcraft.functions.numeric import mean_half_even
 from etlcraft.operators.ordering import top_n
 from etlcraft.operators.projection import lookup_by_key
 from etlcraft.operators.quality import check_suite, check_unique, count_failures, row_checks
 from etlcraft.operators.upsert import assert_unique_batch, upsert_by_key
 from etlcraft.plans.places import has_rating_value
 from etlcraft.session import materialize, new_work_location
-from etlcraft.sinks import fs
-from etlcraft.sinks.files import publish, recover_interrupted_swap
+from etlcraft.sinks.versions import VersionedDataset
 from etlcraft.sources.files import read_json_lenient
 from etlcraft.sources.tables import read_table
 
@@ -80,7 +78,7 @@ def metrics_by_date(records: DataFrame) -> DataFrame:
     Dates without any numeric rating are left out: nothing is stored for them.
     """
     return (records.groupBy(F.col("run_date").alias("metric_date")).agg(
-        round_half_even(F.avg("totalScore"), 2).alias("average_rating"),
+        mean_half_even("totalScore").alias("average_rating"),
         F.count(F.lit(1)).alias("total_places"),
         F.count_if(has_rating_value()).alias("places_with_rating"),
         F.count("totalScore").alias("__numeric"),
@@ -96,29 +94,21 @@ def constraint_checks(table: DataFrame) -> DataFrame:
 
 
 class DailyMetricsTable:
-    """The daily metrics table stored at a location (Parquet), replaced by swap."""
+    """The daily metrics table stored at a location, replaced in one step."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
-        self._written = False  # whether the current version is this object's own
-
-    def exists(self) -> bool:
-        return fs.exists(self.spark, self.location)
+        self.stored = VersionedDataset(spark, location)
 
     def create_if_absent(self, initial: DataFrame | None = None) -> None:
-        """Create the table when it does not exist, empty or from an existing history.
-
-        A version that an interrupted replacement moved aside is restored first.
-        """
-        recover_interrupted_swap(self.spark, self.location)
-        if self.exists():
+        """Create the table when it does not exist, empty or from an existing history."""
+        if self.stored.exists():
             return
         start = initial if initial is not None else self.spark.createDataFrame([], METRICS_SCHEMA)
-        self._publish(start.select(*[F.col(f.name).cast(f.dataType) for f in METRICS_SCHEMA.fields]))
+        self.stored.replace(start.select(*[F.col(f.name).cast(f.dataType) for f in METRICS_SCHEMA.fields]), validate=assert_constraints)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.location)
+        return self.stored.read()
 
     def lookup(self, metric_date: dt.date | str) -> DataFrame:
         """The stored row for one date (none if absent)."""
@@ -132,16 +122,11 @@ class DailyMetricsTable:
         """
         if not batch_is_unique:
             assert_unique_batch(batch, "metric_date")
-        updated = upsert_by_key(self.read(), batch, "metric_date", MEASURES, clock)
-        self._publish(updated)
+        version = self.stored.latest()
+        current = self.stored.read(version=version)
+        self.stored.replace(upsert_by_key(current, batch, "metric_date", MEASURES, clock), derived_from=version, validate=assert_constraints)
         return self.read()
 
-    def _publish(self, df: DataFrame) -> None:
-        previous = publish(df, self.location, validate=assert_constraints).previous
-        if self._written and previous:  # keeps the version found at the start, not each one in between
-            fs.delete_own(self.spark, previous)
-        self._written = True
-
 
 def assert_constraints(table: DataFrame) -> None:
     """Raise when the table breaks a declared constraint."""
@@ -230,7 +215,11 @@ def metric_table_checks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _DAY_SQL = """
 day AS (
-  SELECT run_date AS metric_date, round_even(avg(totalScore), 2) AS average_rating, count(*) AS total_places,
+  SELECT run_date AS metric_date, -- ratings as whole millionths: the sum is exact, and so is the choice at a tie
+         CAST(sum(CAST(round(totalScore * 1000000) AS HUGEINT)) // (10000 * count(totalScore))
+              + CASE WHEN 2 * (sum(CAST(round(totalScore * 1000000) AS HUGEINT)) % (10000 * count(totalScore)))
+                          + (sum(CAST(round(totalScore * 1000000) AS HUGEINT)) // (10000 * count(totalScore))) % 2
+                          > 10000 * count(totalScore) THEN 1 ELSE 0 END AS DOUBLE) / 100 AS average_rating, count(*) AS total_places,
          count(*) FILTER (WHERE score_raw IS NOT NULL AND score_raw <> 'null') AS places_with_rating
   FROM place_snapshots {where} GROUP BY run_date HAVING count(totalScore) > 0)"""
 

@@ -18,7 +18,8 @@ from etlcraft.operators.ordering import top_n
 from etlcraft.operators.projection import fill_missing_int
 from etlcraft.operators.windows import dense_rank_within
 from etlcraft.session import new_work_location
-from etlcraft.sinks.files import replace_table, write_csv
+from etlcraft.sinks.files import write_csv
+from etlcraft.sinks.versions import replace_table
 from etlcraft.sources.files import read_json_documents
 from etlcraft.sources.tables import read_table
 

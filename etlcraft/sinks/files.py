@@ -1,14 +1,9 @@
-"""CSV, table and zone writers."""
+"""CSV writers."""
 
 from __future__ import annotations
 
-import uuid
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 
-from etlcraft.sinks import fs
-
 BOM = "﻿"
 
 # Options that make Spark's CSV match the spreadsheet dialect: quotes are
@@ -44,93 +39,3 @@ def write_csv(df: DataFrame, uri: str, mode: str = "overwrite", bom: bool = Fals
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(uri)
-
-
-def skip_if_empty(df: DataFrame) -> bool:
-    """True when there is nothing to write, so the caller leaves its target untouched."""
-    return df.isEmpty()
-
-
-@dataclass(frozen=True)
-class Published:
-    """Outcome of :func:`publish`: whether new contents went in, and where the old ones are kept."""
-
-    written: bool
-    previous: str | None = None
-
-
-def publish(df: DataFrame, location: str, fmt: str = "parquet", options: dict | None = None,
-            partition_by: list[str] | None = None, bom: bool = False, validate=None,
-            skip_empty: bool = False) -> Published:
-    """Replace the dataset at ``location`` without risking its loss.
-
-    The new contents are written completely to a sibling folder first; only
-    then is the current folder moved aside and the new one moved in.  If the
-    write fails, the old contents are still in place and readable, and a
-    job may safely read ``location`` while producing its replacement.
-    ``validate``, if given, is called with the written new contents (read
-    back from the sibling folder, so the plan is not computed twice) and may
-    raise to stop the swap.  With ``skip_empty`` an empty result leaves the
-    target untouched; emptiness is read from the written files, so the plan
-    is not run a second time just to test it.  The result says whether new
-    contents went in and which folder keeps the previous ones (for
-    rollback).  The swap assumes a single writer.
-    """
-    spark = df.sparkSession
-    base = location.rstrip("/")
-    token = uuid.uuid4().hex[:12]
-    incoming = f"{base}.incoming-{token}"
-    out = with_bom_header(df) if bom else df
-    writer = out.write.mode("errorifexists").format(fmt)
-    if fmt == "csv":
-        writer = writer.options(**CSV_WRITE_OPTIONS)
-    if options:
-        writer = writer.options(**options)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(incoming)
-    if skip_empty and spark.read.format(fmt).options(**(CSV_WRITE_OPTIONS if fmt == "csv" else {})).load(incoming).isEmpty():
-        fs.delete_own(spark, incoming)
-        return Published(written=False)
-    if validate is not None:
-        try:
-            validate(spark.read.format(fmt).options(**(CSV_WRITE_OPTIONS if fmt == "csv" else {})).load(incoming))
-        except Exception:
-            fs.delete_own(spark, incoming)
-            raise
-    recover_interrupted_swap(spark, base)
-    previous = None
-    if fs.exists(spark, base):
-        previous = f"{base}.previous-{token}"
-        fs.rename(spark, base, previous)
-    try:
-        fs.rename(spark, incoming, base)
-    except Exception:
-        if previous:
-            fs.rename(spark, previous, base)
-        raise
-    return Published(written=True, previous=previous)
-
-
-def recover_interrupted_swap(spark: SparkSession, location: str) -> None:
-    """Put the last version back if a swap stopped after moving it aside.
-
-    The dataset is then missing while its newest ``.previous-*`` folder is complete.
-    """
-    base = location.rstrip("/")
-    if not fs.exists(spark, base):
-        kept = fs.glob(spark, f"{base}.previous-*")
-        if kept:
-            fs.rename(spark, max(kept, key=lambda e: (e.modified, e.name)).path, base)
-
-
-def replace_table(df: DataFrame, name: str, location: str) -> None:
-    """Replace a named table's schema and rows; its files live at ``location``.
-
-    The rows are written completely before the old ones make way, so a failed
-    write leaves the table as it was.
-    """
-    spark = df.sparkSession
-    publish(df, location)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=location, source="parquet")

@@ -6,8 +6,10 @@ all reached the same way; nothing here assumes a local disk.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -31,11 +33,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def make_dirs(spark: SparkSession, path: str) -> None:
-    fs, p = _fs(spark, path)
-    fs.mkdirs(p)
-
-
 def rename(spark: SparkSession, src: str, dst: str) -> None:
     """Move ``src`` to ``dst``, creating the target's parent; fail if it does not move."""
     fs, s = _fs(spark, src)
@@ -77,14 +74,36 @@ def qualify(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(p).toString()
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or manifest line) in one call."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The contents of a small text file."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def put_text_if_absent(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file that appears complete or not at all; False if the path is taken."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    fs, target = _fs(spark, path)
+    own = target.suffix(f".{uuid.uuid4().hex[:12]}.tmp")
+    out = fs.create(own, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.makeQualified(target).toUri(), conf)
+    try:
+        # unlike FileSystem.rename, this never replaces a file
+        context.rename(fs.makeQualified(own), fs.makeQualified(target), spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 0))
+        return True
+    except Py4JJavaError as error:
+        fs.delete(own, False)
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            return False
+        raise
 
 
 def run_concurrently(calls, threads: int = 16) -> list:

@@ -5,7 +5,7 @@ with a timeout, reads the page count from the first page's metadata and
 fetches the remaining pages.  An HTTP error raises, so the task - and, once
 Spark's retries are used up, the job - fails rather than silently dropping
 data.  The output is one row per page with the raw body; persist it (for
-example with :func:`etlcraft.sinks.files.publish`) before parsing, because
+example with :class:`etlcraft.sinks.versions.VersionedDataset`) before parsing, because
 Spark may recompute a partition and fetch again.
 """
 

@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from etlcraft.functions.numeric import round_half_even
+from etlcraft.functions.numeric import mean_half_even
 from etlcraft.plans.metrics import DailyMetricsTable
 from etlcraft.plans.places import has_rating_value
 
 
 def running_day_totals(records: DataFrame) -> DataFrame:
-    """Per run date: mean rating, row count, rows with a rating value and numeric ratings."""
+    """Per run date: rounded mean rating, row count, rows with a rating value and numeric ratings."""
     return records.groupBy(F.col("run_date").alias("metric_date")).agg(
-        F.avg("totalScore").alias("__mean"),
+        mean_half_even("totalScore").alias("average_rating"),
         F.count(F.lit(1)).alias("total_places"),
         F.count_if(has_rating_value()).alias("places_with_rating"),
         F.count("totalScore").alias("__numeric"),
@@ -36,7 +36,7 @@ def running_day_totals(records: DataFrame) -> DataFrame:
 def upsert_totals(table: DailyMetricsTable, totals: DataFrame, clock: dt.datetime | str) -> None:
     """Upsert the touched dates that have a numeric rating."""
     batch = (totals.where(F.col("__numeric") > 0)
-             .select("metric_date", round_half_even("__mean", 2).alias("average_rating"), "total_places", "places_with_rating"))
+             .select("metric_date", "average_rating", "total_places", "places_with_rating"))
     batch.persist()
     try:
         if not batch.isEmpty():

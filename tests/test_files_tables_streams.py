@@ -10,7 +10,7 @@ from etlcraft.plans import reviews
 from etlcraft.plans.metrics import DailyMetricsTable, metrics_by_date, read_day_file
 from etlcraft.plans.places import flatten_places, rating_coverage_by_date, read_place_files
 from etlcraft.sinks import fs
-from etlcraft.sinks.files import BOM, publish, write_csv
+from etlcraft.sinks.files import BOM, write_csv
 from etlcraft.sources.files import read_csv
 from etlcraft.streaming.metrics import run_metrics_stream
 from etlcraft.streaming.reviews import run_review_stream, staged_reviews
@@ -33,18 +33,6 @@ def test_csv_round_trip_keeps_text_and_nulls(spark, workdir):
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
 
 
-def test_publish_replaces_its_own_input_and_survives_a_failed_write(spark, workdir):
-    target = f"{workdir}/table"
-    publish(spark.range(3).withColumn("v", F.lit("old")), target)
-    current = spark.read.parquet(target)
-    publish(current.withColumn("v", F.lit("new")), target)
-    assert {r.v for r in spark.read.parquet(target).collect()} == {"new"}
-    failing = spark.read.parquet(target).withColumn("v", F.when(F.col("id") >= 0, F.raise_error("write fails")).cast("string"))
-    with pytest.raises(Exception):
-        publish(failing, target)
-    assert sorted(r.id for r in spark.read.parquet(target).collect()) == [0, 1, 2]
-
-
 def test_day_file_reading_is_lenient(spark, workdir):
     _write(f"{workdir}/day/ok.json", json.dumps([
         {"placeId": "p1", "totalScore": 0}, {"placeId": "p2", "totalScore": 4}, {"placeId": "p3", "totalScore": "4.5"},
@@ -239,13 +227,6 @@ def test_daily_job_from_a_day_file(spark, workdir):
     assert DailyMetricsTable(spark, table).read().count() == 1
 
 
-def test_publish_skips_an_empty_result(spark, workdir):
-    target = f"{workdir}/zone"
-    assert publish(spark.range(2), target).written
-    assert not publish(spark.range(0), target, skip_empty=True).written
-    assert spark.read.parquet(target).count() == 2
-
-
 def test_reruns_change_nothing(spark, data_dir, workdir):
     from etlcraft.plans import indicators, metrics
     tables = f"{data_dir}/sf0.001"

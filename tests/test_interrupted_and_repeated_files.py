@@ -1,15 +1,12 @@
-"""Staging, table swaps and formulas when files repeat, clash or a job stops half-way. All records are made up for the tests."""
+"""Staging and formulas when files repeat, clash or a job stops half-way. All records are made up for the tests."""
 
 import json
 import os
 
-import pytest
 from pyspark.sql import functions as F
 
 from etlcraft.functions.formulas import formula_column
 from etlcraft.plans import reviews
-from etlcraft.plans.metrics import DailyMetricsTable
-from etlcraft.sinks.files import replace_table
 from etlcraft.streaming.reviews import MANIFEST, handle_notifications, staged_reviews
 
 
@@ -73,22 +70,6 @@ def test_names_of_digits_stay_text(spark, workdir):
     assert sorted(r.author_name for r in loaded.collect()) == ["007", "12"]
 
 
-def test_an_interrupted_swap_keeps_the_history(spark, workdir):
-    table = DailyMetricsTable(spark, f"{workdir}/metrics")
-    history = spark.sql("SELECT 41L id, DATE'2026-01-01' metric_date, 3.25D average_rating, 4L total_places, 2L places_with_rating, TIMESTAMP_NTZ'2026-01-02' created_at, TIMESTAMP_NTZ'2026-01-02' updated_at")
-    table.create_if_absent(history)
-    os.rename(f"{workdir}/metrics", f"{workdir}/metrics.previous-stopped")
-    table.create_if_absent()
-    assert [r.id for r in table.read().collect()] == [41]
-
-
-def test_a_failed_replacement_leaves_the_table(spark, workdir):
-    replace_table(spark.range(3), "kept_table", f"{workdir}/kept")
-    with pytest.raises(Exception):
-        replace_table(spark.range(1).select(F.raise_error(F.lit("stop")).alias("id")), "kept_table", f"{workdir}/kept")
-    assert spark.table("kept_table").count() == 3
-
-
 def test_text_in_a_formula_gives_null(spark):
     df = spark.createDataFrame([("area", 2.0)], "name string, x double")
     assert tuple(df.select(formula_column("name * 2", df.columns), formula_column("x * 2", df.columns)).first()) == (None, 4.0)

@@ -6,6 +6,7 @@ import pytest
 
 from etlcraft.plans.indicators import ResponseShapeError, ingest_hdi_responses, release_changes
 from etlcraft.plans.places import rating_history
+from etlcraft.sinks.versions import VersionedDataset
 
 
 def test_hdi_bodies_are_numbered_and_compared(spark, workdir):
@@ -24,7 +25,7 @@ def test_hdi_bodies_are_numbered_and_compared(spark, workdir):
 
     with pytest.raises(ResponseShapeError):
         ingest_hdi_responses(responses.unionAll(spark.createDataFrame([(10, "d", '{"error": 1}')], responses.schema)), f"{workdir}/raw")
-    assert spark.read.option("header", True).csv(f"{workdir}/raw").count() == 3
+    assert VersionedDataset(spark, f"{workdir}/raw", "csv").read().count() == 3
 
 
 def test_rating_periods(spark):
