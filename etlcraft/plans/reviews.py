@@ -9,11 +9,7 @@ job's own outputs do not feed back into it.
 
 from __future__ import annotations
 
-import hashlib
-import uuid
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +17,7 @@ from etlcraft.functions.paths import archive_path, is_raw_json_object, object_ba
 from etlcraft.operators.reshape import explode_struct_list
 from etlcraft.plans.places import PLACE_RECORD_SCHEMA
 from etlcraft.sinks import fs
-from etlcraft.sinks.files import write_csv
+from etlcraft.sinks.staged_files import FILE_COLUMNS, finish_moves, staged_files, write_per_source
 from etlcraft.sources.files import read_csv, source_file_path
 from etlcraft.sources.tables import read_table
 
@@ -75,114 +71,66 @@ def reviews_per_file(records: DataFrame) -> DataFrame:
 
 # --- staging raw files ------------------------------------------------------
 
-def read_raw_place_files(spark: SparkSession, root: str, paths: list[str] | None = None, array_files: bool = True) -> DataFrame:
-    """Place records of raw JSON files, with their object name as ``source_file``.
+def read_raw_place_files(spark: SparkSession, root: str, array_files: bool = True) -> DataFrame:
+    """Place records of every ``.json`` object below ``raw/``, with the object's name, size and time of change.
 
-    Reads every ``.json`` object below ``raw/`` unless explicit paths are
-    given.  A file holding one JSON array is one task (it cannot be split);
-    with ``array_files=False`` the files are JSON Lines and split freely.
+    A file holding one JSON array is one task (it cannot be split); with
+    ``array_files=False`` the files are JSON Lines and split freely.
     """
     base = fs.qualify(spark, root).rstrip("/") + "/"
     reader = spark.read.schema(PLACE_RECORD_SCHEMA).option("mode", "PERMISSIVE")
     if array_files:
         reader = reader.option("multiLine", "true")
-    if paths is None:
-        if not fs.exists(spark, f"{root}/raw"):
-            return spark.createDataFrame([], PLACE_RECORD_SCHEMA).withColumn("source_file", F.lit(None).cast("string"))
-        df = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").json(f"{root}/raw")
-    else:
-        df = reader.json(paths)
     name = F.substring(source_file_path(), len(base) + 1, 1 << 30)
-    return df.withColumn("source_file", name).where(is_raw_json_object("source_file"))
-
-
-def source_digest(source_file: str) -> str:
-    """A short hash of the full object name, which tells equal base names apart."""
-    return hashlib.md5(source_file.encode("utf-8")).hexdigest()[:16]
-
-
-def staged_name(source_file: str, run_id: str) -> str:
-    """``transformed_<base>_<hash of the object name>_<run>.csv``: the staged output of a source file for one run."""
-    base = source_file.rsplit("/", 1)[-1]
-    base = base[:-5] if base.endswith(".json") else base
-    return f"transformed_{base}_{source_digest(source_file)}_{run_id}.csv"
+    facts = {"source_file": name, "file_size": F.col("_metadata.file_size"), "file_modified": F.unix_millis("_metadata.file_modification_time")}
+    if not fs.exists(spark, f"{root}/raw"):
+        return spark.createDataFrame([], PLACE_RECORD_SCHEMA).withColumns({"source_file": F.lit(None).cast("string"), "file_size": F.lit(None).cast("long"), "file_modified": F.lit(None).cast("long")})
+    df = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.json").json(f"{root}/raw")
+    return df.withColumns(facts).where(is_raw_json_object("source_file"))
 
 
-def archive_name(source_file: str) -> str:
-    """``processed/`` plus the object name without its leading ``raw/``."""
-    return "processed/" + (source_file[4:] if source_file.startswith("raw/") else source_file)
+def staged_name(source_file: str, run_id: str) -> Column:
+    """``transformed_<base>_<hash of the object name>_<run>.csv``: the staged output of a source file for one run.
 
-
-def set_aside(spark: SparkSession, root: str, output: str) -> None:
-    """Move a staged output that newer rows replace out of the staged files' pattern."""
-    fs.rename(spark, output, f"{root}/staging/_replaced/{output.rsplit('/', 1)[-1]}-{uuid.uuid4().hex[:8]}")
+    The hash of the full name tells equal base names apart.
+    """
+    name = F.substring_index(staged_prefix(source_file), "/", -1)
+    return F.concat(name, F.lit("_"), F.substring(F.md5(F.col(source_file).cast("binary")), 1, 16), F.lit(f"_{run_id}.csv"))
 
 
-def stage_review_rows(spark: SparkSession, root: str, rows: DataFrame, run_id: str) -> list[tuple[str, str]]:
-    """Write one staged CSV per source file for this run and return (source_file, staged name) pairs.
+def stage_reviews(reviews: DataFrame, root: str, run_id: str) -> None:
+    """Write one staged CSV per source file for this run, put them in place and archive the sources.
 
-    Rows are written in one distributed job, partitioned by source file,
-    into a folder private to this attempt; each file's folder is then moved
-    to its staged name.  A retry of the same run replaces an output that
-    already exists: the older one is moved aside to ``staging/_replaced/``.
+    ``reviews`` has source_file, file_size, file_modified, has_row, author_name
+    and rating.  A retry replaces the outputs of the same run; the older ones
+    go to ``staging/_replaced/``.
     """
-    attempt = f"{root}/staging/_attempt-{run_id}-{uuid.uuid4().hex[:8]}"
-    write_csv(rows.select("author_name", "rating", "source_file"), attempt, bom=True, partition_by=["source_file"])
-    moves = []
-    for entry in fs.list_dir(spark, attempt):
-        if entry.is_dir and "=" in entry.name:
-            source_file = unquote(entry.name.split("=", 1)[1])
-            moves.append((source_file, staged_name(source_file, run_id), entry.path))
-
-    def commit(move):
-        _, name, path = move
-        target = f"{root}/staging/{name}"
-        if fs.exists(spark, target):
-            set_aside(spark, root, target)
-        fs.rename(spark, path, target)
-
-    fs.run_concurrently([lambda m=m: commit(m) for m in moves])
-    fs.delete_own(spark, attempt)
-    return [(source_file, name) for source_file, name, _ in moves]
-
-
-def archive_sources(spark: SparkSession, root: str, source_files: list[str]) -> None:
-    """Move each staged source from ``raw/`` to ``processed/``; call only after its output is committed.
-
-    A source already archived (a retry) is skipped; an earlier archived copy
-    of a re-uploaded file is moved aside rather than overwritten.
-    """
-    def move(source_file: str) -> None:
-        src = f"{root}/{source_file}"
-        if fs.exists(spark, src):
-            dst = f"{root}/{archive_name(source_file)}"
-            if fs.exists(spark, dst):
-                fs.rename(spark, dst, f"{dst}.replaced-{uuid.uuid4().hex[:8]}")
-            fs.rename(spark, src, dst)
-
-    fs.run_concurrently([lambda s=s: move(s) for s in source_files])
+    named = reviews.withColumns({"staged_name": staged_name("source_file", run_id), "archive_name": archive_path("source_file")})
+    write_per_source(named.select(*FILE_COLUMNS, "author_name", "rating"), root, run_id)
+    finish_moves(reviews.sparkSession, root, run_id)
 
 
-def read_staged(spark: SparkSession, root: str, staged: list[tuple[str, str]]) -> DataFrame:
-    """Staged review rows with the source file they came from."""
-    if not staged:
+def read_staged(spark: SparkSession, root: str, run_id: str) -> DataFrame:
+    """All review rows that a run has staged, with the source file they came from."""
+    pattern = f"{root}/staging/transformed_*_{run_id}.csv"
+    if not fs.glob(spark, pattern):
         return spark.createDataFrame([], "source_file string, author_name string, rating bigint")
-    names = spark.createDataFrame(staged, "source_file string, staged_name string")
-    rows = read_csv(spark, [f"{root}/staging/{n}" for _, n in staged], schema=STAGED_SCHEMA)
-    rows = rows.withColumn("staged_name", F.regexp_extract(source_file_path(), r"/([^/]+)/[^/]+$", 1))
-    return rows.join(names, "staged_name", "inner").select(*REVIEW_COLUMNS)
+    rows = read_csv(spark, pattern, schema=STAGED_SCHEMA).withColumn("staged_name", F.substring_index(source_file_path(), "/", -1))
+    return rows.join(staged_files(spark, root, run_id), "staged_name").select(*REVIEW_COLUMNS)
 
 
 def drain_raw(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     """Stage and archive every raw place file still under ``raw/`` (a batch drain).
 
-    Files without reviews get no output and stay in place.  Returns the
-    staged rows of this run, read back from the staged CSVs.
+    Files without reviews get no output and stay in place.  Returns all rows
+    that the run has staged, read back from its CSVs: a run that stopped
+    half-way is taken up where it stopped, and its retry returns every file.
     """
-    rows = flatten_reviews(read_raw_place_files(spark, root))
-    staged = stage_review_rows(spark, root, rows, run_id)
-    archive_sources(spark, root, [s for s, _ in staged])
-    return read_staged(spark, root, staged)
+    finish_moves(spark, root, run_id)
+    records = read_raw_place_files(spark, root).withColumn("has_row", F.lit(True))
+    stage_reviews(explode_struct_list(records, "reviews", keep=["source_file", "file_size", "file_modified", "has_row"],
+                                      fields={"name": "author_name", "stars": "rating"}), root, run_id)
+    return read_staged(spark, root, run_id)
 
 
 def load_staged_reviews(spark: SparkSession, pattern: str, table_location: str, table_name: str = "staged_reviews") -> DataFrame:

@@ -1,35 +1,25 @@
 """Stage reviews as storage notifications for raw place files arrive.
 
 Notifications are read as a stream of JSON lines.  Each micro-batch keeps
-only raw JSON objects (``raw/…json``), reads those files, writes one staged
-CSV per file keyed on the batch id, replaces any earlier staged output of a
-re-uploaded file, and moves the sources to ``processed/`` once the batch's
-outputs are in place.  The streaming checkpoint records which notifications
-were handled, so a restart neither loses nor repeats a file; a replayed
-batch stages again what was not archived and replaces its own outputs.
+only raw JSON objects (``raw/…json``), whose files tasks open by the names in
+the rows.  It writes one staged CSV per file and then, from the stored list of
+what was written, replaces the earlier output of a re-uploaded file and moves
+the sources to ``processed/``.  The streaming checkpoint records which
+notifications were handled, so a restart neither loses nor repeats a file; a
+replayed batch first finishes the moves that were left and then stages what
+was not archived.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from etlcraft.plans.reviews import (
-    REVIEW_COLUMNS,
-    STAGED_SCHEMA,
-    archive_sources,
-    flatten_reviews,
-    raw_file_events,
-    read_raw_place_files,
-    set_aside,
-    source_digest,
-    stage_review_rows,
-)
-from etlcraft.sinks import fs
-from etlcraft.sources.files import read_csv, source_file_path
+from etlcraft.plans.places import PLACE_RECORD_SCHEMA
+from etlcraft.plans.reviews import raw_file_events, read_staged, stage_reviews
+from etlcraft.sinks.staged_files import finish_moves
+from etlcraft.sources.objects import read_objects
 
 NOTIFICATION_SCHEMA = T.StructType([
     T.StructField("event_id", T.LongType()),
@@ -40,8 +30,8 @@ NOTIFICATION_SCHEMA = T.StructType([
     T.StructField("event_time", T.TimestampNTZType()),
 ])
 
-MANIFEST = "staging/_manifest"
-MANIFEST_SCHEMA = "source_file string, staged_name string"
+#: All batches share a run: a file's newer output has the name of the older one and replaces it.
+RUN = "stream"
 
 
 def notifications(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -52,42 +42,28 @@ def notifications(spark: SparkSession, folder: str, max_files_per_trigger: int |
     return reader.json(folder)
 
 
-def _retire_earlier_outputs(spark: SparkSession, root: str, source_file: str, keep: str | None) -> None:
-    """Set aside what earlier batches staged for exactly this source."""
-    for entry in fs.glob(spark, f"{root}/staging/transformed_*_{source_digest(source_file)}_b*.csv"):
-        if entry.name != keep:
-            set_aside(spark, root, entry.path)
-
-
-def handle_notifications(spark: SparkSession, root: str, events: DataFrame, batch_id: int) -> list[tuple[str, str]]:
+def handle_notifications(spark: SparkSession, root: str, events: DataFrame) -> None:
     """Stage and archive the raw files named by one batch of notifications.
 
     A re-upload replaces what was staged for its name, even if it holds no
-    reviews.  Each attempt at a batch adds a manifest of its own, which
-    readers see only once it is complete; sources are archived after that.
+    reviews.  Files that are gone, because an earlier batch archived them, are
+    passed over.
     """
-    names = [r["name"] for r in raw_file_events(events).select("name").distinct().collect()]
-    found = fs.run_concurrently([lambda n=n: fs.exists(spark, f"{root}/{n}") for n in names])
-    present = [n for n, ok in zip(names, found) if ok]
-    if not present:
-        return []
-    rows = flatten_reviews(read_raw_place_files(spark, root, [f"{root}/{n}" for n in present]))
-    staged = stage_review_rows(spark, root, rows, f"b{batch_id}")
-    if staged:
-        manifest = f"{root}/{MANIFEST}/batch={batch_id}/attempt={uuid.uuid4().hex[:8]}"
-        spark.createDataFrame(staged, MANIFEST_SCHEMA).write.parquet(manifest)
-    outputs = dict(staged)
-    for source_file in present:
-        _retire_earlier_outputs(spark, root, source_file, outputs.get(source_file))
-    archive_sources(spark, root, list(outputs))
-    return staged
+    finish_moves(spark, root, RUN)
+    files = read_objects(raw_file_events(events), root)
+    records = F.from_json("body", T.ArrayType(PLACE_RECORD_SCHEMA))
+    none = F.array().cast(PLACE_RECORD_SCHEMA["reviews"].dataType)
+    reviews = F.flatten(F.transform(records, lambda r: F.coalesce(r["reviews"], none)))
+    rows = files.select("source_file", "file_size", "file_modified", F.posexplode_outer(reviews).alias("at", "review"))
+    stage_reviews(rows.select("source_file", "file_size", "file_modified", F.col("at").isNotNull().alias("has_row"),
+                              F.col("review.name").alias("author_name"), F.col("review.stars").alias("rating")), root, RUN)
 
 
 def run_review_stream(spark: SparkSession, root: str, notifications_folder: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> None:
     """Process every notification available now, then stop; rerun to pick up new ones."""
     query = (notifications(spark, notifications_folder, max_files_per_trigger).writeStream
-             .foreachBatch(lambda df, batch_id: handle_notifications(spark, root, df, batch_id))
+             .foreachBatch(lambda df, batch_id: handle_notifications(spark, root, df))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -96,9 +72,4 @@ def run_review_stream(spark: SparkSession, root: str, notifications_folder: str,
 
 def staged_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Current staged review rows with their source file (replaced outputs excluded)."""
-    if not fs.exists(spark, f"{root}/{MANIFEST}") or not fs.glob(spark, f"{root}/staging/transformed_*.csv"):
-        return spark.createDataFrame([], "source_file string, author_name string, rating bigint")
-    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root}/{MANIFEST}").select("source_file", "staged_name").distinct()
-    rows = read_csv(spark, f"{root}/staging/transformed_*.csv", schema=STAGED_SCHEMA)
-    rows = rows.withColumn("staged_name", F.regexp_extract(source_file_path(), r"/([^/]+)/[^/]+$", 1))
-    return rows.join(manifest, "staged_name", "inner").select(*REVIEW_COLUMNS)
+    return read_staged(spark, root, RUN)
