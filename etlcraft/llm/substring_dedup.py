@@ -170,32 +170,53 @@ def _is_in(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
+def _string_hashes(strings: pa.BinaryArray) -> np.ndarray:
+    """A hash of each string, for a few of them at a time."""
+    ends = np.frombuffer(strings.buffers()[1], np.int32)[strings.offset:strings.offset + len(strings) + 1].astype(np.int64)
+    raw = np.frombuffer(strings.buffers()[2], np.uint8)
+    out = []
+    for at in range(0, len(strings), STEP_BYTES // WIDTH):
+        some = ends[at:at + STEP_BYTES // WIDTH + 1]
+        out.append(substring_hashes(raw[some[0]:some[-1]], some[:-1] - some[0], some[1:] - some[0]))
+    return np.concatenate(out).view(np.int64)
+
+
 def _answer(part: pa.Table, width: int) -> pa.Table:
     """The smallest document of each window, for the blocks whose own documents with the string all come later.
 
-    One number stands for a string whose windows all have the same.
+    One number stands for a string whose windows all have the same.  Where a
+    name has one distinct string, that is the smallest document with the string.
     """
-    part = part.sort_by("name")
-    names, blocks = part["name"].to_numpy(), part["block"].to_numpy()
-    strings, owners = part["string"].to_pylist(), part["owner"].to_numpy()
-    smallest: list[np.ndarray] = []
+    part = part.sort_by("name").combine_chunks()
+    names, blocks, owners = (part[c].to_numpy() for c in ("name", "block", "owner"))
+    strings = part["string"].chunk(0)
+    hashes = _string_hashes(strings)
+    heads = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+    sizes = np.diff(np.append(heads, len(names)))
+    low = np.repeat(np.minimum.reduceat(owners, heads), sizes)
+    high = low.copy()
+    mixed_names = np.minimum.reduceat(hashes, heads) != np.maximum.reduceat(hashes, heads)
+    hard = np.flatnonzero(np.repeat(mixed_names, sizes))
+    several: dict[int, bytes] = {}
     at = 0
-    while at < len(names):
-        stop = at + PART_STRINGS
-        stop = int(np.searchsorted(names, names[min(stop, len(names)) - 1], side="right"))  # a name stays whole
+    while at < len(hard):
+        last = names[hard[min(at + PART_STRINGS, len(hard)) - 1]]
+        stop = int(np.searchsorted(names[hard], last, side="right"))  # a name stays whole
+        rows = hard[at:stop]
         one: dict[bytes, int] = {}
-        for s, owner in zip(strings[at:stop], owners[at:stop].tolist(), strict=True):
+        own = strings.take(pa.array(rows)).to_pylist()
+        for s, owner in zip(own, owners[rows].tolist(), strict=True):
             one[s] = min(owner, one.get(s, _LAST))
-        least = dict(zip(one, least_owner_of_windows(list(one), np.fromiter(one.values(), np.int64, len(one)), width), strict=True))
-        smallest += [least[s] for s in strings[at:stop]]
+        found = least_owner_of_windows(list(one), np.fromiter(one.values(), np.int64, len(one)), width)
+        least = {s: (int(x.min()), int(x.max()), x) for s, x in zip(one, found, strict=True)}
+        for row, s in zip(rows.tolist(), own, strict=True):
+            low[row], high[row], windows = least[s]
+            if low[row] < min(high[row], owners[row]):
+                several[row] = windows.astype("<i8").tobytes()
         at = stop
-    ends = np.cumsum([len(s) for s in strings], dtype=np.int64)
-    hashes = substring_hashes(np.frombuffer(b"".join(strings), np.uint8), np.append(0, ends[:-1]), ends).view(np.int64)
-    windows = np.array([len(x) for x in smallest])
-    flat, begin = np.concatenate(smallest), np.cumsum(windows) - windows
-    low, high = np.minimum.reduceat(flat, begin), np.maximum.reduceat(flat, begin)
     some = np.flatnonzero(low < owners)
-    sent = [(smallest[k] if low[k] < high[k] else low[k:k + 1]).astype("<i8").tobytes() for k in some.tolist()]
+    single = low.astype("<i8").tobytes()
+    sent = [several[k] if k in several else single[8 * k:8 * k + 8] for k in some.tolist()]
     return pa.table({"block": pa.array(blocks[some]), "hash": pa.array(hashes[some]), "least": pa.array(sent, pa.binary())})
 
 
