@@ -140,7 +140,8 @@ def read_token_files(spark: SparkSession, location: str, with_ids: bool = False)
                 lengths = batch["lengths"][row].values.to_numpy()
                 codes = TokenCodes(batch["codes"][row].as_py())
                 starts = np.cumsum(lengths) - lengths
-                ids = [codes.slice(a, a + n).astype("<u4").tobytes() for a, n in zip(starts.tolist(), lengths.tolist(), strict=True)]
+                whole = memoryview(codes.slice(0, len(codes)).astype("<u4", copy=False).tobytes())
+                ids = [whole[4 * a:4 * (a + n)] for a, n in zip(starts.tolist(), lengths.tolist(), strict=True)]
                 same = [pa.array(np.full(len(ids), batch[c][row].as_py(), np.int32)) for c in ("part", "segment")]
                 crc = pa.array([zlib.crc32(x) for x in ids], pa.int64())
                 yield pa.RecordBatch.from_arrays([*same, batch["doc_ids"][row].values, pa.array(starts), pa.array(lengths), crc] + [pa.array(ids, pa.binary())] * with_ids, names)
