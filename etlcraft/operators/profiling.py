@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from etlcraft.operators.projection import quoted
@@ -29,10 +29,22 @@ def value_counts(df: DataFrame, column: str, count_column: str = "rows") -> Data
             .orderBy(F.col(count_column).desc(), quoted(column).asc_nulls_first()))
 
 
-def row_counts(stages: Sequence[tuple[str, DataFrame]], label_column: str = "stage") -> DataFrame:
-    """One row per named stage with its row count, to spot silent losses."""
-    out = None
-    for name, df in stages:
-        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias(label_column), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+class StageCounts:
+    """Row counts of a chain's stages, taken by Spark while it computes them: no stage is scanned just to be counted.
+
+    Wrap each stage's DataFrame with :meth:`count` before an action that reads
+    all of it, such as a write; then ask for the :meth:`report`.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self.spark, self._seen = spark, {}
+
+    def count(self, stage: str, df: DataFrame, condition: Column | None = None) -> DataFrame:
+        """``df``, whose rows (or those that meet ``condition``) are counted when it is first computed."""
+        self._seen[stage] = Observation()
+        rows = F.count(F.lit(1)) if condition is None else F.count_if(condition)
+        return df.observe(self._seen[stage], rows.alias("rows"))
+
+    def report(self) -> DataFrame:
+        """One row per stage, in order: stage, rows."""
+        return self.spark.createDataFrame([(stage, seen.get["rows"]) for stage, seen in self._seen.items()], "stage string, rows bigint")

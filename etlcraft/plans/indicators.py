@@ -23,7 +23,7 @@ from etlcraft.functions.keys import normalize_key, trim_upper_key
 from etlcraft.functions.numeric import finite_or_null, lenient_double, lenient_whole
 from etlcraft.operators.derive import add_band, derive_formulas
 from etlcraft.operators.joins import assert_unique_keys, duplicate_keys, join_null_safe
-from etlcraft.operators.profiling import null_profile, row_counts, value_counts
+from etlcraft.operators.profiling import StageCounts, null_profile, value_counts
 from etlcraft.operators.projection import drop_incomplete, quoted
 from etlcraft.operators.reshape import pivot_first
 from etlcraft.operators.windows import dense_rank_within, interpolate_linear
@@ -380,26 +380,36 @@ def parse_hdi_response(responses: DataFrame, order_column: str = "response_id",
     return numbered.select(F.col("line_no").cast("bigint").alias("line_no"), *HDI_RAW_SCHEMA.fieldNames()[1:])
 
 
+def requested_areas(requests: DataFrame) -> DataFrame:
+    """The distinct area codes that the addresses of ``requests`` ask for."""
+    codes = F.split(F.regexp_extract("request_url", "/country/([^/?]+)", 1), ";")
+    return requests.select(F.explode(codes).alias("code")).where("code <> ''").distinct()
+
+
 def fetch_responses(requests: DataFrame, location: str, transport=None) -> DataFrame:
-    """Fetch every page of ``requests`` (request_url) and store the bodies at ``location`` before anything parses them.
+    """Fetch every page of ``requests`` and store the bodies at ``location`` before anything parses them.
 
-    Returns the stored responses: response_id, request_url (the page's own),
-    indicator_code, fetched_at and body.
+    ``requests`` has request_url and indicator_code.  Returns the stored
+    responses: response_id, request_url (the page's own), indicator_code, page,
+    fetched_at and body.  Response ids keep the order of requests and pages.
     """
-    indicator = F.regexp_extract("request_url", "/indicator/([^/?]+)", 1).alias("indicator_code")
     pages = fetch_pages(requests, transport=transport)
-    pages.select(F.xxhash64("request_url").alias("response_id"), "request_url", indicator, "fetched_at", "body").write.parquet(location)
-    return requests.sparkSession.read.parquet(location)
+    codes = requests.groupBy("request_url").agg(F.min("indicator_code").alias("indicator_code"))
+    response_id = F.shiftleft("request_no", 32) + F.col("page")
+    stored = VersionedDataset(requests.sparkSession, location)
+    stored.replace(pages.join(codes, "request_url").select(response_id.alias("response_id"), F.col("page_url").alias("request_url"),
+                                                           "indicator_code", "page", "fetched_at", "body"))
+    return stored.read()
 
 
-def ingest_responses(responses: DataFrame, hdi_raw: DataFrame, location: str) -> DataFrame:
+def ingest_responses(responses: DataFrame, areas: DataFrame, location: str) -> DataFrame:
     """Parse stored responses and publish the long raw economic table at ``location``; returns what it holds.
 
-    A request with a missing page fails the job.  Nothing is written when no
-    record parses.
+    Only records of ``areas`` (code) are kept.  A request with a missing page
+    fails the job.  Nothing is written when no record parses.
     """
     assert_every_page(responses)
-    return publish_zone(parse_indicator_responses(responses, allowlist(hdi_raw)), location)
+    return publish_zone(parse_indicator_responses(responses, areas), location)
 
 
 WDI_LONG_COLUMNS = ["Country_Code", "Country_Name", "Year", "Indicator_Code", "Indicator_Name", "Value"]
@@ -531,16 +541,16 @@ def wdi_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def indicators_row_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row counts into and out of every stage of the indicator chain."""
+    """Row counts into and out of every stage of the indicator chain, taken while the stages are written."""
     hdi_raw, wdi_raw = _raw(spark, tables_dir)
-    hdi_p, wdi_p = materialize_df(hdi_panel(hdi_raw), "hdi-panel"), materialize_df(wdi_panel(wdi_raw), "wdi-panel")
-    hdi_c, wdi_c = fill_gaps(hdi_p), fill_gaps(wdi_p)
-    curated = materialize_df(curate(hdi_c, wdi_c, materialize=False), "curated")
-    return row_counts([
-        ("hdi_raw", hdi_raw), ("hdi_pivoted", hdi_p), ("hdi_clean", hdi_c),
-        ("wdi_raw", wdi_raw), ("wdi_pivoted", wdi_p), ("wdi_clean", wdi_c),
-        ("curated", curated), ("curated_null_ratio", curated.where(F.col("FDI_to_HDI_Ratio").isNull())),
-    ])
+    seen = StageCounts(spark)
+    hdi_p = materialize_df(seen.count("hdi_pivoted", hdi_panel(seen.count("hdi_raw", hdi_raw))), "hdi-panel")
+    hdi_c = materialize_df(seen.count("hdi_clean", fill_gaps(hdi_p)), "hdi-clean")
+    wdi_p = materialize_df(seen.count("wdi_pivoted", wdi_panel(seen.count("wdi_raw", wdi_raw))), "wdi-panel")
+    wdi_c = materialize_df(seen.count("wdi_clean", fill_gaps(wdi_p)), "wdi-clean")
+    curated = seen.count("curated", curate(hdi_c, wdi_c, materialize=False))
+    materialize_df(seen.count("curated_null_ratio", curated, F.col("FDI_to_HDI_Ratio").isNull()), "curated")
+    return seen.report()
 
 
 def hdi_level_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -600,7 +610,7 @@ def wdi_request_plan(spark: SparkSession, tables_dir: str, base_url: str = "http
 def indicators_ingest_wdi(spark: SparkSession, tables_dir: str, lake: str | None = None) -> DataFrame:
     """Recorded indicator responses to the long raw economic table in the raw zone."""
     responses, hdi_raw = read_table(spark, tables_dir, "wdi_responses"), read_table(spark, tables_dir, "hdi_raw")
-    return ingest_responses(responses, hdi_raw, _zone(spark, lake, "raw/wdi")).select(*WDI_LONG_COLUMNS)
+    return ingest_responses(responses, allowlist(hdi_raw), _zone(spark, lake, "raw/wdi")).select(*WDI_LONG_COLUMNS)
 
 
 def cleaned_panel_csv_roundtrip(spark: SparkSession, tables_dir: str, zone: str | None = None) -> DataFrame:
@@ -625,7 +635,7 @@ def indicators_refresh(spark: SparkSession, tables_dir: str, lake: str | None =
     download = read_table(spark, tables_dir, "hdi_raw")
     responses = read_table(spark, tables_dir, "wdi_responses")
 
-    wdi = ingest_responses(responses, download, zones["raw/wdi"])
+    wdi = ingest_responses(responses, allowlist(download), zones["raw/wdi"])
     hdi = land_hdi(download, zones["raw/hdi"])
 
     hdi_c = publish_zone(clean_hdi(hdi), zones["cleaned/hdi"])

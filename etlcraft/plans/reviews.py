@@ -18,7 +18,7 @@ from etlcraft.operators.reshape import explode_struct_list
 from etlcraft.plans.places import PLACE_RECORD_SCHEMA
 from etlcraft.sinks import fs
 from etlcraft.sinks.staged_files import FILE_COLUMNS, finish_moves, staged_files, write_per_source
-from etlcraft.sources.files import read_csv, source_file_path
+from etlcraft.sources.files import cast_detected, read_csv, source_file_path
 from etlcraft.sources.tables import read_table
 
 REVIEW_COLUMNS = ["source_file", "author_name", "rating"]
@@ -134,14 +134,13 @@ def drain_raw(spark: SparkSession, root: str, run_id: str) -> DataFrame:
 
 
 def load_staged_reviews(spark: SparkSession, pattern: str, table_location: str, table_name: str = "staged_reviews") -> DataFrame:
-    """Load all staged CSVs matching a wildcard into one table.
+    """Load all staged CSVs matching a wildcard into one table, with detected column types.
 
-    Names are text even where all of them look like numbers.
-
-    The byte-order mark before the first header is removed; the rows are
-    appended once to the table, whose contents are returned.
+    Names stay text even where all of them look like numbers.  The byte-order
+    mark before the first header is removed; the rows are appended once to the
+    table, whose contents are returned.
     """
-    typed = read_csv(spark, pattern, schema=STAGED_SCHEMA)
+    typed = cast_detected(read_csv(spark, pattern), text=["author_name"], without_values={"rating": "bigint"})
     typed.write.mode("append").format("parquet").option("path", table_location).saveAsTable(table_name)
     return spark.table(table_name)
 

@@ -13,16 +13,23 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import urllib.error
-import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from etlcraft.operators.windows import dense_rank_within
+
+#: The most requests that are partitions of their own; beyond it they share them.
+MAX_TASKS = 10_000
+
 PAGE_SCHEMA = T.StructType([
+    T.StructField("request_no", T.LongType()),
     T.StructField("request_url", T.StringType()),
     T.StructField("page_url", T.StringType()),
     T.StructField("page", T.LongType()),
@@ -49,11 +56,11 @@ def http_get(url: str, timeout: float) -> str:
 
 
 def with_page(url: str, page: int) -> str:
-    """``url`` with its ``page`` query parameter set to ``page``."""
-    parts = urllib.parse.urlsplit(url)
-    query = [(k, v) for k, v in urllib.parse.parse_qsl(parts.query, keep_blank_values=True) if k != "page"]
-    query.append(("page", str(page)))
-    return urllib.parse.urlunsplit(parts._replace(query=urllib.parse.urlencode(query, safe=";")))
+    """The address of a request's ``page``; the first page is the request itself."""
+    if page == 1:
+        return url
+    other, replaced = re.subn(r"([?&]page=)\d+", rf"\g<1>{page}", url)
+    return other if replaced else f"{url}{'&' if '?' in url else '?'}page={page}"
 
 
 def page_count(body: str) -> int:
@@ -70,28 +77,32 @@ def page_count(body: str) -> int:
 
 
 def fetch_pages(requests: DataFrame, url_column: str = "request_url", transport: Transport | None = None,
-                timeout: float = 30.0, tasks: int | None = None) -> DataFrame:
-    """Fetch every page of every request URL, on executors.
-
-    ``transport`` is a function ``(url, timeout) -> body`` (default: HTTP GET
-    through the standard library), so tests and replays can supply recorded
-    bodies.  Requests are spread over ``tasks`` partitions (by default, as many
-    as the cluster has cores).  ``request_url`` is each page's own address.
+                timeout: float = 30.0, tasks: int = MAX_TASKS) -> DataFrame:
+    """Fetch every page of every distinct request, on executors.
+
+    Each request is a partition of its own, up to ``tasks`` partitions, so a
+    failed one is retried alone.  ``transport`` is a function ``(url, timeout)
+    -> body`` (default: HTTP GET through the standard library), so tests and
+    replays can supply recorded bodies.  ``request_no`` numbers the requests in
+    order of their addresses; ``page_url`` is each page's own address.
     """
     get = transport or http_get
 
-    def page(request: str, number: int) -> tuple:
-        url = with_page(request, number)
-        return url, url, number, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), get(url, timeout)
+    def page(number: int, request: str, at: int) -> pd.DataFrame:
+        url = with_page(request, at)
+        fetched = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        return pd.DataFrame([(number, request, url, at, fetched, get(url, timeout))], columns=PAGE_SCHEMA.fieldNames())
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for request in batch[url_column]:
-                first = page(request, 1)
-                yield pd.DataFrame([first], columns=PAGE_SCHEMA.fieldNames())
-                for number in range(2, page_count(first[-1]) + 1):
-                    yield pd.DataFrame([page(request, number)], columns=PAGE_SCHEMA.fieldNames())
-
-    # a stated number of partitions, which adaptive execution does not merge into one
-    spread = requests.select(url_column).distinct()
-    return spread.repartition(tasks or spread.sparkSession.sparkContext.defaultParallelism, url_column).mapInPandas(run, PAGE_SCHEMA)
+            for number, request in zip(batch["request_no"], batch["request_url"], strict=True):
+                first = page(number, request, 1)
+                yield first
+                for at in range(2, page_count(first["body"][0]) + 1):
+                    yield page(number, request, at)
+
+    distinct = requests.select(F.col(url_column).alias("request_url")).dropna().distinct()
+    numbered = dense_rank_within(distinct, [], [("request_url", True)], "request_no")
+    partitions = max(1, min(tasks, numbered.count()))
+    own = (F.col("request_no") % partitions).cast("int")
+    return numbered.repartitionById(partitions, own).mapInPandas(run, PAGE_SCHEMA)

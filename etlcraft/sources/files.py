@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from etlcraft.operators.projection import quoted
 from etlcraft.sinks import fs
 
 # What a null looks like on read: a bare empty field.  A quoted empty field
@@ -18,7 +19,6 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "multiLine": "true",
     "nullValue": _NO_SUCH_TEXT,
     "encoding": "UTF-8",
 }
@@ -68,26 +68,62 @@ def read_json_lenient(spark: SparkSession, path: str, schema: T.StructType, arra
     return reader.json(path)
 
 
-def read_csv(spark: SparkSession, uri: str, schema: T.StructType | str | None = None, infer: bool = False,
+def read_csv(spark: SparkSession, uri: str | list[str], schema: T.StructType | str | None = None, multi_line: bool = True,
              **options: str) -> DataFrame:
     """Read header CSV written in the spreadsheet dialect.
 
-    With a schema the columns are typed as declared; with ``infer`` Spark
-    detects the types.  A byte-order mark before the first header is
-    removed, a bare empty field is null and a quoted empty field is "".
+    With a schema the columns are typed as declared, otherwise all are text
+    (see :func:`cast_detected`).  A byte-order mark before the first header is
+    removed, a bare empty field is null and a quoted empty field is "".  Fields
+    may hold line breaks; if none does, ``multi_line=False`` lets Spark split
+    large files.
     """
-    reader = spark.read.options(**{**CSV_READ_OPTIONS, **options})
+    reader = spark.read.options(**{**CSV_READ_OPTIONS, "multiLine": str(multi_line).lower(), **options})
     if schema is not None:
         reader = reader.schema(schema)
-    elif infer:
-        reader = reader.option("inferSchema", "true")
     df = reader.csv(uri)
     first = df.columns[0] if df.columns else None
-    if first and first.startswith("﻿"):
-        df = df.withColumnRenamed(first, first.lstrip("﻿"))
+    if first and first.startswith("\ufeff"):
+        df = df.withColumnRenamed(first, first.lstrip("\ufeff"))
     return df
 
 
+# The first type whose form all values of a column have is the column's type.  A
+# whole number has no leading zeros, so that codes such as 007 stay text.
+_TYPE_FORMS = {
+    "bigint": r"^(0|-?[1-9]\d{0,17})$",
+    "double": r"^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?$",
+    "boolean": r"^([Tt]rue|[Ff]alse|TRUE|FALSE)$",
+    "date": r"^\d{4}-\d{2}-\d{2}$",
+    "timestamp_ntz": r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$",
+}
+
+
+def detect_types(df: DataFrame, columns: Sequence[str] | None = None) -> dict[str, str | None]:
+    """The type that fits all values of each text column, found in one aggregation over all rows.
+
+    A column without values has None.
+    """
+    columns = list(df.columns if columns is None else columns)
+    if not columns:
+        return {}
+    fits = [F.bool_and(F.when(quoted(c).isNotNull(), quoted(c).rlike(form) & quoted(c).try_cast(kind).isNotNull())).alias(f"{i}_{kind}")
+            for i, c in enumerate(columns) for kind, form in _TYPE_FORMS.items()]
+    row = df.agg(*fits, *[F.count(quoted(c)).alias(f"{i}_values") for i, c in enumerate(columns)]).first()
+    return {c: next((kind for kind in _TYPE_FORMS if row[f"{i}_{kind}"]), "string") if row[f"{i}_values"] else None for i, c in enumerate(columns)}
+
+
+def cast_detected(df: DataFrame, text: Sequence[str] = (), without_values: Mapping[str, str] | None = None) -> DataFrame:
+    """Text columns as the types detected in them.
+
+    Those in ``text`` stay text whatever they hold; one without any value gets
+    its type from ``without_values``, or stays text.
+    """
+    found = detect_types(df, [c for c in df.columns if c not in text])
+    kinds = {c: kind or (without_values or {}).get(c, "string") for c, kind in found.items()}
+    return df.select(*[quoted(c).cast(kinds.get(c, "string")).alias(c) for c in df.columns])
+
+
 def load_seed_tables(spark: SparkSession, seeds: Mapping[str, tuple[str, T.StructType | str]]) -> dict[str, DataFrame]:
     """Load each seed CSV with its declared schema and register it under its name."""
     tables = {}
