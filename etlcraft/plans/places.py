@@ -15,11 +15,11 @@ from pyspark.sql import types as T
 from etlcraft.functions.text import contains_ignore_case, join_string_array
 from etlcraft.operators.joins import join_null_safe
 from etlcraft.operators.ordering import top_n
-from etlcraft.operators.projection import fill_missing_int
+from etlcraft.operators.projection import fill_missing_int, quoted
 from etlcraft.operators.windows import dense_rank_within
-from etlcraft.session import new_work_location
+from etlcraft.session import materialize, new_work_location
 from etlcraft.sinks.files import write_csv
-from etlcraft.sinks.versions import replace_table
+from etlcraft.sinks.versions import VersionedDataset, replace_table
 from etlcraft.sources.files import read_json_documents
 from etlcraft.sources.tables import read_table
 
@@ -159,9 +159,45 @@ def current_places(records: DataFrame) -> DataFrame:
     does not depend on row order.  The newest record is an aggregate, combined
     within each task before the shuffle, however often a place was scraped.
     """
+    flat = flatten_places(records, keep=("fetched_at",))
     newest = ["run_date", "fetched_at", "rating", "user_ratings_total", "name", "address", "types", "latitude", "longitude"]
-    latest = flatten_places(records, keep=("fetched_at",)).groupBy("place_id").agg(F.max(F.struct(*newest)).alias("r"))
-    return latest.select("place_id", *[F.col(f"r.{c}").alias(c) for c in PLACES_COLUMNS[1:]])
+    latest = flat.groupBy("place_id").agg(F.max(F.struct(*[c for c in newest if c in flat.columns])).alias("r"))
+    return latest.select("place_id", *[F.col(f"r.{c}").alias(c) for c in PLACES_COLUMNS[1:] if c in flat.columns])
+
+
+def merge_places(stored: VersionedDataset, records: DataFrame) -> DataFrame:
+    """Fold newly scraped records into the stored directory of current places; returns it as stored.
+
+    A place of the export takes over what the export says, nulls included.  A
+    column that the export lacks keeps its stored values.  The old directory stays
+    readable until the merged one is complete, and if the job fails.
+    """
+    version = stored.latest()
+    directory = stored.read(version=version)
+    fresh = current_places(records)
+    new = fresh.select("place_id", *[quoted(c).alias(f"__new_{c}") for c in fresh.columns[1:]], F.lit(True).alias("__new"))
+    merged = directory.join(new, "place_id", "full_outer").select("place_id", *[
+        F.when(F.col("__new"), F.col(f"__new_{c}")).otherwise(quoted(c)).alias(c) if c in fresh.columns else quoted(c) for c in directory.columns[1:]])
+    stored.replace(merged, derived_from=version)
+    return stored.read()
+
+
+def judge_records(records: DataFrame) -> DataFrame:
+    """Every record with the ``reasons`` that keep it from the daily ratings, null if there is none.
+
+    ``not_numeric``: a rating was scraped, but it is no number.
+    ``out_of_range``: it is not from 0 to 5.  ``repeated``: the record equals
+    another in every column; one of them is exempt.  Equal records are first
+    counted, so that a record repeated very often never gathers in one task.
+    """
+    counted = records.groupBy(*[quoted(c) for c in records.columns]).agg(F.count(F.lit(1)).alias("__copies"))
+    each = counted.withColumn("__copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "__copies")))
+    score = F.col("totalScore")
+    reasons = F.array_join(F.array(
+        F.when(has_rating_value() & score.isNull(), "not_numeric"),
+        F.when(F.isnan(score) | (score < 0) | (score > 5), "out_of_range"),
+        F.when(F.col("__copy") > 1, "repeated")), ",")
+    return each.select(*[quoted(c) for c in records.columns], F.nullif(reasons, F.lit("")).alias("reasons"))
 
 
 def rating_history(records: DataFrame) -> DataFrame:
@@ -225,6 +261,20 @@ def places_clean(spark: SparkSession, tables_dir: str, output: str | None = None
     return store_places(_records(spark, tables_dir), output, table_name)
 
 
+def place_records_quarantine(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Set bad place records aside, with their reasons, and pass the others on to the daily averages.
+
+    Both go to datasets below ``output``: ``quarantine`` and ``passed``.
+    """
+    out = output or new_work_location(spark, "place-records")
+    records = _records(spark, tables_dir)
+    judged = materialize(judge_records(records), "judged-records")
+    quarantine = VersionedDataset(spark, f"{out}/quarantine")
+    VersionedDataset(spark, f"{out}/passed").replace(judged.where("reasons IS NULL").drop("reasons"))
+    quarantine.replace(judged.where("reasons IS NOT NULL"))
+    return quarantine.read().select("source_file", F.col("placeId").alias("place_id"), "run_date", "score_raw", "reasons")
+
+
 def places_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace the places table, then rank its rated places within category string and run date."""
     store_places(_records(spark, tables_dir), csv=False)
@@ -293,6 +343,17 @@ SELECT placeId AS place_id, title AS name, totalScore AS rating,
 FROM place_snapshots
 """
 
+PLACE_RECORDS_QUARANTINE_SQL = """
+WITH judged AS (
+  SELECT *, concat_ws(',',
+    CASE WHEN score_raw IS NOT NULL AND score_raw <> 'null' AND totalScore IS NULL THEN 'not_numeric' END,
+    CASE WHEN isnan(totalScore) OR totalScore < 0 OR totalScore > 5 THEN 'out_of_range' END,
+    CASE WHEN row_number() OVER (PARTITION BY placeId, run_date, fetched_at, source_file, title, totalScore, score_raw,
+                                 reviewsCount, address, location, categories, reviews) > 1 THEN 'repeated' END) AS reasons
+  FROM place_snapshots)
+SELECT source_file, placeId AS place_id, run_date, score_raw, reasons FROM judged WHERE reasons <> ''
+"""
+
 PLACES_CURRENT_SQL = """
 SELECT placeId AS place_id, title AS name, totalScore AS rating, coalesce(reviewsCount, 0) AS user_ratings_total,
        location.lat AS latitude, location.lng AS longitude, address, array_to_string(categories, ', ') AS types, run_date

@@ -22,7 +22,8 @@ from etlcraft.operators.quality import (
     count_failures,
     row_checks,
 )
-from etlcraft.session import materialize
+from etlcraft.session import materialize, new_work_location
+from etlcraft.sinks.versions import VersionedDataset
 from etlcraft.sources.tables import read_table
 
 # Declared types of the seed files, for loading them from CSV.
@@ -89,6 +90,27 @@ def sales_tests(dim: DataFrame, fact: DataFrame) -> DataFrame:
     return check_suite([dim_rows, fact_rows, *keyed], "test_name")
 
 
+def judge_facts(dim: DataFrame, fact: DataFrame) -> DataFrame:
+    """Each distinct fact row with the fact tests that it fails, comma-joined, or null if it passes all.
+
+    Of several different rows with one order id, all fail the test for unique ids.
+    """
+    rows = fact.distinct()
+    shared = rows.where("order_id IS NOT NULL").groupBy("order_id").agg(F.count(F.lit(1)).alias("__rows")).where("__rows > 1")
+    known = dim.select("customer_sk").where("customer_sk IS NOT NULL").distinct().withColumn("__known", F.lit(True))
+    joined = rows.join(shared, "order_id", "left").join(known, "customer_sk", "left")
+    tests = [
+        ("assert_total_amount_is_positive", F.col("total_amount") <= 0),
+        ("fact_sales_customer_sk_not_null", F.col("customer_sk").isNull()),
+        ("fact_sales_customer_sk_relationships", F.col("customer_sk").isNotNull() & F.col("__known").isNull()),
+        ("fact_sales_order_id_not_null", F.col("order_id").isNull()),
+        ("fact_sales_order_id_unique", F.col("__rows").isNotNull()),
+        ("fact_sales_total_amount_not_null", F.col("total_amount").isNull()),
+    ]
+    failed = F.array_join(F.array(*[F.when(failing, name) for name, failing in tests]), ",")
+    return joined.select(*fact.columns, F.nullif(failed, F.lit("")).alias("failed_tests"))
+
+
 def orders_without_product(stg_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Orders the fact silently drops: their product id matches no product."""
     return stg_orders.join(products.select("product_id"), "product_id", "left_anti").select("order_id", "product_id")
@@ -207,6 +229,18 @@ def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df
 
 
+def sales_facts_publish(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Publish the sales facts that pass their tests and set the others aside; returns all, with the tests they fail.
+
+    They go to datasets below ``output``: ``fact_sales`` and ``quarantine``.
+    """
+    out = output or new_work_location(spark, "sales")
+    judged = materialize(judge_facts(dim_customers(spark, tables_dir), fact_sales(spark, tables_dir)), "judged-facts")
+    VersionedDataset(spark, f"{out}/quarantine").replace(judged.where("failed_tests IS NOT NULL"))
+    VersionedDataset(spark, f"{out}/fact_sales").replace(judged.where("failed_tests IS NULL").drop("failed_tests"))
+    return judged
+
+
 def sales_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The data tests, over models that are built once and stored."""
     _, _, dim, fact = _models(spark, tables_dir)
@@ -274,6 +308,19 @@ STG_ORDERS_SQL = _MODELS_SQL + "SELECT * FROM stg"
 DIM_CUSTOMERS_SQL = _MODELS_SQL + "SELECT * FROM dim"
 FACT_SALES_SQL = _MODELS_SQL + "SELECT * FROM fact"
 
+SALES_FACTS_PUBLISH_SQL = _MODELS_SQL + """
+, facts AS (SELECT DISTINCT * FROM fact)
+SELECT f.*, nullif(concat_ws(',',
+    CASE WHEN total_amount <= 0 THEN 'assert_total_amount_is_positive' END,
+    CASE WHEN customer_sk IS NULL THEN 'fact_sales_customer_sk_not_null' END,
+    CASE WHEN customer_sk IS NOT NULL AND customer_sk NOT IN (SELECT customer_sk FROM dim WHERE customer_sk IS NOT NULL)
+         THEN 'fact_sales_customer_sk_relationships' END,
+    CASE WHEN order_id IS NULL THEN 'fact_sales_order_id_not_null' END,
+    CASE WHEN order_id IS NOT NULL AND count(*) OVER (PARTITION BY order_id) > 1 THEN 'fact_sales_order_id_unique' END,
+    CASE WHEN total_amount IS NULL THEN 'fact_sales_total_amount_not_null' END), '') AS failed_tests
+FROM facts f
+"""
+
 SALES_DATA_TESTS_SQL = _MODELS_SQL + """
 , counts AS (
   SELECT 'dim_customers_customer_sk_unique' AS test_name,
