@@ -159,6 +159,28 @@ def product_sales_summary(stg_orders: DataFrame, products: DataFrame) -> DataFra
     )
 
 
+def customer_retention(fact: DataFrame) -> DataFrame:
+    """Of the customers who first bought in a month, how many bought again in each month up to the last one.
+
+    Purchases are facts with a customer and a positive amount.  They are first
+    reduced to a customer's distinct months, so neither a busy customer nor a
+    busy month gathers its orders in one task.  Months in which nobody of a
+    cohort returned have a row too.
+    """
+    month = F.trunc("order_date", "month").cast("date")
+    bought = fact.where("customer_sk IS NOT NULL AND total_amount > 0 AND order_date IS NOT NULL")
+    months = bought.groupBy("customer_sk").agg(F.min(month).alias("cohort_month"), F.collect_set(month).alias("__months"))
+    active = materialize(months.select("cohort_month", F.explode("__months").alias("__month"))
+                         .groupBy("cohort_month", "__month").agg(F.count(F.lit(1)).alias("active")), "active-customers")
+    last = active.agg(F.max("__month")).first()[0]
+    cohorts = active.where("cohort_month = __month").select("cohort_month", F.col("active").alias("customers"))
+    every = F.explode(F.sequence("cohort_month", F.lit(last).cast("date"), F.expr("INTERVAL 1 MONTH"))).alias("__month")
+    rows = cohorts.select("cohort_month", "customers", every).join(active, ["cohort_month", "__month"], "left")
+    return rows.select("cohort_month", F.months_between("__month", "cohort_month").cast("int").alias("month_no"), "customers",
+                       F.coalesce("active", F.lit(0)).cast("bigint").alias("active"),
+                       (F.coalesce("active", F.lit(0)) / F.col("customers")).alias("retention"))
+
+
 def top_customers_by_revenue(fact: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customer keys with the highest revenue, ties broken by key."""
     per_customer = (fact.where(F.col("customer_sk").isNotNull()).groupBy("customer_sk")
@@ -229,6 +251,10 @@ def fact_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return df
 
 
+def customer_retention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_retention(fact_sales(spark, tables_dir))
+
+
 def sales_facts_publish(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Publish the sales facts that pass their tests and set the others aside; returns all, with the tests they fail.
 
@@ -308,6 +334,18 @@ STG_ORDERS_SQL = _MODELS_SQL + "SELECT * FROM stg"
 DIM_CUSTOMERS_SQL = _MODELS_SQL + "SELECT * FROM dim"
 FACT_SALES_SQL = _MODELS_SQL + "SELECT * FROM fact"
 
+CUSTOMER_RETENTION_SQL = _MODELS_SQL + """
+, bought AS (SELECT DISTINCT customer_sk, CAST(date_trunc('month', order_date) AS DATE) AS month FROM fact
+             WHERE customer_sk IS NOT NULL AND total_amount > 0),
+firsts AS (SELECT customer_sk, min(month) AS cohort_month FROM bought GROUP BY 1),
+cohorts AS (SELECT cohort_month, count(*) AS customers FROM firsts GROUP BY 1),
+months AS (SELECT *, unnest(range(0, datediff('month', cohort_month, (SELECT max(month) FROM bought)) + 1)) AS month_no FROM cohorts),
+active AS (SELECT cohort_month, datediff('month', cohort_month, month) AS month_no, count(*) AS active
+           FROM bought JOIN firsts USING (customer_sk) GROUP BY 1, 2)
+SELECT m.cohort_month, m.month_no, m.customers, coalesce(a.active, 0) AS active, coalesce(a.active, 0) / m.customers AS retention
+FROM months m LEFT JOIN active a USING (cohort_month, month_no)
+"""
+
 SALES_FACTS_PUBLISH_SQL = _MODELS_SQL + """
 , facts AS (SELECT DISTINCT * FROM fact)
 SELECT f.*, nullif(concat_ws(',',

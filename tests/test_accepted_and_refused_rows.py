@@ -1,4 +1,4 @@
-"""Directory merges and quarantines, on a few rows made up for the tests."""
+"""Directory merges, quarantines and retention, on a few rows made up for the tests."""
 
 import datetime as dt
 
@@ -37,3 +37,13 @@ def test_published_facts_pass_their_tests(spark, tables, workdir):
     assert published.count() + aside.count() == judged.count() and aside.count() > 0
     failures = sales.sales_tests(sales.dim_customers(spark, tables), published).where("test_name NOT LIKE 'dim%' AND NOT passed")
     assert failures.count() == 0
+
+
+def test_retention_counts_returning_customers(spark):
+    rows = [("a", dt.date(2026, 1, 5), 10), ("a", dt.date(2026, 1, 9), 10), ("a", dt.date(2026, 3, 1), 5), ("b", dt.date(2026, 1, 31), 1),
+            ("c", dt.date(2026, 3, 2), 7), ("c", dt.date(2026, 1, 1), 0), (None, dt.date(2025, 1, 1), 9)]
+    fact = spark.createDataFrame(rows, "customer_sk string, order_date date, total_amount long")
+    got = sorted(tuple(r) for r in sales.customer_retention(fact).collect())
+    january, march = dt.date(2026, 1, 1), dt.date(2026, 3, 1)
+    assert got == [(january, 0, 2, 2, 1.0), (january, 1, 2, 0, 0.0), (january, 2, 2, 1, 0.5), (march, 0, 1, 1, 1.0)]
+    assert sales.customer_retention(fact.limit(0)).count() == 0

@@ -32,6 +32,7 @@ CASES = [
     (sales.orphan_sales_customers_job, sales.ORPHAN_SALES_CUSTOMERS_SQL),
     (sales.nonpositive_sales_rows_job, sales.NONPOSITIVE_SALES_ROWS_SQL),
     (sales.incomplete_sales_rows_job, sales.INCOMPLETE_SALES_ROWS_SQL),
+    (sales.customer_retention_job, sales.CUSTOMER_RETENTION_SQL),
     (sales.sales_facts_publish, sales.SALES_FACTS_PUBLISH_SQL),
     (places.place_records_quarantine, places.PLACE_RECORDS_QUARANTINE_SQL),
     (indicators.panel_unmatched_keys, indicators.PANEL_UNMATCHED_KEYS_SQL),
