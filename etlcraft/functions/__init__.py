@@ -11,7 +11,7 @@ from etlcraft.functions.numeric import (
 )
 from etlcraft.functions.text import join_string_array, contains_ignore_case
 from etlcraft.functions.hashing import surrogate_key
-from etlcraft.functions.paths import archive_path, is_raw_json_object, object_base_name, run_date_text, run_stamp, staged_prefix
+from etlcraft.functions.paths import archive_path, is_raw_json_object, object_base_name, run_stamp, staged_prefix
 from etlcraft.functions.envelope import unwrap_api_envelope
 from etlcraft.functions.formulas import formula_column, FormulaError
 from etlcraft.functions.bands import band_by_thresholds, DEFAULT_HDI_BANDS
@@ -33,7 +33,6 @@ __all__ = [
     "staged_prefix",
     "archive_path",
     "run_stamp",
-    "run_date_text",
     "unwrap_api_envelope",
     "formula_column",
     "FormulaError",

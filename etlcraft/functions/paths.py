@@ -41,8 +41,3 @@ def archive_path(name: Column | str) -> Column:
 def run_stamp(clock) -> str:
     """A run's time as ``yyyyMMdd_HHmmss``, for naming its outputs."""
     return clock.strftime("%Y%m%d_%H%M%S")
-
-
-def run_date_text(c: Column | str) -> Column:
-    """A run date or time as ``yyyy-MM-dd`` text."""
-    return F.date_format(_col(c), "yyyy-MM-dd")

@@ -1,4 +1,4 @@
-"""Renames, projections, casts and row filters."""
+"""Casts, fills and row filters."""
 
 from __future__ import annotations
 
@@ -13,22 +13,8 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename by a mapping; names that are not present are ignored."""
-    present = {old: new for old, new in mapping.items() if old in df.columns}
-    return df.withColumnsRenamed(present) if present else df
 
 
-def select_present(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Keep the listed columns that exist, in list order."""
-    keep = [c for c in columns if c in df.columns]
-    return df.select(*[quoted(c) for c in keep])
-
-
-def drop_present(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Drop the listed columns that exist."""
-    return df.drop(*[c for c in columns if c in df.columns])
-
 
 def fill_missing_int(c: Column | str, fill: int = 0) -> Column:
     """A missing count becomes ``fill``; the result is a bigint."""
@@ -58,10 +44,6 @@ def cast_strict(df: DataFrame, types: Mapping[str, str], formats: Mapping[str, s
     return df.withColumns({c: strict_cast(c, t, c, formats.get(c)) for c, t in types.items()})
 
 
-def filter_not_null(df: DataFrame, column: str) -> DataFrame:
-    """Drop rows where ``column`` is null."""
-    return df.where(quoted(column).isNotNull())
-
 
 def drop_incomplete(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Drop rows with a null in any of ``columns``."""
@@ -72,17 +54,6 @@ def drop_incomplete(df: DataFrame, columns: Iterable[str]) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
-def filter_allowlist(df: DataFrame, column: str, allowed: DataFrame | Iterable[str], allowed_column: str | None = None) -> DataFrame:
-    """Keep rows whose value is in the allow list.
-
-    A list becomes an ``isin``; a DataFrame becomes a left semi join, so a
-    long allow list never passes through the driver.
-    """
-    if isinstance(allowed, DataFrame):
-        other = allowed.select(quoted(allowed_column or allowed.columns[0]).alias("__allowed")).distinct()
-        return df.join(other, quoted(column) == F.col("__allowed"), "left_semi")
-    return df.where(quoted(column).isin(list(allowed)))
-
 
 def lookup_by_key(df: DataFrame, column: str, value) -> DataFrame:
     """The rows whose ``column`` equals ``value``; Parquet statistics skip the rest."""

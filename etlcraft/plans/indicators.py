@@ -32,7 +32,6 @@ from etlcraft.session import new_work_location
 from etlcraft.sinks.files import write_csv
 from etlcraft.sinks.versions import VersionedDataset
 from etlcraft.sources.api import fetch_pages
-from etlcraft.sources.files import read_csv
 from etlcraft.sources.tables import read_table
 
 log = logging.getLogger(__name__)

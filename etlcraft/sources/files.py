@@ -132,8 +132,3 @@ def load_seed_tables(spark: SparkSession, seeds: Mapping[str, tuple[str, T.Struc
         df.createOrReplaceTempView(name)
         tables[name] = df
     return tables
-
-
-def scan_table_sql(spark: SparkSession, sql: str) -> DataFrame:
-    """Run SQL against registered tables and views."""
-    return spark.sql(sql)

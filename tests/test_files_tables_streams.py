@@ -48,9 +48,9 @@ def test_day_file_reading_is_lenient(spark, workdir):
 
 
 def test_average_rating_rounds_to_two_places(spark):
-    df = spark.createDataFrame([(4.5,), (4.7,), (4.2,), (None,)], "totalScore double").withColumns(
+    df = spark.createDataFrame([(3.9,), (4.65,), (None,)], "totalScore double").withColumns(
         {"run_date": F.lit("2026-01-01").cast("date"), "score_raw": F.col("totalScore").cast("string")})
-    assert metrics_by_date(df).first().average_rating == 4.47
+    assert metrics_by_date(df).first().average_rating == 4.28  # halfway: the even neighbour
 
 
 def test_metrics_table_rerun_and_no_rating(spark, workdir):
@@ -218,10 +218,10 @@ def test_drain_keeps_object_names_with_spaces_and_plus(spark, workdir):
 def test_daily_job_from_a_day_file(spark, workdir):
     from etlcraft.plans.metrics import daily_metrics_from_file
     table = f"{workdir}/metrics"
-    _write(f"{workdir}/day.json", json.dumps([{"placeId": "p1", "totalScore": 4.5}, {"placeId": "p2", "totalScore": 4.7},
-                                              {"placeId": "p3", "totalScore": 4.2}, {"placeId": "p4"}]))
+    _write(f"{workdir}/day.json", json.dumps([{"placeId": "p1", "totalScore": 2.1}, {"placeId": "p2", "totalScore": 3.6},
+                                              {"placeId": "p3", "totalScore": 4.9}, {"placeId": "p4"}]))
     row = daily_metrics_from_file(spark, f"{workdir}/day.json", table, "2026-01-03", "2026-04-01 06:00:00").first()
-    assert (row.id, row.average_rating, row.total_places, row.places_with_rating) == (1, 4.47, 4, 3)
+    assert (row.id, row.average_rating, row.total_places, row.places_with_rating) == (1, 3.53, 4, 3)
     _write(f"{workdir}/truncated.json", '[{"placeId": "p1", "totalScore": 4.5}')
     assert daily_metrics_from_file(spark, f"{workdir}/truncated.json", table, "2026-01-04").count() == 0
     assert daily_metrics_from_file(spark, f"{workdir}/absent.json", table, "2026-01-05").count() == 0
