@@ -3,16 +3,15 @@
 Each n-gram that a text holds counts once and is scaled by the naive Bayes
 log-count ratio of the two classes; logistic regression fits the weights on
 top.  The model is a table of one weight for each hashed n-gram, fitted on a
-bounded sample of labelled documents; every document is scored in full, a long
-one as the mean over its pieces, since a very long text holds most hashed
-n-grams by chance.
+bounded sample of labelled documents.  Every document is scored in full, by
+overlapping windows of one length, and its most toxic window counts: an insult
+weighs the same however much clean text stands around it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +22,7 @@ from etlcraft.sources.tables import read_table
 
 ORDERS = (4, 5, 6, 7, 8)  # a code of 8 bytes fits in 64 bits
 SLOT_BITS = 20
-PIECE_CHARS = 4000  # longer texts are scored in equal pieces of this length at most
+WINDOW_CHARS = 4000  # each window of a longer text overlaps half of the one before
 #: Labelled documents of each class that the fit uses at most; they are gathered on the driver.
 SAMPLE_PER_CLASS = 2500
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -53,22 +52,41 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: str) -> float:
-        n = max(1, -(-len(text) // PIECE_CHARS))
-        ends = [len(text) * k // n for k in range(n + 1)]
-        margin = self.bias + sum(self._evidence(text[a:b]) for a, b in pairwise(ends)) / n
-        return float(1 / (1 + np.exp(-np.clip(margin, -500, 500))))
+        return float(1 / (1 + np.exp(-np.clip(self.bias + self.evidence(text), -500, 500))))
 
-    def _evidence(self, piece: str) -> float:
-        slots = ngram_slots(piece)
+    def evidence(self, text: str) -> float:
+        """The highest sum of weights that a window of ``text`` has."""
+        last = max(0, len(text) - WINDOW_CHARS)
+        starts = [*range(0, last, WINDOW_CHARS // 2), last]
+        return max(self._weight(text[at:at + WINDOW_CHARS]) for at in starts)
+
+    def _weight(self, window: str) -> float:
+        slots = ngram_slots(window)
         return self.weights[np.unique(slots[self.weights[slots] != 0])].sum(dtype=np.float64)
 
 
+def _calibrated(evidence: np.ndarray, labels: np.ndarray, share: float) -> tuple[float, float]:
+    """Scale and bias that turn ``evidence`` into probabilities, where label 1 is as common as ``share``."""
+    weight = np.where(labels == 1, share / np.count_nonzero(labels == 1), (1 - share) / np.count_nonzero(labels == 0))
+
+    def fitted(scale: float) -> tuple[float, float, float]:
+        """The log loss at ``scale``, with the bias that makes the mean probability ``share``."""
+        low, high = -500.0, 500.0
+        for _ in range(60):
+            bias = (low + high) / 2
+            mean = weight @ (1 / (1 + np.exp(-np.clip(scale * evidence + bias, -500, 500))))
+            low, high = (bias, high) if mean < share else (low, bias)
+        return float(weight @ np.logaddexp(0, np.where(labels == 1, -1, 1) * (scale * evidence + bias))), scale, bias
+
+    return min(map(fitted, np.geomspace(0.5, 4, 13)))[1:]
+
+
 def fit_model(texts: list[str], labels: np.ndarray, toxic_share: float = 0.5, min_docs: int = 8, min_ratio: float = 2.5, steps: int = 200) -> ToxicityModel:
     """Fit on ``texts`` with ``labels`` 0 or 1.
 
     N-grams in under ``min_docs`` texts, or about as common in both classes,
     are left out.  ``toxic_share`` is how common label 1 is outside the
-    sample; the bias is shifted to it.  Without texts of both classes, every
+    sample; scores are calibrated to it.  Without texts of both classes, every
     score is ``toxic_share``.
     """
     size = 1 << SLOT_BITS
@@ -95,8 +113,10 @@ def fit_model(texts: list[str], labels: np.ndarray, toxic_share: float = 0.5, mi
         bias_squares += gap.mean() ** 2
         w -= 0.1 * slope / np.sqrt(squares)
         bias -= 0.1 * gap.mean() / bias_squares ** 0.5
-    shift = np.log(share / (1 - share)) - np.log(n[1] / n[0])
-    return ToxicityModel((w * ratio).astype(np.float32), float(bias + shift))
+    model = ToxicityModel((w * ratio).astype(np.float32), 0.0)
+    scale, model.bias = _calibrated(np.array([model.evidence(t) for t in texts]), labels, share)
+    model.weights *= np.float32(scale)
+    return model
 
 
 def in_fold(doc_id: str = "doc_id", folds: int = 5) -> Column:

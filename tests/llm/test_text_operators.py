@@ -192,6 +192,17 @@ def test_long_texts_that_are_toxic_throughout():
         assert model.score(clean) < 0.5 < model.score(toxic)
 
 
+def test_a_toxic_passage_counts_alike_in_short_and_long_texts():
+    rng = random.Random(5)
+    common = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(200)]
+    def text(n):
+        return " ".join(rng.choices(common, k=n))
+    insult = " zlockwit " * 2  # made up for the test
+    model = toxicity.fit_model([text(40) + insult * (k % 2) for k in range(400)], np.arange(400) % 2)
+    for n in (0, 10, 330, 340, 1_000, 8_000):  # up to 48,000 characters before and after
+        assert model.score(text(n) + text(n)) < 0.5 < model.score(text(n) + insult + text(n))
+
+
 def test_page_text_and_boilerplate(spark):
     article = ("<html><head><title>t</title></head><body><header>top</header><nav>menu</nav><div class='cookie-notice'>c<div>d</div></div>"
                "<article><h1>Big &amp; small</h1><p>one<br>two \n <b>three</b><p>four<script>if (a<b) '</p>'</script><div class=comments>me too</div></article>"
