@@ -93,25 +93,28 @@ def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, block_rows:
     links) and kept (vec_id = component_id).  Vectors without a label, of
     length zero, null, or with null, NaN or infinite components have no links;
     neither do vectors of different dimension.  Rows that repeat a vec_id are
-    vectors of their own, with the same component.
+    vectors of their own, each with its own links and component.
     """
     length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x.cast("double") * x.cast("double")))
-    usable = vectors.filter(F.col("vec_id").isNotNull() & F.col("label").isNotNull()).select("vec_id", "embedding", F.struct("label", F.size("embedding").alias("width")).alias("class"), length.alias("length"))
-    usable = usable.filter((F.col("length") > 0) & (F.col("length") < float("inf")))  # null, NaN and zero fail
+    fits = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & (length > 0) & (length < float("inf"))  # null, NaN and zero fail
+    # tells rows with the same vec_id apart, unless they are alike and so have the same links
+    keyed = vectors.select("vec_id", "label", "embedding", F.when(fits, F.xxhash64("embedding", "label")).alias("vector"))
+    usable = keyed.filter("vector is not null").select("vec_id", "vector", "embedding", F.struct("label", F.size("embedding").alias("width")).alias("class"))
     blocks = usable.groupBy("class").agg((1 + F.floor(F.count("*") / block_rows)).cast("int").alias("blocks"))
     dealt = usable.join(blocks, "class").withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
     # a block meets each block of its label, itself included, in one group
     partner = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = dealt.select("*", partner.alias("partner")).select("class", "vec_id", "embedding", "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
+    dealt = dealt.select("*", partner.alias("partner")).select("class", "vec_id", "vector", "embedding", "block", F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high"))
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["vec_id"], kind="stable")
+        rows = rows.sort_values(["vec_id", "vector"], kind="stable")
         points = np.stack(rows["embedding"].to_numpy()).astype(np.float64)
         points /= np.sqrt((points ** 2).sum(axis=1))[:, None]
-        ids, low = rows["vec_id"].to_numpy(), np.flatnonzero(rows["block"] == key[1])
+        ids, vector = rows["vec_id"].to_numpy(), rows["vector"].to_numpy()
+        low = np.flatnonzero(rows["block"] == key[1])
         high = np.flatnonzero(rows["block"] == key[2])
         if not len(low) or not len(high):
-            return pd.DataFrame({"vec_id": [], "n_links": [], "root": []})
+            return pd.DataFrame({"vec_id": [], "vector": [], "n_links": [], "root_id": [], "root_vector": []})
         links = linked_pairs(points[low], points[high], min_cosine)
         if key[1] == key[2]:
             np.fill_diagonal(links, False)
@@ -122,16 +125,18 @@ def vector_links(vectors: DataFrame, min_cosine: float = MIN_COSINE, block_rows:
         at = np.argwhere(links)
         root = spanning_roots(np.column_stack([low[at[:, 0]], high[at[:, 1]]]), len(ids))
         hit = np.flatnonzero(counts)
-        return pd.DataFrame({"vec_id": ids[hit], "n_links": counts[hit], "root": ids[root[hit]]})
-
-    found = materialize(dealt.groupBy("class", "low", "high").applyInPandas(compare, "vec_id long, n_links long, root long"), "vector-links")
-    components = connected_components(found.select(F.col("vec_id").alias("a"), F.col("root").alias("b")))
-    # a repeated vec_id has as many rows as vectors, each with the links of one of them
-    repeats = usable.groupBy("vec_id").agg(F.count("*").alias("_n"))
-    counts = found.groupBy("vec_id").agg(F.sum("n_links").alias("_links")).join(repeats, "vec_id").select("vec_id", F.expr("_links div _n").alias("_links"))
-    out = vectors.select("vec_id").join(counts, "vec_id", "left").join(components, F.col("vec_id") == F.col("node"), "left")
-    component = F.coalesce("component", "vec_id")
-    return out.select("vec_id", F.coalesce("_links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+        return pd.DataFrame({"vec_id": ids[hit], "vector": vector[hit], "n_links": counts[hit], "root_id": ids[root[hit]], "root_vector": vector[root[hit]]})
+
+    found = materialize(dealt.groupBy("class", "low", "high").applyInPandas(compare, "vec_id long, vector long, n_links long, root_id long, root_vector long"), "vector-links")
+    # a node's vec_id comes first, so that a component's smallest node has its smallest vec_id
+    components = connected_components(found.select(F.struct("vec_id", "vector").alias("a"), F.struct(F.col("root_id").alias("vec_id"), F.col("root_vector").alias("vector")).alias("b")))
+    components = components.select("node.vec_id", "node.vector", F.col("component.vec_id").alias("smallest"))
+    # rows that are alike in full have counted their links together
+    alike = usable.groupBy("vec_id", "vector").agg(F.count("*").alias("rows"))
+    counts = found.groupBy("vec_id", "vector").agg(F.sum("n_links").alias("links")).join(alike, ["vec_id", "vector"]).select("vec_id", "vector", F.expr("links div rows").alias("links"))
+    out = keyed.select("vec_id", "vector").join(counts, ["vec_id", "vector"], "left").join(components, ["vec_id", "vector"], "left")
+    component = F.coalesce("smallest", "vec_id")
+    return out.select("vec_id", F.coalesce("links", F.lit(0)).cast("long").alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
 
 
 def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,6 +36,13 @@ def test_links_match_brute_force(spark, vectors, block_rows):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_rows_that_repeat_an_id_have_links_of_their_own(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (2, [0.0, 1.0]), (2, None), (2, [0.0, 0.0]), (3, [0.01, 1.0]), (4, [0.5, -1.0]), (4, [0.5, -1.0])]
+    got = vector_links.vector_links(spark.createDataFrame([(i, v, 1, "x") for i, v in rows], SCHEMA)).collect()
+    want = [(1, 1, 1, True), (2, 1, 1, False), (2, 1, 2, True), (2, 0, 2, True), (2, 0, 2, True), (3, 1, 2, False), (4, 1, 4, True), (4, 1, 4, True)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 @pytest.mark.parametrize("block_rows", [4096, 50])
 def test_top_k_matches_brute_force(spark, vectors, block_rows):
     whole = [(i, np.floor(v * 256).astype(int)) for i, v, _ in usable(vectors)]
