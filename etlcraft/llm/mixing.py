@@ -61,14 +61,15 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, evenne
     def cdf(rates: pd.Series) -> pd.Series:
         return rates.map(poisson_cdf)
 
-    rates = materialize(source_rates(docs, weights, evenness, epochs).select(F.col("source").alias("_source"), cdf("rate").alias("_cdf")), "source-rates")
+    rates = materialize(source_rates(docs, weights, evenness, epochs).select(F.col("source"), cdf("rate").alias("cdf")), "source-rates")
     own = [c for c in docs.columns if c != "copy"]
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) * F.lit(2.0 ** -53)
-    drawn = docs.select(*own, uniform.alias("_u")).join(rates, F.col("source").eqNullSafe(F.col("_source")))
-    copies = F.expr("sequence(1, size(filter(_cdf, c -> c <= _u)))")
-    repeated = drawn.filter("_cdf[0] <= _u").select(*own, F.explode(copies).alias("copy"))
-    order = F.xxhash64(F.lit(seed + 1), "doc_id", "copy")
-    return repeated.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
+    # the document's columns travel as one, whatever their names
+    drawn = docs.select(F.struct(*own).alias("document"), uniform.alias("drawn")).join(rates, F.col("document.source").eqNullSafe(F.col("source")))
+    copies = F.expr("sequence(1, size(filter(cdf, c -> c <= drawn)))")
+    repeated = drawn.filter("cdf[0] <= drawn").select("document", F.explode(copies).alias("copy"))
+    order = F.xxhash64(F.lit(seed + 1), "document.doc_id", "copy")
+    return repeated.withColumn("order", order).repartition("order").sortWithinPartitions("order").select("document.*", "copy")
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -141,7 +141,7 @@ def train(docs: DataFrame, labels: DataFrame, per_class: int = SAMPLE_PER_CLASS)
 
 def score_texts(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """All rows and columns of ``docs`` with ``score`` from 0 to 1 added; a null text is scored as an empty one."""
-    own = [c for c in docs.columns if c not in ("score", "_text")]
+    own = [c for c in docs.columns if c != "score"]
     shared = docs.sparkSession.sparkContext.broadcast(model)  # a fixed size: one weight for each slot
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -154,6 +154,17 @@ def test_mixing_repeats_sources_to_their_weights(spark):
     assert one == sorted(map(tuple, mixing.mix_sources(docs.repartition(7)).collect()), key=str)
 
 
+def test_mixing_keeps_columns_of_any_name(spark):
+    docs = spark.createDataFrame([(k, "text", "s", k, k, k) for k in range(50)], "doc_id long, text string, source string, cdf long, drawn long, document long")
+    got = mixing.mix_sources(docs, epochs=3.0)
+    assert got.columns == [*docs.columns, "copy"]
+    assert got.count() > 50 and got.filter("cdf <> doc_id or drawn <> doc_id or document <> doc_id").isEmpty()
+
+
+def test_a_quote_that_is_never_closed_leaves_no_markup():
+    assert html_text.page_blocks('<p title="x>hello</p><p>there</p>') == (["hello", "there"], False)
+
+
 def test_poisson_quantiles():
     for rate in (0.3, 4.0, 900.0):
         cdf = mixing.poisson_cdf(rate)
