@@ -4,10 +4,11 @@ Two texts are linked if the Jaccard similarity of their sets of five-word
 shingles is at least a threshold.  Texts with the same shingles are handled as
 one.  Each run of the join samples a token (one of a text's minimum hashes) and
 splits the texts by it; small buckets are compared in full.  In a large bucket
-every text is compared with one of them, the centre.  Texts very near it are done,
-as whatever resembles them is then linked to the centre too; the others are split
-again, by several tokens at once, so that a pair parted by one token can meet
-under another.  There are as many runs as a pair at the threshold needs to be
+every text is compared with the bucket's typical signature.  Texts near that are
+done, as whatever resembles them cannot be far from it and is linked to them; the
+others are split again, by several tokens at once, so that a pair parted by one
+token can meet under another.  Copies with edits of their own lie nearer to the
+typical signature than to each other, so that a large group of them is done early.  There are as many runs as a pair at the threshold needs to be
 found with the wanted probability at any depth.  Pairs that look
 similar by their minimum hashes form families, and within a family every pair is
 checked on whole shingle sets, in tiles of bounded size.
@@ -23,7 +24,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import BinaryType, IntegerType
 
 from etlcraft.llm.components import connected_components
 from etlcraft.llm.shingles import mixed, shingle_hashes
@@ -35,7 +36,8 @@ MIN_JACCARD = 0.8
 RECALL = 0.99999
 TOKENS = 48  # minimum hashes of a text
 BUCKET_ROWS = 100  # larger buckets are split again
-NEAR_CENTRE = 8  # texts that differ from the centre in so many tokens at most are not split again
+NEAR_TYPICAL = 14  # texts that differ from their bucket's typical signature in so many tokens at most are not split again
+TYPICAL_OF = 64  # texts of a bucket that give its typical signature
 MAX_DEPTH = 6  # texts that share so many sampled tokens are one family without a comparison
 TILE_ROWS = 512
 _SEEDS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
@@ -95,6 +97,16 @@ def _differing(signature: pd.Series, other: pd.Series) -> pd.Series:
     return pd.Series((a != b).sum(axis=1), dtype="int32")
 
 
+@F.pandas_udf(BinaryType())
+def _typical(signatures: pd.Series) -> pd.Series:
+    """The most common value of each token among several signatures."""
+    def most_common(tokens: np.ndarray) -> int:
+        values, counts = np.unique(tokens, return_counts=True)
+        return values[counts.argmax()]
+
+    return signatures.map(lambda some: np.apply_along_axis(most_common, 0, np.frombuffer(b"".join(some), "<u4").reshape(-1, TOKENS)).astype("<u4").tobytes())
+
+
 def candidate_links(classes: DataFrame, min_jaccard: float = MIN_JACCARD, recall: float = RECALL) -> DataFrame:
     """Links (a, b) that join the keys of ``classes`` (key, signature) into families of possibly similar texts."""
     least, runs, branches = search_plan(min_jaccard, recall)
@@ -111,14 +123,16 @@ def candidate_links(classes: DataFrame, min_jaccard: float = MIN_JACCARD, recall
         elif large.isEmpty():
             break
         else:
-            centres = large.select("path", "centre").distinct()
-            centres = centres.join(classes.select(F.col("key").alias("centre"), F.col("signature").alias("other")), "centre").select("path", "other")
-            measured = large.join(classes, "key").join(centres, "path").select("key", "path", "centre", _differing("signature", "other").alias("differing"))
-            measured = materialize(measured, "centre-distances")
-            # two texts that differ in d tokens differ from a third in numbers at most d apart
-            near = measured.filter(F.col("differing") <= TOKENS - least + NEAR_CENTRE)
-            found.append(near.select(F.col("key").alias("a"), F.col("centre").alias("b")))
-            rest = measured.filter(F.col("differing") > NEAR_CENTRE).join(classes, "key")
+            slot = F.pmod(F.xxhash64("key", "path"), F.lit(TYPICAL_OF)).alias("slot")
+            some = large.groupBy("path", slot).agg(F.min("key").alias("key")).join(classes, "key")
+            typical = some.groupBy("path").agg(F.collect_list("signature").alias("some")).select("path", _typical("some").alias("other"))
+            measured = large.join(classes, "key").join(typical, "path").select("key", "path", _differing("signature", "other").alias("differing"))
+            measured = materialize(measured, "typical-distances")
+            # two texts that differ in d tokens differ from a third signature in numbers at most d apart
+            done = measured.filter(F.col("differing") <= NEAR_TYPICAL).groupBy("path").agg(F.min("key").alias("hub"), F.max("differing").alias("reach"))
+            near = measured.join(done, "path").filter(F.col("differing") <= TOKENS - least + F.col("reach"))
+            found.append(near.select(F.col("key").alias("a"), F.col("hub").alias("b")))
+            rest = measured.filter(F.col("differing") > NEAR_TYPICAL).join(classes, "key")
             rest = rest.select("key", "path", "signature", F.explode(F.sequence(F.lit(0), F.lit(branches - 1))).alias("branch"))
             token = F.pmod(F.xxhash64("path") % TOKENS + F.col("branch") * max(1, TOKENS // branches), F.lit(TOKENS))
             members = rest.select("key", _part("path", token, "branch").alias("path"))
