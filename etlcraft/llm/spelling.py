@@ -141,6 +141,18 @@ def _by_word(words: DataFrame, rows_of: Callable[[list[str]], Iterator[pa.Record
     return words.select("word").mapInArrow(run, schema)
 
 
+def edited_states(words: DataFrame, edges: DataFrame) -> DataFrame:
+    """The frontier just after each word's edit: word, position, node and the spans still to be followed."""
+    # a word has many states, more than the planner expects of the small table they come from: no broadcast
+    states = _by_word(words, first_states, _STATES).hint("merge")
+    # the replaced character: any other one that leaves the same node; the pair's smaller character looks for the larger
+    branches = edges.filter("kind = 'replace'").groupBy("node").agg(F.collect_set(F.struct("label", "child")).alias("branches"))
+    replaced = (states.filter("kind = 'replace'").join(branches.filter(F.size("branches") > 1), "node")
+                .select("word", "position", F.explode(F.expr("filter(branches, b -> b.label > label)")).alias("branch"), "rest")
+                .select("word", "position", F.col("branch.child").alias("node"), "rest"))
+    return replaced.unionByName(states.filter("kind = 'delete'").select("word", "position", "node", "rest"))
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """All pairs (word, near) of distinct texts in ``word`` that are one edit apart, in both orders.
 
@@ -149,14 +161,7 @@ def near_words(words: DataFrame) -> DataFrame:
     words = words.select("word").filter("word <> ''").distinct()
     spark = words.sparkSession
     edges = materialize(_by_word(words, trie_edges, _EDGES), "trie-edges")
-    states = _by_word(words, first_states, _STATES)
-    # the replaced character: any other one that leaves the same node; the pair's smaller character looks for the larger
-    branches = edges.filter("kind = 'replace'").groupBy("node").agg(F.collect_set(F.struct("label", "child")).alias("branches"))
-    replaced = (states.filter("kind = 'replace'").join(branches.filter(F.size("branches") > 1), "node")
-                .select("word", "position", F.explode(F.expr("filter(branches, b -> b.label > label)")).alias("branch"), "rest")
-                .select("word", "position", F.col("branch.child").alias("node"), "rest"))
-    deleted = states.filter("kind = 'delete'").select("word", "position", "node", "rest")
-    frontier = materialize(replaced.unionByName(deleted), "trie-frontier")
+    frontier = materialize(edited_states(words, edges), "trie-frontier")
     follow = edges.filter("kind = 'follow'").groupBy("node", "label").agg(F.min("child").alias("child"))
     ended = []
     while True:

@@ -5,6 +5,7 @@ import random
 import pytest
 
 from etlcraft.llm import spelling
+from etlcraft.session import materialize
 
 
 def one_edit(a, b):
@@ -31,6 +32,14 @@ def test_near_words_match_brute_force(spark, words):
     assert len(got) == len(set(got)) and set(got) == want
 
 
+def test_states_are_not_broadcast(spark, capsys):
+    words = materialize(spark.createDataFrame([("letters",), ("latters",)], "word string"), "words")  # a stored table, known to be small
+    edges = materialize(spelling._by_word(words, spelling.trie_edges, spelling._EDGES), "edges")
+    spelling.edited_states(words, edges).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_forms_and_roots(spark):
     counts = {"receive": 5000, "recieve": 40, "recive": 500, "reciev": 4, "receives": 900, "unrelated": 3, "untie": 30, "untia": 300, "untib": 300, "untic": 2}
     got = {r["word"]: tuple(r)[1:] for r in spelling.variant_groups(spark.createDataFrame([*counts.items(), (None, 7)], "word string, n long")).collect()}
