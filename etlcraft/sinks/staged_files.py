@@ -22,6 +22,8 @@ from dataclasses import dataclass
 
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute
+from pyarrow import csv
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,9 +43,11 @@ class TaskFolder(WriterCommitMessage):
     name: str | None
 
 
-def csv_line(values) -> str:
-    """Values in the spreadsheet dialect: text is quoted, a null is an empty field."""
-    return ",".join("" if v is None else '"' + v.replace('"', '""') + '"' if isinstance(v, str) else str(v) for v in values) + "\n"
+def csv_lines(rows: pa.RecordBatch) -> pa.Buffer:
+    """Rows in the spreadsheet dialect: text is quoted, a null is an empty field."""
+    out = pa.BufferOutputStream()
+    csv.write_csv(rows, out, csv.WriteOptions(include_header=False, quoting_style="needed"))
+    return out.getvalue()
 
 
 class CsvPerSource(DataSource):
@@ -72,21 +76,23 @@ class _CsvPerSourceWriter(DataSourceArrowWriter):
         listed, out = [], None
         try:
             for batch in iterator:
-                for *facts, has_row, values in zip(*[c.to_pylist() for c in batch.columns[:len(FILE_COLUMNS)]],
-                                                   zip(*[c.to_pylist() for c in batch.columns[len(FILE_COLUMNS):]], strict=True), strict=True):
-                    if not listed or listed[-1]["source_file"] != facts[0]:
+                facts, values = batch.select(FILE_COLUMNS), batch.select(self.columns)
+                ends = pa.compute.run_end_encode(facts["source_file"]).run_ends.to_pylist()
+                for start, end in zip([0, *ends], ends):  # the rows of one source
+                    *own, has_row = (facts[c][start].as_py() for c in FILE_COLUMNS)
+                    if not listed or listed[-1]["source_file"] != own[0]:
                         if out:
                             out.close()
                         if not listed:
                             store.create_dir(folder)
                         out = None
-                        listed.append({**dict(zip(FILE_COLUMNS, facts)), "written": None})
+                        listed.append({**dict(zip(FILE_COLUMNS, own)), "written": None})
                     if has_row:
                         if not out:
                             listed[-1]["written"] = f"{len(listed)}.csv"
                             out = store.open_output_stream(f"{folder}/{len(listed)}.csv", buffer_size=1 << 16)
                             out.write((BOM + ",".join(self.columns) + "\n").encode())
-                        out.write(csv_line(values).encode("utf-8", "replace"))
+                        out.write(csv_lines(values.slice(start, end - start)))
             if out:
                 out.close()
             if not listed:
