@@ -21,6 +21,10 @@ from pyspark.sql import types as T
 from etlcraft.functions.numeric import mean_half_even
 from etlcraft.plans.metrics import DailyMetricsTable
 from etlcraft.plans.places import has_rating_value
+from etlcraft.session import materialize
+
+#: Partitions of the running totals at most.  There is one row per date, and each partition has files to write in every micro-batch.
+STATE_PARTITIONS = 8
 
 
 def running_day_totals(records: DataFrame) -> DataFrame:
@@ -34,15 +38,16 @@ def running_day_totals(records: DataFrame) -> DataFrame:
 
 
 def upsert_totals(table: DailyMetricsTable, totals: DataFrame, clock: dt.datetime | str) -> None:
-    """Upsert the touched dates that have a numeric rating."""
-    batch = (totals.where(F.col("__numeric") > 0)
-             .select("metric_date", "average_rating", "total_places", "places_with_rating"))
-    batch.persist()
-    try:
-        if not batch.isEmpty():
-            table.upsert(batch, clock, batch_is_unique=True)
-    finally:
-        batch.unpersist()
+    """Upsert the touched dates that have a numeric rating.
+
+    They are stored and read back in the table's session: a stream's own has
+    no adaptive execution, and would deal these few rows to all shuffle
+    partitions in each step of the upsert.
+    """
+    batch = materialize(totals.where(F.col("__numeric") > 0)
+                        .select("metric_date", "average_rating", "total_places", "places_with_rating"), "metric-totals", table.spark)
+    if not batch.isEmpty():
+        table.upsert(batch, clock, batch_is_unique=True)
 
 
 def run_metrics_stream(spark: SparkSession, landing: str, schema: T.StructType, table: DailyMetricsTable, checkpoint: str,
@@ -52,9 +57,14 @@ def run_metrics_stream(spark: SparkSession, landing: str, schema: T.StructType,
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     totals = running_day_totals(reader.load(landing))
-    query = (totals.writeStream.outputMode("update")
-             .foreachBatch(lambda df, batch_id: upsert_totals(table, df, clock))
-             .option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .start())
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", min(int(partitions), STATE_PARTITIONS))
+    try:  # a stream keeps the settings that it starts with
+        query = (totals.writeStream.outputMode("update")
+                 .foreachBatch(lambda df, batch_id: upsert_totals(table, df, clock))
+                 .option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True)
+                 .start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     query.awaitTermination()

@@ -188,6 +188,31 @@ def test_metrics_stream_restart_after_a_failed_batch(spark, workdir, monkeypatch
     assert got == {"2026-01-01": (3.0, 2), "2026-01-02": (3.0, 1)}
 
 
+def test_metrics_stream_handles_its_few_rows_in_few_tasks(spark, workdir, monkeypatch):
+    rows = spark.createDataFrame([("2026-01-01", 4.0, "4.0")], "run_date string, totalScore double, score_raw string")
+    rows = rows.withColumn("run_date", F.col("run_date").cast("date"))
+    rows.write.parquet(f"{workdir}/landing")
+    table = DailyMetricsTable(spark, f"{workdir}/metrics")
+    table.create_if_absent()
+    adaptive, upsert = [], DailyMetricsTable.upsert
+
+    def watched(self, batch, *args, **kwargs):
+        adaptive.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
+        return upsert(self, batch, *args, **kwargs)
+
+    monkeypatch.setattr(DailyMetricsTable, "upsert", watched)
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        run_metrics_stream(spark, f"{workdir}/landing", rows.schema, table, f"{workdir}/ckpt", "2026-04-01 06:00:00")
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert len([n for n in os.listdir(f"{workdir}/ckpt/state/0") if n.isdigit()]) <= 8
+    assert adaptive == ["true"]
+    assert [(r.average_rating, r.total_places) for r in table.read().collect()] == [(4.0, 1)]
+
+
 def test_raw_place_files_as_json_lines(spark, workdir):
     root = f"{workdir}/bucket"
     # Place records are made up for the test.
