@@ -18,7 +18,7 @@ from etlcraft.operators.reshape import explode_struct_list
 from etlcraft.plans.places import PLACE_RECORD_SCHEMA
 from etlcraft.sinks import fs
 from etlcraft.sinks.staged_files import FILE_COLUMNS, finish_moves, staged_files, write_per_source
-from etlcraft.sources.files import cast_detected, read_csv, source_file_path
+from etlcraft.sources.files import cast_detected, read_csv, source_file_name, source_file_path
 from etlcraft.sources.tables import read_table
 
 REVIEW_COLUMNS = ["source_file", "author_name", "rating"]
@@ -114,7 +114,7 @@ def read_staged(spark: SparkSession, root: str, run_id: str) -> DataFrame:
     """All review rows that a run has staged, with the source file they came from."""
     if not fs.exists(spark, f"{root}/staging"):
         return spark.createDataFrame([], "source_file string, author_name string, rating bigint")
-    rows = read_csv(spark, f"{root}/staging/transformed_*_{run_id}.csv", schema=STAGED_SCHEMA).withColumn("staged_name", F.substring_index(source_file_path(), "/", -1))
+    rows = read_csv(spark, f"{root}/staging/transformed_*_{run_id}.csv", schema=STAGED_SCHEMA).withColumn("staged_name", source_file_name())
     return rows.join(staged_files(spark, root, run_id), "staged_name").select(*REVIEW_COLUMNS)
 
 

@@ -213,6 +213,15 @@ def test_metrics_stream_handles_its_few_rows_in_few_tasks(spark, workdir, monkey
     assert [(r.average_rating, r.total_places) for r in table.read().collect()] == [(4.0, 1)]
 
 
+def test_plain_file_names_are_not_decoded_for_every_row(spark, workdir):
+    from etlcraft.sources.files import source_file_path
+    for name in ("plain.txt", "a+b é%.txt"):
+        _write(f"{workdir}/names/{name}", "1\n")
+    found = spark.read.text(f"{workdir}/names").select(source_file_path().alias("path"))
+    assert sorted(r.path.rsplit("/", 1)[-1] for r in found.collect()) == ["a+b é%.txt", "plain.txt"]
+    assert "CASE WHEN Contains(" in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_raw_place_files_as_json_lines(spark, workdir):
     root = f"{workdir}/bucket"
     # Place records are made up for the test.
