@@ -22,7 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from etlcraft.llm.tokens import default_tokenizer, encoder
+from etlcraft.llm.tokens import default_tokenizer, encoder, forget_encoders
 from etlcraft.session import new_work_location
 from etlcraft.sources.tables import read_table
 
@@ -135,6 +135,7 @@ def read_token_files(spark: SparkSession, location: str, with_ids: bool = False)
     kind = dict(stored.dtypes)["doc_ids"][6:-1]
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        forget_encoders()  # the worker may have written the files before
         for batch in batches:
             for row in range(len(batch)):
                 lengths = batch["lengths"][row].values.to_numpy()

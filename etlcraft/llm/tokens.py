@@ -90,3 +90,8 @@ def encoder(path: str) -> PieceEncoder:
     if path not in _encoders:
         _encoders[path] = PieceEncoder(path)
     return _encoders[path]
+
+
+def forget_encoders() -> None:
+    """Free what this Python worker remembers of pieces, for tasks that come after all tokenizing."""
+    _encoders.clear()

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from etlcraft.llm import html_text, mixing, packing, shingle_join, substring_dedup, token_files, toxicity, url_filter
 from etlcraft.llm.collection_bwt import least_owner_of_windows
-from etlcraft.llm.tokens import PieceEncoder, default_tokenizer
+from etlcraft.llm.tokens import PieceEncoder, default_tokenizer, encoder, forget_encoders
 from etlcraft.session import materialize
 
 SCHEMA = "doc_id long, text string, source string, copy string, score string"
@@ -72,6 +72,15 @@ def test_token_files_round_trip(spark, rows, tmp_path_factory):
     assert got.start.tolist() == [0, *np.cumsum(got.n_tokens)[:-1]]
 
 
+def test_a_forgotten_encoder_starts_afresh():
+    first = encoder(default_tokenizer())
+    ids = list(first.encode(["some words, some more"]))
+    forget_encoders()
+    again = encoder(default_tokenizer())
+    assert again is not first and not again.known
+    assert list(again.encode(["some words, some more"])) == ids
+
+
 def test_any_token_is_read_alone():
     ids = np.random.default_rng(1).choice([0, 3, 255, 256, 50256, 70_000, 2**32 - 1], 2000).astype(np.uint32)
     codes = token_files.TokenCodes(token_files.encode_ids(ids))
