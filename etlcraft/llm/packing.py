@@ -43,7 +43,7 @@ def token_pieces(docs: DataFrame, capacity: int = CAPACITY, tokenizer: str | Non
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for row, ids in enumerate(encoder(path).encode(batch["text"].to_pylist())):
+            for row, ids in enumerate(encoder(path).encode_column(batch["text"])):
                 ids += end
                 size = len(ids) // 4
                 first = (size - 1) % capacity + 1

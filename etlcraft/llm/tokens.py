@@ -7,6 +7,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: White space as the byte-level pre-tokenizer sees it (Unicode's White_Space).
@@ -16,8 +17,10 @@ _PIECES = re.compile(f" ?[^{_WS}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+").findall
 #: Marks that end many words; an apostrophe is not one, because it also begins endings such as 's.
 _MARKS = "!#$%&()*+,-./:;<=>?@[]^_`{|}~"
 
-#: Pieces that a Python worker remembers before it starts afresh; bounds its memory.
-CACHED_PIECES = 1_200_000
+#: Pieces that a Python worker remembers before it forgets the rare ones; bounds its memory to some 120 MB.
+CACHED_PIECES = 600_000
+#: Texts split into pieces at once.
+BLOCK_TEXTS = 256
 _encoders: dict[str, PieceEncoder] = {}
 
 
@@ -31,7 +34,8 @@ class PieceEncoder:
 
     A byte-level BPE never merges across the boundary between a word and the
     white space after it, so a text's ids are those of its space-separated
-    pieces in turn.  Words repeat, so most pieces are looked up.
+    pieces in turn.  Words repeat, so most pieces are looked up.  Once
+    ``cached_pieces`` are known, those met in a single block of texts are forgotten.
     """
 
     def __init__(self, path: str, cached_pieces: int = CACHED_PIECES):
@@ -40,6 +44,7 @@ class PieceEncoder:
         self.newline = self._ids("\n")[0]
         self.cached_pieces = cached_pieces
         self.known: dict[str, bytes] = {}
+        self.repeated: set[str] = set()  # known pieces that a later block had again
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
@@ -56,8 +61,8 @@ class PieceEncoder:
             else:
                 plain.add(piece)
         words = [w for w in plain if w not in self.known]
-        for at in range(0, len(words), 1000):  # one call for many words, which newlines keep apart
-            some = words[at:at + 1000]
+        for at in range(0, len(words), 100):  # one call for many words, which newlines keep apart
+            some = words[at:at + 100]
             ids = self._ids("\n".join(some))
             ends = np.append(np.flatnonzero(ids == self.newline), len(ids)) * 4
             raw, start = ids.tobytes(), 0
@@ -67,16 +72,27 @@ class PieceEncoder:
         for piece, word, marks in marked:
             self.known[piece] = self.known[word] + self.known[marks]
 
+    def _forget_rare(self) -> None:
+        kept = self.repeated if len(self.repeated) <= self.cached_pieces // 2 else set()
+        self.known = {p: self.known[p] for p in kept}
+        self.repeated = set()
+
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """As ``encode``, with only one block of the column as Python strings at a time."""
+        for at in range(0, len(texts), BLOCK_TEXTS):
+            yield from self.encode(texts.slice(at, BLOCK_TEXTS).to_pylist())
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        for at in range(0, len(texts), 256):
-            some = texts[at:at + 256]
+        for at in range(0, len(texts), BLOCK_TEXTS):
+            some = texts[at:at + BLOCK_TEXTS]
             split = [_PIECES(t) for t in some]
             pieces = set().union(*split)
-            fresh = {p for p in pieces if p not in self.known}
+            fresh = pieces.difference(self.known)
+            self.repeated.update(pieces - fresh)
             if len(self.known) + len(fresh) > self.cached_pieces:
-                self.known.clear()
-                fresh = pieces
+                self._forget_rare()
+                fresh = pieces.difference(self.known)
             self._learn(fresh)
             for text, own in zip(some, split, strict=True):
                 if any(s in text for s in self.special):  # such a token also splits white space

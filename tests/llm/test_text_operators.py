@@ -5,12 +5,13 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from etlcraft.llm import html_text, mixing, packing, shingle_join, substring_dedup, token_files, toxicity, url_filter
 from etlcraft.llm.collection_bwt import least_owner_of_windows
-from etlcraft.llm.tokens import PieceEncoder, default_tokenizer, encoder, forget_encoders
+from etlcraft.llm.tokens import BLOCK_TEXTS, PieceEncoder, default_tokenizer, encoder, forget_encoders
 from etlcraft.session import materialize
 
 SCHEMA = "doc_id long, text string, source string, copy string, score string"
@@ -72,6 +73,24 @@ def test_token_files_round_trip(spark, rows, tmp_path_factory):
     assert got.start.tolist() == [0, *np.cumsum(got.n_tokens)[:-1]]
 
 
+def test_a_full_encoder_forgets_only_rare_words():
+    encoder = PieceEncoder(default_tokenizer(), cached_pieces=1000)
+    for block in range(20):  # words made up for the test: one in every block, the others once
+        list(encoder.encode([" often" + "".join(f" once{block}x{k}" for k in range(100))]))
+        assert len(encoder.known) <= 1000
+        assert " often" in encoder.known
+    assert " once0x0" not in encoder.known
+
+
+def test_a_column_is_encoded_a_block_at_a_time():
+    encoder, sizes = PieceEncoder(default_tokenizer()), []
+    whole, texts = encoder.encode, [f"text {k}" for k in range(1000)]
+    expected = list(whole(texts))
+    encoder.encode = lambda some: sizes.append(len(some)) or whole(some)
+    assert list(encoder.encode_column(pa.array(texts))) == expected
+    assert sum(sizes) == 1000 and max(sizes) <= BLOCK_TEXTS
+
+
 def test_a_forgotten_encoder_starts_afresh():
     first = encoder(default_tokenizer())
     ids = list(first.encode(["some words, some more"]))
