@@ -113,13 +113,16 @@ def write_token_files(docs: DataFrame, location: str, tokenizer: str | None = No
             return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([number], pa.int32()), pa.array([size], pa.int64()), pa.ListArray.from_arrays(one, key), pa.ListArray.from_arrays(one, lengths), pa.array([codes], pa.binary())], names)
 
         for batch in batches:
-            for row, own in enumerate(encoder(path).encode(batch["text"].to_pylist())):
+            first = 0  # row of the batch whose doc_id the open segment still lacks
+            for row, own in enumerate(encoder(path).encode_column(batch["text"])):
                 ids.append(own + last)
-                keys.append(batch["doc_id"].slice(row, 1))
                 size += len(own) // 4 + 1
                 if size >= segment_ids:
+                    keys.append(batch["doc_id"].slice(first, row + 1 - first))
                     yield close()
-                    ids, keys, size, number = [], [], 0, number + 1
+                    ids, keys, size, number, first = [], [], 0, number + 1, row + 1
+            # copied, as a slice would keep the texts of the whole batch in memory
+            keys.append(batch["doc_id"].take(pa.array(range(first, len(batch)), pa.int64())))
         if ids:
             yield close()
 
