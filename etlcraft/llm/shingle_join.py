@@ -3,8 +3,10 @@
 Two texts are linked if the Jaccard similarity of their sets of five-word
 shingles is at least a threshold.  Texts with the same shingles are handled as
 one.  Each run of the join samples a token (one of a text's minimum hashes) and
-splits the texts by it; small buckets are compared in full.  In a large bucket
-every text is compared with the bucket's typical signature.  Texts near that are
+splits the texts by it; small buckets are compared in full.  At first all tokens
+are tried: a text with few tokens in large buckets, such as one that only shares a
+common line with many others, has met whatever resembles it in a small one and is
+done.  In a large bucket every other text is compared with the bucket's typical signature.  Texts near that are
 done, as whatever resembles them cannot be far from it and is linked to them; the
 others are split again, by several tokens at once, so that a pair parted by one
 token can meet under another.  Copies with edits of their own lie nearer to the
@@ -111,13 +113,15 @@ def candidate_links(classes: DataFrame, min_jaccard: float = MIN_JACCARD, recall
     """Links (a, b) that join the keys of ``classes`` (key, signature) into families of possibly similar texts."""
     least, runs, branches = search_plan(min_jaccard, recall)
     found: list[DataFrame] = []
-    members = classes.select("key", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"), "signature")
-    members = members.select("key", _part("run", F.col("run") % TOKENS).alias("path"))
+    members = classes.select("key", F.explode(F.sequence(F.lit(0), F.lit(max(runs, TOKENS) - 1))).alias("run"), "signature")
+    members = members.select("key", "run", _part("run", F.col("run") % TOKENS).alias("path"))
     for depth in range(1, MAX_DEPTH + 1):
         sizes = members.groupBy("path").agg(F.count("*").alias("size"), F.min_by("key", F.xxhash64("key", "path")).alias("centre")).filter("size > 1")
         shared = materialize(members.join(sizes, "path"), "buckets")
         found.append(_compare_buckets(shared.filter(F.col("size") <= BUCKET_ROWS), classes, least))
         large = shared.filter(F.col("size") > BUCKET_ROWS)
+        if depth == 1:
+            large = _crowded(large, least, runs)
         if depth == MAX_DEPTH:
             found.append(large.select(F.col("key").alias("a"), F.col("centre").alias("b")))
         elif large.isEmpty():
@@ -142,6 +146,16 @@ def candidate_links(classes: DataFrame, min_jaccard: float = MIN_JACCARD, recall
     return out
 
 
+def _crowded(large: DataFrame, least: int, runs: int) -> DataFrame:
+    """The rows of the first ``runs`` in ``large`` (key, run, ...) whose texts have ``least`` tokens or more in large buckets.
+
+    Any other text shares a token of a small bucket with each text that resembles it, and was compared there.
+    """
+    common = large.filter(F.col("run") < TOKENS).groupBy("key").agg(F.count("*").alias("common"))
+    crowded = common.filter(F.col("common") >= least).select("key")
+    return materialize(large.filter(F.col("run") < runs).join(crowded, "key", "left_semi"), "crowded-buckets")
+
+
 def _compare_buckets(members: DataFrame, classes: DataFrame, least: int) -> DataFrame:
     """Link the texts of each bucket that share ``least`` tokens; several whole buckets make a group."""
     groups = 1 + members.count() // 20_000

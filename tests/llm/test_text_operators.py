@@ -173,6 +173,17 @@ def test_longer_texts_are_linked_to_a_large_group_of_near_copies(spark):
     assert len(got) == 300 and {r.class_id for r in got} == {0} and min(r.n_links for r in got) >= 1000
 
 
+def test_texts_that_only_share_a_line_are_not_split_again(spark, monkeypatch):
+    """1,000 texts with one line in common, each with one near copy."""
+    line, steps = " ".join(f"word{k}" for k in range(16)), []
+    own = [f"{line} " + " ".join(f"own{k}x{j}" for j in range(40)) for k in range(1000)]
+    rows = [(k, t) for k, t in enumerate(own)] + [(1000 + k, f"{t} tail") for k, t in enumerate(own)]
+    monkeypatch.setattr(shingle_join, "materialize", lambda df, label: steps.append(label) or materialize(df, label))
+    got = shingle_join.similar_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in got) == [(k, k % 1000, 1) for k in range(2000)]
+    assert "typical-distances" not in steps
+
+
 def test_mixing_repeats_sources_to_their_weights(spark):
     docs = frame(spark, [(k, "abc", "big" if k % 10 else "small") for k in range(20_000)] + [(-1, None, None)])
     got = mixing.mix_sources(docs, weights={"big": 1.0, "small": 1.0}).groupBy("source").count().collect()
