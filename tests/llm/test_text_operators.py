@@ -82,6 +82,12 @@ def test_a_full_encoder_forgets_only_rare_words():
     assert " once0x0" not in encoder.known
 
 
+def test_a_word_is_remembered_once_whatever_marks_follow_it():
+    encoder = PieceEncoder(default_tokenizer())
+    list(encoder.encode(["A word, a word; (word)."]))
+    assert {" word", ",", ";"} <= set(encoder.known) and {" word,", " word;"}.isdisjoint(encoder.known)
+
+
 def test_a_column_is_encoded_a_block_at_a_time():
     encoder, sizes = PieceEncoder(default_tokenizer()), []
     whole, texts = encoder.encode, [f"text {k}" for k in range(1000)]
