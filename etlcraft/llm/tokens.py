@@ -157,5 +157,9 @@ def encoder(path: str) -> PieceEncoder:
 
 
 def forget_encoders() -> None:
-    """Free what this Python worker remembers of pieces, for tasks that come after all tokenizing."""
+    """Free what this Python worker remembers of pieces, for tasks that come after all tokenizing.
+
+    Arrow keeps freed memory for later; it goes back to the system as well.
+    """
     _encoders.clear()
+    pa.default_memory_pool().release_unused()

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from etlcraft.llm import html_text, mixing, packing, shingle_join, substring_dedup, token_files, toxicity, url_filter
+from etlcraft.llm import html_text, mixing, packing, shingle_join, substring_dedup, token_files, tokens, toxicity, url_filter
 from etlcraft.llm.collection_bwt import least_owner_of_windows
 from etlcraft.llm.tokens import BLOCK_TEXTS, PieceEncoder, default_tokenizer, encoder, forget_encoders
 from etlcraft.session import materialize
@@ -97,6 +97,15 @@ def test_a_column_is_encoded_a_block_at_a_time():
     assert sum(sizes) == 1000 and max(sizes) <= BLOCK_TEXTS
 
 
+def test_long_texts_are_encoded_in_smaller_blocks(monkeypatch):
+    monkeypatch.setattr(tokens, "BLOCK_BYTES", 1000)
+    encoder, sizes = PieceEncoder(default_tokenizer()), []
+    whole, texts = encoder.encode, ["four" * 100] * 5 + ["", "long" * 1000, "end"]
+    encoder.encode = lambda some: sizes.append(len(some)) or whole(some)
+    assert list(encoder.encode_column(pa.array(texts))) == list(whole(texts))
+    assert sizes == [2, 2, 2, 1, 1]
+
+
 def test_a_forgotten_encoder_starts_afresh():
     first = encoder(default_tokenizer())
     ids = list(first.encode(["some words, some more"]))
