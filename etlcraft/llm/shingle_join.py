@@ -121,39 +121,38 @@ def candidate_links(classes: DataFrame, min_jaccard: float = MIN_JACCARD, recall
         found.append(_compare_buckets(shared.filter(F.col("size") <= BUCKET_ROWS), classes, least))
         large = shared.filter(F.col("size") > BUCKET_ROWS)
         if depth == 1:
-            large = _crowded(large, least, runs)
+            large = _crowded(large, classes, least, runs)  # from here on, rows carry their signature
         if depth == MAX_DEPTH:
             found.append(large.select(F.col("key").alias("a"), F.col("centre").alias("b")))
         elif large.isEmpty():
             break
         else:
             slot = F.pmod(F.xxhash64("key", "path"), F.lit(TYPICAL_OF)).alias("slot")
-            some = large.groupBy("path", slot).agg(F.min("key").alias("key")).join(classes, "key")
+            some = large.groupBy("path", slot).agg(F.min_by("signature", "key").alias("signature"))
             typical = some.groupBy("path").agg(F.collect_list("signature").alias("some")).select("path", _typical("some").alias("other"))
-            measured = large.join(classes, "key").join(typical, "path").select("key", "path", _differing("signature", "other").alias("differing"))
+            measured = large.join(typical, "path").select("key", "path", "signature", _differing("signature", "other").alias("differing"))
             measured = materialize(measured, "typical-distances")
             # two texts that differ in d tokens differ from a third signature in numbers at most d apart
             done = measured.filter(F.col("differing") <= NEAR_TYPICAL).groupBy("path").agg(F.min("key").alias("hub"), F.max("differing").alias("reach"))
             near = measured.join(done, "path").filter(F.col("differing") <= TOKENS - least + F.col("reach"))
             found.append(near.select(F.col("key").alias("a"), F.col("hub").alias("b")))
-            rest = measured.filter(F.col("differing") > NEAR_TYPICAL).join(classes, "key")
-            rest = rest.select("key", "path", "signature", F.explode(F.sequence(F.lit(0), F.lit(branches - 1))).alias("branch"))
+            rest = measured.filter(F.col("differing") > NEAR_TYPICAL).select("key", "path", "signature", F.explode(F.sequence(F.lit(0), F.lit(branches - 1))).alias("branch"))
             token = F.pmod(F.xxhash64("path") % TOKENS + F.col("branch") * max(1, TOKENS // branches), F.lit(TOKENS))
-            members = rest.select("key", _part("path", token, "branch").alias("path"))
+            members = rest.select("key", "signature", _part("path", token, "branch").alias("path"))
     out = found[0]
     for more in found[1:]:
         out = out.unionByName(more)
     return out
 
 
-def _crowded(large: DataFrame, least: int, runs: int) -> DataFrame:
-    """The rows of the first ``runs`` in ``large`` (key, run, ...) whose texts have ``least`` tokens or more in large buckets.
+def _crowded(large: DataFrame, classes: DataFrame, least: int, runs: int) -> DataFrame:
+    """The rows of the first ``runs`` in ``large`` (key, run, ...) whose texts have ``least`` tokens or more in large buckets, with their signatures.
 
     Any other text shares a token of a small bucket with each text that resembles it, and was compared there.
     """
     common = large.filter(F.col("run") < TOKENS).groupBy("key").agg(F.count("*").alias("common"))
     crowded = common.filter(F.col("common") >= least).select("key")
-    return materialize(large.filter(F.col("run") < runs).join(crowded, "key", "left_semi"), "crowded-buckets")
+    return materialize(large.filter(F.col("run") < runs).join(crowded, "key", "left_semi").join(classes, "key"), "crowded-buckets")
 
 
 def _compare_buckets(members: DataFrame, classes: DataFrame, least: int) -> DataFrame:
@@ -178,8 +177,9 @@ def _compare_buckets(members: DataFrame, classes: DataFrame, least: int) -> Data
         linked = np.flatnonzero(root != np.arange(len(ids)))
         return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
 
+    signed = members if "signature" in members.columns else members.join(classes, "key")
     group = F.pmod("path", F.lit(groups)).alias("group")
-    return members.select("key", "path", group).join(classes, "key").groupBy("group").applyInPandas(compare, "a long, b long")
+    return signed.select("key", "path", "signature", group).groupBy("group").applyInPandas(compare, "a long, b long")
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:

@@ -199,6 +199,16 @@ def test_texts_that_only_share_a_line_are_not_split_again(spark, monkeypatch):
     assert "typical-distances" not in steps
 
 
+def test_texts_that_are_split_again_bring_their_signatures(spark, monkeypatch):
+    """No split looks up the signatures of all texts again."""
+    steps, text = [], " ".join(f"word{k}" for k in range(60))
+    monkeypatch.setattr(shingle_join, "materialize", lambda df, label: steps.append((label, df.columns)) or materialize(df, label))
+    got = shingle_join.similar_texts(spark.createDataFrame([(k, f"{text} {k}") for k in range(300)], "doc_id long, text string")).collect()
+    assert {(r.class_id, r.n_links) for r in got} == {(0, 299)}
+    later = [columns for label, columns in steps if label == "buckets"][1:]
+    assert later and all("signature" in columns for columns in later)
+
+
 def test_mixing_repeats_sources_to_their_weights(spark):
     docs = frame(spark, [(k, "abc", "big" if k % 10 else "small") for k in range(20_000)] + [(-1, None, None)])
     got = mixing.mix_sources(docs, weights={"big": 1.0, "small": 1.0}).groupBy("source").count().collect()
